@@ -356,10 +356,6 @@ def grouped_box_stats(df: DataFrame, value: str, by: str) -> DataFrame:
                          "mean", "outliers", "whisker_low", "whisker_high")
 
 
-def _quote_name(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
 def crosstab(df: DataFrame, row: str, col: str) -> DataFrame:
     """Counts for every pair of observed row and column levels (zero cells included)
     with row percentages. The column levels are pivoted (bounded level list), so the
@@ -370,10 +366,12 @@ def crosstab(df: DataFrame, row: str, col: str) -> DataFrame:
                                             MAX_LEVELS, f"levels of {col}")]
     if not levels:
         return df.sparkSession.createDataFrame([], "row_level string, col_level string, count bigint, row_percent double")
-    wide = kept.groupBy("row_level").pivot("col_level", levels).count()
+    index = F.broadcast(df.sparkSession.createDataFrame(list(enumerate(levels)), "_tl_ix int, _tl_lv string"))
+    coded = kept.join(index, kept["col_level"] == index["_tl_lv"], "inner").select("row_level", "_tl_ix")
+    wide = coded.groupBy("row_level").pivot("_tl_ix", list(range(len(levels)))).count()
     cells = wide.select("row_level", F.inline(F.array(*[
-        F.struct(F.lit(lv).alias("col_level"), F.coalesce(F.col(_quote_name(lv)), F.lit(0)).cast("long").alias("count"))
-        for lv in levels])))
+        F.struct(F.lit(lv).alias("col_level"), F.coalesce(F.col(f"`{i}`"), F.lit(0)).cast("long").alias("count"))
+        for i, lv in enumerate(levels)])))
     from pyspark.sql import Window
     total = F.sum("count").over(Window.partitionBy("row_level"))
     return cells.select("row_level", "col_level", "count",

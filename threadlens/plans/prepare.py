@@ -23,6 +23,7 @@ from threadlens.plans import rules as R
 from threadlens.plans.store import materialized
 from threadlens.session import ensure_utc, new_work_dir
 from threadlens.sources.sinks import archive_parquet, write_parquet
+from threadlens.sources.schemas import flat_schema
 from threadlens.sources.tables import read_table
 
 DELIVERY_ORDER = ("snapshot_rank", "snapshot_id", "pos")
@@ -42,7 +43,7 @@ ENRICHED_COLUMNS = [
     "engagement_score", "summary_length", "published_hour", "published_dayofweek",
     "published_month", "days_since_first_post", "crawl_lag_hours"]
 
-ENRICHED_SCHEMA = T.StructType.fromDDL(
+ENRICHED_SCHEMA = flat_schema(
     "discussion_id bigint, title string, url string, summary string, published string, "
     "_source_file string, sentiment_clean string, sentiment_encoded int, intensity_clean double, "
     "key_emotion_raw string, emotion_group string, emotion_encoded int, num_theories int, "

@@ -81,3 +81,17 @@ BY_NAME = {
     "intensity_rules": INTENSITY_RULES,
     "test_specs": TEST_SPECS,
 }
+
+_SIMPLE = {"bigint": T.LongType(), "int": T.IntegerType(), "smallint": T.ShortType(), "tinyint": T.ByteType(),
+           "string": T.StringType(), "double": T.DoubleType(), "float": T.FloatType(),
+           "boolean": T.BooleanType(), "timestamp": T.TimestampType()}
+
+
+def flat_schema(ddl: str) -> T.StructType:
+    """A flat schema from ``"name type, name type, ..."`` with simple type names; usable
+    before any session exists."""
+    fields = []
+    for part in ddl.split(","):
+        name, type_name = part.split()
+        fields.append(T.StructField(name, _SIMPLE[type_name]))
+    return T.StructType(fields)
