@@ -305,3 +305,69 @@ def engagement_score(spark: SparkSession, root: str) -> DataFrame:
 
 def title_frequency(spark: SparkSession, root: str) -> DataFrame:
     return with_title_frequency(deduped_table(spark, root)).select("discussion_id", "title", "title_freq")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Each statement runs over the input tables registered as views under their names and
+# states what the query of the same meaning returns; tests compare the two.
+
+DUPLICATE_STATS_SQL = """
+WITH g AS (SELECT url, count(*) AS n FROM discussions GROUP BY url)
+SELECT CAST(sum(n) AS BIGINT) AS total, CAST(sum(n - 1) AS BIGINT) AS duplicates,
+       round_even(100.0 * sum(n - 1) / sum(n) * 100, 0) / 100 AS duplicate_pct
+FROM g
+"""
+
+FLAT_RECORDS_SQL = """
+WITH days AS (
+  SELECT snapshot_id, label,
+         CAST(CASE label WHEN 'day1' THEN 1 WHEN 'day3' THEN 3 WHEN 'week1' THEN 7 END AS INTEGER) AS label_day
+  FROM crawl_snapshots),
+snap AS (
+  SELECT *, row_number() OVER (ORDER BY label_day NULLS LAST, snapshot_id) AS snapshot_rank FROM days)
+SELECT d.snapshot_id, d.pos, s.label, s.label_day, s.snapshot_rank, d.url, d.title, d.summary,
+       d.published, d.timestamp, d.analysis.sentiment.sentiment AS sentiment,
+       CASE WHEN isnan(d.analysis.sentiment.intensity) THEN NULL
+            ELSE d.analysis.sentiment.intensity END AS intensity,
+       d.analysis.sentiment.raw AS raw, d.analysis.theory AS theory, d.analysis.themes AS themes
+FROM discussions d LEFT JOIN snap s ON d.snapshot_id = s.snapshot_id
+"""
+
+DEDUP_DISCUSSIONS_SQL = f"""
+WITH flat AS ({FLAT_RECORDS_SQL}),
+kept AS (
+  SELECT *, row_number() OVER (PARTITION BY url ORDER BY snapshot_rank NULLS LAST, snapshot_id, pos) AS k
+  FROM flat)
+SELECT row_number() OVER (ORDER BY snapshot_rank NULLS LAST, snapshot_id, pos) AS discussion_id,
+       snapshot_id, pos, label, label_day, url, title, summary, published, timestamp, sentiment,
+       intensity, raw, theory, themes
+FROM kept WHERE k = 1
+"""
+
+TITLE_FREQUENCY_SQL = f"""
+WITH dedup AS ({DEDUP_DISCUSSIONS_SQL})
+SELECT discussion_id, title,
+       CASE WHEN title IS NULL THEN NULL ELSE count(*) OVER (PARTITION BY title) END AS title_freq
+FROM dedup
+"""
+
+SENTIMENT_LABEL_SQL = f"""
+WITH dedup AS ({DEDUP_DISCUSSIONS_SQL}),
+lab AS (
+  SELECT discussion_id,
+         coalesce(sentiment, CASE WHEN contains(raw, 'positive') THEN 'positive'
+                                  WHEN contains(raw, 'negative') THEN 'negative'
+                                  WHEN contains(raw, 'mixed') THEN 'mixed'
+                                  ELSE 'unknown' END) AS sentiment_clean
+  FROM dedup)
+SELECT discussion_id, sentiment_clean,
+       CAST(CASE sentiment_clean WHEN 'positive' THEN 1 WHEN 'mixed' THEN 0 WHEN 'negative' THEN -1 END AS INTEGER)
+         AS sentiment_encoded
+FROM lab
+"""
+
+DUPLICATE_ROWS_SQL = f"""
+WITH flat AS ({FLAT_RECORDS_SQL}),
+counted AS (SELECT *, count(*) OVER (PARTITION BY url) AS occurrences FROM flat)
+SELECT url, occurrences, snapshot_id, pos, label, title FROM counted WHERE occurrences >= 2
+"""
