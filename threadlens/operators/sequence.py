@@ -43,7 +43,7 @@ def prefix_sum(df: DataFrame, order: Sequence[Column | str], weight: Column | st
     order_cols = _as_cols(order)
     parts = list(partition_by)
     w_col = F.lit(1).cast("long") if weight is None else (F.col(weight) if isinstance(weight, str) else weight)
-    staged = (df.withColumn("_tl_w", w_col.cast("long"))
+    staged = (df.withColumn("_tl_w", w_col)
               .repartitionByRange(*[F.col(p).asc_nulls_last() for p in parts], *order_cols)
               .withColumn(_PID, F.spark_partition_id()))
     local_w = (Window.partitionBy(_PID, *parts).orderBy(*order_cols)
@@ -58,19 +58,22 @@ def prefix_sum(df: DataFrame, order: Sequence[Column | str], weight: Column | st
     for r in sorted(rows, key=lambda r: r[_PID]):
         g = tuple(r[p] for p in parts)
         offsets.append((r[_PID], *g, running.get(g, 0)))
-        running[g] = running.get(g, 0) + int(r[_TOTAL] or 0)
+        running[g] = running.get(g, 0) + (r[_TOTAL] or 0)
     keep = [F.col(c) for c in df.columns]
+    w_type = staged.schema["_tl_w"].dataType
+    off_type = T.DoubleType() if isinstance(w_type, (T.FloatType, T.DoubleType, T.DecimalType)) else T.LongType()
     if not parts:
         table = [0] * (max([o[0] for o in offsets], default=-1) + 1)
         for o in offsets:
             table[o[0]] = o[-1]
-        lookup = F.try_element_at(F.array(*[F.lit(v).cast("long") for v in table] or [F.lit(0).cast("long")]),
+        lookup = F.try_element_at(F.array(*[F.lit(v).cast(off_type) for v in table] or [F.lit(0).cast(off_type)]),
                                   F.col(_PID) + 1)
         return with_local.select(*keep, (F.col(_LOCAL) + F.coalesce(lookup, F.lit(0))).alias(out))
     spark = df.sparkSession
     fields = [T.StructField("_tl_opid", T.IntegerType())]
     fields += [T.StructField(f"_tl_g{i}", staged.schema[p].dataType) for i, p in enumerate(parts)]
-    fields += [T.StructField(_OFFSET, T.LongType())]
+    fields += [T.StructField(_OFFSET, off_type)]
+    offsets = [(*o[:-1], float(o[-1]) if isinstance(off_type, T.DoubleType) else int(o[-1])) for o in offsets]
     off_df = F.broadcast(spark.createDataFrame(offsets, T.StructType(fields)))
     cond = [F.col(_PID) == F.col("_tl_opid")] + [F.col(p).eqNullSafe(F.col(f"_tl_g{i}")) for i, p in enumerate(parts)]
     return with_local.join(off_df, cond, "inner").select(*keep, (F.col(_LOCAL) + F.col(_OFFSET)).alias(out))
