@@ -15,6 +15,7 @@ from threadlens.operators.scalars import collect_scalars
 from threadlens.operators.sequence import sequential_id
 from threadlens.operators.sizing import collect_bounded
 from threadlens.plans.clean import cleaned_table
+from threadlens.plans.store import materialized
 from threadlens.session import new_work_dir
 from threadlens.sources.sinks import write_parquet
 from threadlens.sources.tables import read_table
@@ -25,9 +26,10 @@ MATRIX_COLUMNS = ["intensity_imputed", "engagement_score_v2", "num_theories", "n
 ORDINAL_COLUMNS = ("num_theories", "num_themes", "num_canonical_themes", "sentiment_encoded")
 # The engagement score is computed from intensity, so their correlation is by construction.
 DERIVED_PAIRS = {frozenset(("intensity_imputed", "engagement_score_v2"))}
-REPORT_PAIRS = [("intensity_imputed", "engagement_score_v2"), ("summary_length", "num_themes"),
-                ("intensity_imputed", "num_theories"), ("num_themes", "num_canonical_themes"),
-                ("sentiment_encoded", "engagement_score_v2"), ("num_theories", "avg_plausibility_imputed")]
+# Column pairs of the correlation report, in report order.
+REPORT_PAIRS = [("intensity_imputed", "engagement_score_v2"), ("num_theories", "avg_plausibility_imputed"),
+                ("num_themes", "num_canonical_themes"), ("summary_length", "engagement_score_v2"),
+                ("intensity_imputed", "sentiment_encoded"), ("emotion_encoded_v2", "engagement_score_v2")]
 
 
 def _group_label(c: str = C.G):
@@ -88,7 +90,7 @@ def linear_trend_of(df: DataFrame, x: str, y: str, by: str | None = None) -> Dat
 
 
 def linear_trend(spark: SparkSession, root: str) -> DataFrame:
-    return linear_trend_of(cleaned_table(spark, root), "intensity_imputed", "engagement_score_v2", "sentiment_clean")
+    return linear_trend_of(cleaned_table(spark, root), "intensity_imputed", "engagement_score_v2")
 
 
 def residual_outliers_of(df: DataFrame, x: str, y: str, k: float = 2.0) -> DataFrame:
@@ -272,7 +274,9 @@ def run_suite(df: DataFrame, specs: DataFrame) -> DataFrame:
 
 
 def suite_results(spark: SparkSession, root: str) -> DataFrame:
-    return run_suite(cleaned_table(spark, root), read_table(spark, root, "test_specs"))
+    """Results of the declared tests, computed once per session and data folder."""
+    return materialized(spark, root, "suite-results",
+                        lambda: run_suite(cleaned_table(spark, root), read_table(spark, root, "test_specs")))
 
 
 def hypothesis_suite(spark: SparkSession, root: str) -> DataFrame:
