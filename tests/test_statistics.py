@@ -166,3 +166,15 @@ def test_crosstab_zero_cells_and_case(spark):
     cells = {(r.row_level, r.col_level): (r["count"], r.row_percent) for r in S.crosstab(df, "a", "b").collect()}
     assert cells == {("x", "Neg"): (1, 50.0), ("x", "neg"): (1, 50.0), ("x", "pos"): (0, 0.0),
                      ("y", "Neg"): (0, 0.0), ("y", "neg"): (0, 0.0), ("y", "pos"): (1, 100.0)}
+
+
+def test_running_sums_with_many_groups_use_joined_offsets(spark, sample, monkeypatch):
+    from threadlens.operators import sequence
+    df, pdf = sample
+    monkeypatch.setattr(sequence, "MAX_OFFSET_ROWS", 2)
+    run = sequence.prefix_sums(df, [F.col("id").asc()], {"r": "y", "c": F.lit(1)}, ["g"]).toPandas()
+    run = run.set_index("id").sort_index()
+    want = pdf.sort_values("id").assign(r=lambda d: d.groupby("g")["y"].cumsum(),
+                                        c=lambda d: d.groupby("g").cumcount() + 1).set_index("id").sort_index()
+    assert np.allclose(run["r"].to_numpy(), want["r"].to_numpy())
+    assert (run["c"].to_numpy() == want["c"].to_numpy()).all()

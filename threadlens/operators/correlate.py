@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from threadlens.functions.distributions import normal_two_sided, t_two_sided
 from threadlens.operators.moments import pairwise_moments
 from threadlens.operators.scalars import collect_scalars
-from threadlens.operators.sequence import prefix_sum, sequential_id, value_ranks
+from threadlens.operators.sequence import prefix_sums, sequential_id, value_ranks
 from threadlens.operators.sizing import broadcast_if_small
 
 G, X, Y, W = "g", "x", "y", "w"
@@ -126,8 +126,7 @@ def kendall_grouped(long: DataFrame) -> DataFrame:
         F.when(F.expr("shiftright(r, b) & 1") == 1, F.col(W)).otherwise(0).alias("w1"),
         F.when(F.expr("shiftright(r, b) & 1") == 0, F.col(W)).otherwise(0).alias("w0"))
     per_x = keyed.groupBy(G, "b", "p", X).agg(F.sum("w1").alias("w1"), F.sum("w0").alias("w0"))
-    run0 = prefix_sum(per_x, [F.col(X).asc()], "w0", [G, "b", "p"], out="c0")
-    run = prefix_sum(run0, [F.col(X).asc()], "w1", [G, "b", "p"], out="c1")
+    run = prefix_sums(per_x, [F.col(X).asc()], {"c0": "w0", "c1": "w1"}, [G, "b", "p"])
     cd = run.select(G, (F.col("w1") * (F.col("c0") - F.col("w0"))).cast("double").alias("conc"),
                     (F.col("w0") * (F.col("c1") - F.col("w1"))).cast("double").alias("disc"))
     s = cd.groupBy(F.col(G).alias("_tl_sg")).agg((F.sum("conc") - F.sum("disc")).alias("S"))
@@ -210,14 +209,15 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str], methods: Sequence[str
         long, pairs = pairs_of_columns(df, cols)
         long = long.checkpoint(eager=True) if len(rank_methods) > 1 else long
         names = spark.createDataFrame([(f"{i}:{j}", cols[i], cols[j]) for i, j in pairs], "g string, cx string, cy string")
-        for m in rank_methods:
+
+        def method_rows(m: str) -> list:
             res = correlation_grouped(long, m).join(F.broadcast(names), G, "inner")
-            value = F.when(F.col("cx") == F.col("cy"), F.when(F.col("value").isNotNull(), F.lit(1.0))).otherwise(F.col("value"))
-            upper = res.select(F.lit(m).alias("method"), F.col("cx").alias("col_x"), F.col("cy").alias("col_y"),
-                               "n", value.alias("value"))
-            lower = upper.where(F.col("col_x") != F.col("col_y")).select(
-                "method", F.col("col_y").alias("col_x"), F.col("col_x").alias("col_y"), "n", "value")
-            parts.append(upper.unionByName(lower))
+            return [(m, r["cx"], r["cy"], r["n"], 1.0 if r["cx"] == r["cy"] and r["value"] is not None else r["value"])
+                    for r in res.collect()]
+        from threadlens.plans.concurrent import run_all
+        ranked = [row for part in run_all([lambda m=m: method_rows(m) for m in rank_methods]) for row in part]
+        mirrored = ranked + [(m, cy, cx, n, v) for m, cx, cy, n, v in ranked if cx != cy]
+        parts.append(spark.createDataFrame(mirrored, schema))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

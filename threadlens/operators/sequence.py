@@ -40,43 +40,62 @@ def prefix_sum(df: DataFrame, order: Sequence[Column | str], weight: Column | st
     bounded metadata, like ``zipWithIndex``'s partition counts, and come back as
     literal offsets or as a small broadcast table.
     """
+    w_col = F.lit(1).cast("long") if weight is None else (F.col(weight) if isinstance(weight, str) else weight)
+    return prefix_sums(df, order, {out: w_col}, partition_by)
+
+
+def prefix_sums(df: DataFrame, order: Sequence[Column | str], weights: dict[str, Column | str],
+                partition_by: Sequence[str] = ()) -> DataFrame:
+    """Several inclusive running sums in one pass: ``{output name: weight}``."""
     order_cols = _as_cols(order)
     parts = list(partition_by)
-    w_col = F.lit(1).cast("long") if weight is None else (F.col(weight) if isinstance(weight, str) else weight)
-    staged = (df.withColumn("_tl_w", w_col)
+    names = list(weights)
+    wcols = {n: (F.col(w) if isinstance(w, str) else w) for n, w in weights.items()}
+    staged = (df.select("*", *[wcols[n].alias(f"_tl_w{i}") for i, n in enumerate(names)])
               .repartitionByRange(*[F.col(p).asc_nulls_last() for p in parts], *order_cols)
               .withColumn(_PID, F.spark_partition_id()))
     local_w = (Window.partitionBy(_PID, *parts).orderBy(*order_cols)
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    with_local = staged.withColumn(_LOCAL, F.sum("_tl_w").over(local_w))
-    totals = staged.groupBy(_PID, *parts).agg(F.sum("_tl_w").alias(_TOTAL))
+    with_local = staged.select("*", *[F.sum(f"_tl_w{i}").over(local_w).alias(f"_tl_l{i}") for i in range(len(names))])
+    totals = staged.groupBy(_PID, *parts).agg(*[F.sum(f"_tl_w{i}").alias(f"_tl_t{i}") for i in range(len(names))])
     rows = totals.limit(MAX_OFFSET_ROWS + 1).collect()
     if len(rows) > MAX_OFFSET_ROWS:
-        return _prefix_sum_joined(df, with_local, totals, parts, out)
-    running: dict[tuple, int] = {}
+        out = with_local
+        for i, n in enumerate(names):
+            one = _prefix_sum_joined(out, out.withColumn(_LOCAL, F.col(f"_tl_l{i}")),
+                                     totals.select(_PID, *parts, F.col(f"_tl_t{i}").alias(_TOTAL)), parts, n)
+            out = one
+        return out.select(*[F.col(c) for c in df.columns], *names)
+    types = []
+    for i in range(len(names)):
+        w_type = staged.schema[f"_tl_w{i}"].dataType
+        types.append(T.DoubleType() if isinstance(w_type, (T.FloatType, T.DoubleType, T.DecimalType)) else T.LongType())
+    running: dict[tuple, list] = {}
     offsets: list[tuple] = []
     for r in sorted(rows, key=lambda r: r[_PID]):
         g = tuple(r[p] for p in parts)
-        offsets.append((r[_PID], *g, running.get(g, 0)))
-        running[g] = running.get(g, 0) + (r[_TOTAL] or 0)
+        base = running.get(g, [0] * len(names))
+        offsets.append((r[_PID], *g, *[float(b) if isinstance(t, T.DoubleType) else int(b) for b, t in zip(base, types)]))
+        running[g] = [b + (r[f"_tl_t{i}"] or 0) for i, b in enumerate(base)]
     keep = [F.col(c) for c in df.columns]
-    w_type = staged.schema["_tl_w"].dataType
-    off_type = T.DoubleType() if isinstance(w_type, (T.FloatType, T.DoubleType, T.DecimalType)) else T.LongType()
     if not parts:
-        table = [0] * (max([o[0] for o in offsets], default=-1) + 1)
-        for o in offsets:
-            table[o[0]] = o[-1]
-        lookup = F.try_element_at(F.array(*[F.lit(v).cast(off_type) for v in table] or [F.lit(0).cast(off_type)]),
-                                  F.col(_PID) + 1)
-        return with_local.select(*keep, (F.col(_LOCAL) + F.coalesce(lookup, F.lit(0))).alias(out))
+        size = max([o[0] for o in offsets], default=-1) + 1
+        outs = []
+        for i, n in enumerate(names):
+            table = [0] * size
+            for o in offsets:
+                table[o[0]] = o[1 + i]
+            arr = F.array(*[F.lit(v).cast(types[i]) for v in table] or [F.lit(0).cast(types[i])])
+            outs.append((F.col(f"_tl_l{i}") + F.coalesce(F.try_element_at(arr, F.col(_PID) + 1), F.lit(0))).alias(n))
+        return with_local.select(*keep, *outs)
     spark = df.sparkSession
     fields = [T.StructField("_tl_opid", T.IntegerType())]
     fields += [T.StructField(f"_tl_g{i}", staged.schema[p].dataType) for i, p in enumerate(parts)]
-    fields += [T.StructField(_OFFSET, off_type)]
-    offsets = [(*o[:-1], float(o[-1]) if isinstance(off_type, T.DoubleType) else int(o[-1])) for o in offsets]
+    fields += [T.StructField(f"_tl_o{i}", t) for i, t in enumerate(types)]
     off_df = F.broadcast(spark.createDataFrame(offsets, T.StructType(fields)))
     cond = [F.col(_PID) == F.col("_tl_opid")] + [F.col(p).eqNullSafe(F.col(f"_tl_g{i}")) for i, p in enumerate(parts)]
-    return with_local.join(off_df, cond, "inner").select(*keep, (F.col(_LOCAL) + F.col(_OFFSET)).alias(out))
+    return with_local.join(off_df, cond, "inner").select(
+        *keep, *[(F.col(f"_tl_l{i}") + F.col(f"_tl_o{i}")).alias(n) for i, n in enumerate(names)])
 
 
 def _prefix_sum_joined(df: DataFrame, with_local: DataFrame, totals: DataFrame,

@@ -15,6 +15,7 @@ from threadlens.operators.scalars import collect_scalars
 from threadlens.operators.sequence import sequential_id
 from threadlens.operators.sizing import collect_bounded
 from threadlens.plans.clean import cleaned_table
+from threadlens.plans.concurrent import run_all
 from threadlens.plans.store import materialized
 from threadlens.session import new_work_dir
 from threadlens.sources.sinks import write_parquet
@@ -63,11 +64,16 @@ def corr_matrix(spark: SparkSession, root: str) -> DataFrame:
 def conditional_corr_of(df: DataFrame, x: str, y: str, by: str) -> DataFrame:
     """All three coefficients overall (group ALL) and per level, 3 decimals."""
     long = C.with_overall(df, x, y, by).checkpoint(eager=True)
-    parts = [C.correlation_grouped(long, m).select(F.col(C.G).alias(f"_g_{m}"), "n", F.col("value").alias(m))
-             for m in ("pearson", "spearman", "kendall")]
-    joined = parts[0]
-    for p in parts[1:]:
-        joined = joined.join(p.drop("n"), joined["_g_pearson"].eqNullSafe(p[p.columns[0]]), "inner")
+    spark = df.sparkSession
+    methods = ("pearson", "spearman", "kendall")
+    results = run_all([lambda m=m: C.correlation_grouped(long, m).select(C.G, "n", "value").collect() for m in methods])
+    values: dict = {}
+    for m, rows in zip(methods, results):
+        for r in rows:
+            values.setdefault(r[C.G], {"n": r["n"]})[m] = r["value"]
+    joined = spark.createDataFrame([(g, v["n"], v.get("pearson"), v.get("spearman"), v.get("kendall"))
+                                    for g, v in values.items()],
+                                   "_g_pearson string, n bigint, pearson double, spearman double, kendall double")
     out = joined.select(F.coalesce(F.col("_g_pearson"), F.lit("ALL")).alias("group"),
                         F.col("_g_pearson").isNull().alias("_all"), "n",
                         *[F.when(F.col("n") >= 3, round_even(m, 3)).alias(m) for m in ("pearson", "spearman", "kendall")])
@@ -121,11 +127,13 @@ def corr_report_of(df: DataFrame, pairs: list[tuple[str, str]], ordinal: tuple[s
     names = spark.createDataFrame([(f"{i}", a, b, a in ordinal or b in ordinal,
                                     frozenset((a, b)) in DERIVED_PAIRS) for i, (a, b) in enumerate(pairs)],
                                   "g string, col_x string, col_y string, ordinal boolean, derived boolean")
+    methods = ("pearson", "spearman", "kendall")
+    results = run_all([lambda m=m: C.correlation_grouped(long, m).collect() for m in methods])
     out = F.broadcast(names)
-    for m in ("pearson", "spearman", "kendall"):
-        res = C.correlation_grouped(long, m).select(C.G, F.col("n").alias(f"n_{m}"), F.col("value").alias(m),
-                                                    F.col("p").alias(f"{m}_p"))
-        out = out.join(res, C.G, "left")
+    for m, rows in zip(methods, results):
+        res = spark.createDataFrame([(r[C.G], r["n"], r["value"], r["p"]) for r in rows],
+                                    f"{C.G} string, n_{m} bigint, {m} double, {m}_p double")
+        out = out.join(F.broadcast(res), C.G, "left")
     n = F.coalesce(F.col("n_pearson"), F.col("n_spearman"), F.col("n_kendall"), F.lit(0)).cast("long")
     rec = F.when(n < 100, "kendall").when(F.col("ordinal"), "spearman").otherwise("pearson")
     coef = F.when(rec == "kendall", F.col("kendall")).when(rec == "spearman", F.col("spearman")).otherwise(F.col("pearson"))
@@ -267,9 +275,9 @@ def _one_test(df: DataFrame, spec) -> DataFrame:
 
 def run_suite(df: DataFrame, specs: DataFrame) -> DataFrame:
     """One result row per declared test; the collected results form a small local table."""
-    rows = []
-    for spec in collect_bounded(specs.orderBy("hypothesis_id"), 10_000, "test_specs"):
-        rows.extend(_one_test(df, spec.asDict()).collect())
+    specs_rows = [s.asDict() for s in collect_bounded(specs.orderBy("hypothesis_id"), 10_000, "test_specs")]
+    results = run_all([lambda spec=spec: _one_test(df, spec).collect() for spec in specs_rows])
+    rows = [row for part in results for row in part]
     return df.sparkSession.createDataFrame(rows, RESULT_SCHEMA)
 
 
