@@ -1,4 +1,4 @@
-"""Statistics against brute-force NumPy/pandas versions and published reference values."""
+"""Statistics against brute-force NumPy/pandas versions and published values."""
 
 import math
 from statistics import NormalDist

@@ -10,6 +10,7 @@ from threadlens.operators import describe as S
 from threadlens.operators import profile as PR
 from threadlens.operators.quantiles import approx_quantiles as _approx_quantiles
 from threadlens.operators.sequence import attach_ranks, prefix_sum
+from threadlens.operators.tables import select_columns
 from threadlens.plans import prepare as P
 from threadlens.plans.clean import cleaned_table
 
@@ -182,18 +183,6 @@ def column_profile(spark: SparkSession, root: str) -> DataFrame:
 SELECTED_COLUMNS = P.ENRICHED_COLUMNS
 
 
-def select_columns(df: DataFrame, names=None, prefix: str | None = None, numeric: bool = False) -> DataFrame:
-    """Keep columns by ordered name list (absent names skipped), by prefix (table order)
-    or by numeric type."""
-    if names is not None:
-        present = set(df.columns)
-        return df.select(*[F.col(n) for n in names if n in present])
-    if prefix is not None:
-        return df.select(*[c for c in df.columns if c.startswith(prefix)])
-    if numeric:
-        return df.select(*S.numeric_columns(df, exclude=()))
-    return df
-
-
 def select_columns_view(spark: SparkSession, root: str) -> DataFrame:
+    """The enriched table's 31 columns, in order, taken from the cleaned table."""
     return select_columns(cleaned_table(spark, root), SELECTED_COLUMNS)
