@@ -29,6 +29,11 @@ def _as_cols(cols: Sequence[Column | str]) -> list[Column]:
 MAX_OFFSET_ROWS = 200_000
 
 
+def _shuffle_partitions(df: DataFrame) -> int:
+    value = df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")
+    return int(value) if str(value).isdigit() else 200
+
+
 def prefix_sum(df: DataFrame, order: Sequence[Column | str], weight: Column | str | None = None,
                partition_by: Sequence[str] = (), out: str = "running") -> DataFrame:
     """Add ``out``: the inclusive running sum of ``weight`` (1 per row by default) in
@@ -51,8 +56,12 @@ def prefix_sums(df: DataFrame, order: Sequence[Column | str], weights: dict[str,
     parts = list(partition_by)
     names = list(weights)
     wcols = {n: (F.col(w) if isinstance(w, str) else w) for n, w in weights.items()}
+    # A fixed partition count keeps the range partitioning identical between the
+    # totals job and the final job (adaptive coalescing never applies to it), so
+    # recomputing either one after a lost executor gives the same partitions.
+    num = _shuffle_partitions(df)
     staged = (df.select("*", *[wcols[n].alias(f"_tl_w{i}") for i, n in enumerate(names)])
-              .repartitionByRange(*[F.col(p).asc_nulls_last() for p in parts], *order_cols)
+              .repartitionByRange(num, *[F.col(p).asc_nulls_last() for p in parts], *order_cols)
               .withColumn(_PID, F.spark_partition_id()))
     local_w = (Window.partitionBy(_PID, *parts).orderBy(*order_cols)
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))

@@ -28,8 +28,8 @@ def export_roundtrip(df: DataFrame, path: str, check: bool = True) -> DataFrame:
 
 
 def export_csv(spark: SparkSession, root: str) -> DataFrame:
-    """The deduplicated table exported to CSV and read back."""
-    return export_roundtrip(P.dedup_discussions(spark, root), new_work_dir(spark, "export-csv"), check=False)
+    """The deduplicated table exported to CSV, read back and checked."""
+    return export_roundtrip(P.dedup_discussions(spark, root), new_work_dir(spark, "export-csv"))
 
 
 def cleaned_csv_roundtrip(spark: SparkSession, root: str) -> DataFrame:
