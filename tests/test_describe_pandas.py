@@ -121,3 +121,14 @@ def test_crosstab_and_group_summary(spark, cleaned):
     for level, part in pdf.dropna(subset=["sentiment_clean"]).groupby("sentiment_clean"):
         assert gs[level]["count"] == part.engagement_score_v2.notna().sum()
         assert gs[level].mean == r(part.engagement_score_v2.mean(), 3)
+
+
+def test_board_summary(spark, cleaned, data_dir):
+    root, pdf = cleaned
+    raw = spark.read.parquet(os.path.join(root, "discussions.parquet")).select("board", "url").toPandas()
+    got = {row.board: row for row in X.board_summary(spark, root).collect()}
+    assert sum(row.kept for row in got.values()) == len(pdf)
+    for board, part in raw.groupby("board", dropna=False):
+        sizes = part.groupby("url", dropna=False).size()
+        assert got[board].records == len(part)
+        assert got[board].repeat_share == r((sizes - 1).sum() / len(part), 4)

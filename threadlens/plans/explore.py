@@ -186,3 +186,32 @@ SELECTED_COLUMNS = P.ENRICHED_COLUMNS
 def select_columns_view(spark: SparkSession, root: str) -> DataFrame:
     """The enriched table's 31 columns, in order, taken from the cleaned table."""
     return select_columns(cleaned_table(spark, root), SELECTED_COLUMNS)
+
+
+def board_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per forum board: delivered records, the share of them that repeat an earlier
+    record's url, kept threads (boards of kept records), their sentiment shares and
+    mean recomputed engagement, 4 decimals. Boards come from the raw records, joined
+    to the kept ones on (snapshot_id, pos), which identifies a delivered record."""
+    from threadlens.sources.tables import read_table
+    raw = read_table(spark, root, "discussions").select("snapshot_id", "pos", "url", "board")
+    delivered = (raw.groupBy("board", "url").agg(F.count(F.lit(1)).alias("n"))
+                 .groupBy("board").agg(F.sum("n").cast("long").alias("records"),
+                                       F.sum(F.col("n") - 1).cast("long").alias("repeats")))
+    boards = raw.select("snapshot_id", "pos", "board").dropDuplicates(["snapshot_id", "pos"])
+    kept = (P.deduped_table(spark, root).select("discussion_id", "snapshot_id", "pos")
+            .join(boards, ["snapshot_id", "pos"], "left")
+            .join(cleaned_table(spark, root).select("discussion_id", "sentiment_clean", "engagement_score_v2"),
+                  "discussion_id", "inner"))
+    s = F.col("sentiment_clean")
+    per = kept.groupBy(F.col("board").alias("_tl_board")).agg(
+        F.count(F.lit(1)).cast("long").alias("kept"),
+        F.avg((s == "positive").cast("double")).alias("share_positive"),
+        F.avg((s == "negative").cast("double")).alias("share_negative"),
+        F.avg((s == "mixed").cast("double")).alias("share_mixed"),
+        F.avg("engagement_score_v2").alias("mean_engagement"))
+    joined = delivered.join(per, delivered["board"].eqNullSafe(per["_tl_board"]), "left")
+    return joined.select(
+        "board", "records", round_even(F.try_divide(F.col("repeats") * 1.0, F.col("records")), 4).alias("repeat_share"),
+        F.coalesce("kept", F.lit(0)).cast("long").alias("kept"),
+        *[round_even(c, 4).alias(c) for c in ["share_positive", "share_negative", "share_mixed", "mean_engagement"]])
