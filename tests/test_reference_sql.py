@@ -5,6 +5,7 @@ import os
 import pytest
 
 from helpers import canon, duckdb_rows
+from threadlens.plans import explore as X
 from threadlens.plans import prepare as P
 
 CASES = [
@@ -13,6 +14,9 @@ CASES = [
     ("title_frequency", P.title_frequency, P.TITLE_FREQUENCY_SQL),
     ("sentiment_label", P.sentiment_label, P.SENTIMENT_LABEL_SQL),
     ("duplicate_rows", P.duplicate_rows, P.DUPLICATE_ROWS_SQL),
+    ("ingest_snapshots", P.ingest, P.INGEST_SNAPSHOTS_SQL),
+    ("null_profile", X.null_profile, P.NULL_PROFILE_SQL),
+    ("column_profile", X.column_profile, P.COLUMN_PROFILE_SQL),
 ]
 
 

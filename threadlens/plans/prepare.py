@@ -329,10 +329,13 @@ SELECT d.snapshot_id, d.pos, s.label, s.label_day, s.snapshot_rank, d.url, d.tit
        d.published, d.timestamp, d.analysis.sentiment.sentiment AS sentiment,
        CASE WHEN isnan(d.analysis.sentiment.intensity) THEN NULL
             ELSE d.analysis.sentiment.intensity END AS intensity,
-       d.analysis.sentiment.raw AS raw, d.analysis.theory AS theory, d.analysis.themes AS themes
+       d.analysis.sentiment.raw AS raw, d.analysis.theory AS theory, d.analysis.themes AS themes,
+       d.analysis.model AS model
 FROM discussions d LEFT JOIN snap s ON d.snapshot_id = s.snapshot_id
 """
 
+INGEST_SNAPSHOTS_SQL = FLAT_RECORDS_SQL
+
 DEDUP_DISCUSSIONS_SQL = f"""
 WITH flat AS ({FLAT_RECORDS_SQL}),
 kept AS (
@@ -371,3 +374,27 @@ WITH flat AS ({FLAT_RECORDS_SQL}),
 counted AS (SELECT *, count(*) OVER (PARTITION BY url) AS occurrences FROM flat)
 SELECT url, occurrences, snapshot_id, pos, label, title FROM counted WHERE occurrences >= 2
 """
+
+_DEDUP_TYPES = [("discussion_id", "bigint"), ("snapshot_id", "bigint"), ("pos", "int"), ("label", "string"),
+                ("label_day", "int"), ("url", "string"), ("title", "string"), ("summary", "string"),
+                ("published", "string"), ("timestamp", "string"), ("sentiment", "string"),
+                ("intensity", "double"), ("raw", "string"), ("theory", "string"), ("themes", "string")]
+
+NULL_PROFILE_SQL = f"""
+WITH dedup AS ({DEDUP_DISCUSSIONS_SQL}),
+counts AS (
+""" + "\nUNION ALL\n".join(
+    f"  SELECT '{c}' AS \"column\", count(*) FILTER (WHERE \"{c}\" IS NULL) AS null_count, count(*) AS n FROM dedup"
+    for c, _ in _DEDUP_TYPES) + """
+)
+SELECT "column", CAST(null_count AS BIGINT) AS null_count,
+       round_even(100.0 * null_count / n * 10000, 0) / 10000 AS null_pct
+FROM counts WHERE null_count > 0
+"""
+
+COLUMN_PROFILE_SQL = f"""
+WITH dedup AS ({DEDUP_DISCUSSIONS_SQL})
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS \"column\", '{t}' AS data_type, CAST(count(\"{c}\") AS BIGINT) AS non_null, "
+    f"CAST(count(DISTINCT \"{c}\") AS BIGINT) AS distinct_count FROM dedup"
+    for c, t in _DEDUP_TYPES)
