@@ -132,3 +132,20 @@ def test_board_summary(spark, cleaned, data_dir):
         sizes = part.groupby("url", dropna=False).size()
         assert got[board].records == len(part)
         assert got[board].repeat_share == r((sizes - 1).sum() / len(part), 4)
+
+
+def test_approximate_answers_stay_within_bounds(spark, cleaned):
+    root, pdf = cleaned
+    flat = spark.read.parquet(os.path.join(root, "discussions.parquet")).select("url", "title").toPandas()
+    rows = {row.label: row for row in X.approx_distinct_urls(spark, root).collect()}
+    exact_urls, exact_titles = flat.url.nunique(), flat.title.nunique()
+    assert rows["ALL"].rows == len(flat)
+    assert abs(rows["ALL"].approx_urls - exact_urls) <= 0.05 * exact_urls
+    assert abs(rows["ALL"].approx_titles - exact_titles) <= 0.05 * exact_titles
+    for row in X.approx_quantiles(spark, root).collect():
+        values = np.sort(pdf[row.column].dropna().to_numpy(float))
+        n = len(values)
+        lo = np.searchsorted(values, row.value, side="left")
+        hi = np.searchsorted(values, row.value, side="right")
+        target = row.q * n
+        assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1
