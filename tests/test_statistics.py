@@ -178,3 +178,14 @@ def test_running_sums_with_many_groups_use_joined_offsets(spark, sample, monkeyp
                                         c=lambda d: d.groupby("g").cumcount() + 1).set_index("id").sort_index()
     assert np.allclose(run["r"].to_numpy(), want["r"].to_numpy())
     assert (run["c"].to_numpy() == want["c"].to_numpy()).all()
+
+
+def test_quantiles_by_rank_match_numpy(spark):
+    from threadlens.operators.quantiles import exact_quantile_values, quantiles_by_rank
+    rng = np.random.default_rng(11)
+    values = np.concatenate([rng.normal(0, 1, 500), np.full(300, 0.25), [None] * 5])
+    df = spark.createDataFrame([(None if v is None else float(v),) for v in values], "v double").repartition(4)
+    probs = [0.0, 0.05, 0.25, 0.5, 0.75, 0.95, 1.0]
+    want = np.percentile(np.array([v for v in values if v is not None], dtype=float), [p * 100 for p in probs])
+    assert np.allclose(quantiles_by_rank(df, "v", probs), want)
+    assert np.allclose(exact_quantile_values(df, "v", probs), want)

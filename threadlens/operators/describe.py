@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from threadlens.functions.numeric import kurtosis_g2, round_even, skewness_g1
-from threadlens.operators.quantiles import exact_quantile
+from threadlens.operators.quantiles import exact_quantile, exact_quantile_values
 from threadlens.operators.scalars import collect_scalars
 from threadlens.operators.sequence import prefix_sum, sequential_id
 from threadlens.operators.sizing import broadcast_if_small, collect_bounded
@@ -285,10 +285,9 @@ def kde_curve(df: DataFrame, col: str, lo: float | None = None, hi: float | None
 
 
 def quartile_fences(df: DataFrame, col: str, k: float = 1.5) -> tuple[float | None, float | None, float | None, float | None]:
-    q = collect_scalars(df.agg(exact_quantile(col, [0.25, 0.75]).alias("q"))).get("q")
-    if not q:
+    q1, q3 = exact_quantile_values(df, col, [0.25, 0.75])
+    if q1 is None:
         return None, None, None, None
-    q1, q3 = q
     return q1, q3, q1 - k * (q3 - q1), q3 + k * (q3 - q1)
 
 

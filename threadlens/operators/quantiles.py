@@ -9,6 +9,7 @@ pass with a bounded sketch.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -35,3 +36,50 @@ def approx_quantiles(df: DataFrame, cols: Sequence[str], probabilities: Sequence
             parts.append(F.struct(F.lit(c).alias("column"), F.lit(p).alias("q"),
                                   F.col(f"_tl_q{i}")[j].alias("value")))
     return wide.select(F.inline(F.array(*parts)))
+
+
+# Above this many distinct values a column's quantiles are found by ranking value
+# counts across the cluster instead of in one aggregation buffer.
+DISTINCT_BUFFER_LIMIT = 1_000_000
+
+
+def quantiles_by_rank(df: DataFrame, col: str, probabilities: Sequence[float]) -> list[float | None]:
+    """Exact quantiles (linear interpolation at q * (n - 1)) without buffering values:
+    rows collapse to value counts, a distributed running total places each value's
+    order statistics, and only the two neighbours of every wanted position are read."""
+    from threadlens.operators.sequence import prefix_sum
+    x = F.col(col).cast("double")
+    counts = df.where(x.isNotNull()).groupBy(x.alias("v")).agg(F.count(F.lit(1)).alias("t"))
+    ranked = prefix_sum(counts, [F.col("v").asc()], "t", out="cum")
+    n = ranked.agg(F.max("cum")).first()[0] or 0
+    if n == 0:
+        return [None for _ in probabilities]
+    wanted = sorted({int(math.floor(p * (n - 1))) for p in probabilities} |
+                    {int(math.ceil(p * (n - 1))) for p in probabilities})
+    cond = None
+    for k in wanted:
+        c = (F.col("cum") - F.col("t") <= k) & (F.lit(k) < F.col("cum"))
+        cond = c if cond is None else cond | c
+    hits = ranked.where(cond).select("v", "t", "cum").collect()
+    value_at = {}
+    for k in wanted:
+        for r in hits:
+            if r["cum"] - r["t"] <= k < r["cum"]:
+                value_at[k] = r["v"]
+                break
+    out = []
+    for p in probabilities:
+        pos = p * (n - 1)
+        lo, hi = int(math.floor(pos)), int(math.ceil(pos))
+        out.append(value_at[lo] + (value_at[hi] - value_at[lo]) * (pos - lo))
+    return out
+
+
+def exact_quantile_values(df: DataFrame, col: str, probabilities: Sequence[float]) -> list[float | None]:
+    """Exact quantiles of one column: ``percentile`` when the estimated number of
+    distinct values is small enough for its count buffer, else :func:`quantiles_by_rank`."""
+    distinct = df.agg(F.approx_count_distinct(col, 0.05)).first()[0] or 0
+    if distinct <= DISTINCT_BUFFER_LIMIT:
+        row = df.agg(exact_quantile(col, list(probabilities)).alias("q")).first()
+        return list(row["q"]) if row["q"] is not None else [None for _ in probabilities]
+    return quantiles_by_rank(df, col, probabilities)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from threadlens.functions.numeric import clip, round_even
 from threadlens.functions.text import strip_ws
 from threadlens.operators.profile import apply_storage_types, narrow_type_plan
-from threadlens.operators.quantiles import exact_quantile
+from threadlens.operators.quantiles import exact_quantile, exact_quantile_values
 from threadlens.operators.scalars import collect_scalars
 from threadlens.plans import prepare as P
 from threadlens.plans import rules as R
@@ -81,8 +81,7 @@ def winsorize(df: DataFrame, col: str, out: str, lo: float = 0.05, hi: float = 0
               digits: int | None = 2, keep_bounds: bool = False) -> DataFrame:
     """Clip ``col`` to its interpolated lo and hi quantiles (one aggregate, attached as
     literals); nulls stay null."""
-    stats = collect_scalars(df.agg(exact_quantile(col, [lo, hi]).alias("q")))
-    q = stats.get("q") or [None, None]
+    q = exact_quantile_values(df, col, [lo, hi])
     p_lo, p_hi = F.lit(q[0]).cast("double"), F.lit(q[1]).cast("double")
     clipped = clip(F.col(col).cast("double"), p_lo, p_hi)
     if digits is not None:
