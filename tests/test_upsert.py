@@ -30,8 +30,8 @@ def test_rerun_and_restart_are_idempotent(spark, data_dir, tmp_root):
     assert not store.apply(0, first)
     # A batch that wrote its table but stopped before its ledger entry leaves no trace.
     flat.where("_b = 1").drop("_b").limit(3).select(*jobs.STORE_COLUMNS) \
-        .withColumn("discussion_id", F.lit(None).cast("long")).write.parquet(os.path.join(path, "versions", "v=1"))
-    assert store.current_version() == 0
+        .withColumn("discussion_id", F.lit(None).cast("long")).write.parquet(os.path.join(path, "versions", "1-stopped"))
+    assert store.current_version() == 1
     assert store.apply(1, flat.where("_b = 1").drop("_b"))
     after = {r.url: r.discussion_id for r in store.table().collect()}
     assert all(after[u] == i for u, i in ids_before.items() if u in after)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,11 +68,13 @@ def run_dedup_stream(spark: SparkSession, source_dir: str, root: str, work_dir:
     flat = flatten_batch(stream, ranked)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        if store.apply(int(batch_id), batch.select(*STORE_COLUMNS)) and with_counts:
-            counts = sentiment_counts(store.table(), rules)
-            counts.write.mode("overwrite").parquet(f"{work_dir}/counts/v={batch_id}")
-            spark.createDataFrame([(int(batch_id),)], "batch_id bigint").write.mode("overwrite") \
-                .parquet(f"{work_dir}/counts_ledger/batch={batch_id}")
+        applied = store.apply(int(batch_id), batch.select(*STORE_COLUMNS))
+        if with_counts and (applied or int(batch_id) not in counted_batches(spark, work_dir)):
+            attempt = uuid.uuid4().hex
+            folder = f"{work_dir}/counts/{batch_id}-{attempt}"
+            sentiment_counts(store.table(), rules).write.parquet(folder)
+            spark.createDataFrame([(int(batch_id), folder)], COUNTS_LEDGER_SCHEMA) \
+                .write.parquet(f"{work_dir}/counts_ledger/attempt={attempt}")
 
     query = (flat.writeStream.foreachBatch(sink)
              .option("checkpointLocation", f"{work_dir}/checkpoint")
@@ -79,11 +83,26 @@ def run_dedup_stream(spark: SparkSession, source_dir: str, root: str, work_dir:
     return store
 
 
-def latest_counts(spark: SparkSession, work_dir: str) -> DataFrame:
+COUNTS_LEDGER_SCHEMA = "batch_id bigint, folder string"
+
+
+def _counts_ledger(spark: SparkSession, work_dir: str) -> list:
     try:
-        done = spark.read.parquet(f"{work_dir}/counts_ledger").agg(F.max("batch_id")).first()[0]
-    except Exception:
-        done = None
-    if done is None:
+        return spark.read.schema(COUNTS_LEDGER_SCHEMA).parquet(f"{work_dir}/counts_ledger").collect()
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            return []
+        raise
+
+
+def counted_batches(spark: SparkSession, work_dir: str) -> set[int]:
+    return {int(r["batch_id"]) for r in _counts_ledger(spark, work_dir)}
+
+
+def latest_counts(spark: SparkSession, work_dir: str) -> DataFrame:
+    """Counts written after the newest counted batch."""
+    rows = _counts_ledger(spark, work_dir)
+    if not rows:
         return spark.createDataFrame([], COUNT_SCHEMA)
-    return spark.read.schema(COUNT_SCHEMA).parquet(f"{work_dir}/counts/v={done}")
+    latest = max(rows, key=lambda r: int(r["batch_id"]))
+    return spark.read.schema(COUNT_SCHEMA).parquet(latest["folder"])

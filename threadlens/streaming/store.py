@@ -11,6 +11,8 @@ once assigned; new urls get ids above every earlier batch's range.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,10 +22,13 @@ from threadlens.operators.sizing import broadcast_if_small
 
 ORDER = ("snapshot_rank", "snapshot_id", "pos")
 ID_BLOCK = 1 << 40
-LEDGER_SCHEMA = "batch_id bigint, version bigint, snapshots array<bigint>, rows bigint"
+LEDGER_SCHEMA = "batch_id bigint, seq bigint, folder string, snapshots array<bigint>, rows bigint"
 
 
 class DedupStore:
+    """Every write goes to a folder no earlier attempt used; nothing is overwritten or
+    removed. The ledger entry, written last, names the folder holding the batch's table."""
+
     def __init__(self, spark: SparkSession, path: str, columns: list[str]):
         self.spark = spark
         self.path = path.rstrip("/")
@@ -44,23 +49,29 @@ class DedupStore:
     def applied_batches(self) -> set[int]:
         return {int(r["batch_id"]) for r in self._ledger()}
 
-    def current_version(self) -> int | None:
+    def _latest(self):
         rows = self._ledger()
-        return max((int(r["version"]) for r in rows), default=None)
+        return max(rows, key=lambda r: int(r["seq"])) if rows else None
+
+    def current_version(self) -> int | None:
+        latest = self._latest()
+        return None if latest is None else int(latest["seq"])
 
     def table(self) -> DataFrame | None:
-        v = self.current_version()
-        if v is None:
+        latest = self._latest()
+        if latest is None:
             return None
-        return self.spark.read.parquet(f"{self.path}/versions/v={v}")
+        return self.spark.read.parquet(latest["folder"])
 
     def apply(self, batch_id: int, rows: DataFrame) -> bool:
         """Merge one batch of flattened records; returns False when the batch was
         already applied."""
-        if batch_id in self.applied_batches():
+        ledger = self._ledger()
+        if any(int(r["batch_id"]) == batch_id for r in ledger):
             return False
-        version = batch_id
-        current = self.table()
+        seq = max((int(r["seq"]) for r in ledger), default=0) + 1
+        latest = max(ledger, key=lambda r: int(r["seq"])) if ledger else None
+        current = None if latest is None else self.spark.read.parquet(latest["folder"])
         incoming = rows.select(*self.columns, F.lit(None).cast("long").alias("discussion_id"))
         snapshots = [int(r[0]) for r in incoming.select("snapshot_id").distinct().collect()]
         merged_input = incoming if current is None else current.select(*self.columns, "discussion_id") \
@@ -72,11 +83,12 @@ class DedupStore:
                        .withColumn("discussion_id", F.coalesce("discussion_id", "_tl_id")).drop("_tl_u", "_tl_id"))
         fresh = winners.where(F.col("discussion_id").isNull()).drop("discussion_id")
         numbered = sequential_id(fresh, [F.col(c).asc_nulls_last() for c in ORDER], out="_tl_seq")
-        numbered = numbered.select(*self.columns, (F.lit((version + 1) * ID_BLOCK) + F.col("_tl_seq")).alias("discussion_id"))
+        numbered = numbered.select(*self.columns, (F.lit(seq * ID_BLOCK) + F.col("_tl_seq")).alias("discussion_id"))
         result = winners.where(F.col("discussion_id").isNotNull()).unionByName(numbered)
-        target = f"{self.path}/versions/v={version}"
-        result.write.mode("overwrite").parquet(target)
+        attempt = uuid.uuid4().hex
+        target = f"{self.path}/versions/{batch_id}-{attempt}"
+        result.write.parquet(target)
         count = self.spark.read.parquet(target).count()
-        entry = self.spark.createDataFrame([(batch_id, version, snapshots, count)], LEDGER_SCHEMA)
-        entry.write.mode("overwrite").parquet(f"{self.ledger_path}/batch={batch_id}")
+        entry = self.spark.createDataFrame([(batch_id, seq, target, snapshots, count)], LEDGER_SCHEMA)
+        entry.write.parquet(f"{self.ledger_path}/attempt={attempt}")
         return True
