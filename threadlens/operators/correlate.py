@@ -102,7 +102,7 @@ def spearman_grouped(long: DataFrame) -> DataFrame:
 def _tie_sums(c: DataFrame, col: str, prefix: str) -> DataFrame:
     t = F.col("t").cast("double")
     per = c.groupBy(G, col).agg(F.sum(W).alias("t"))
-    return per.groupBy(F.col(G).alias(f"_tl_{prefix}g")).agg(
+    return per.groupBy(G).agg(
         F.sum(t * (t - 1) / 2).alias(f"T{prefix}"), F.sum(t * (t - 1) * (t - 2)).alias(f"U{prefix}"),
         F.sum(t * (t - 1) * (2 * t + 5)).alias(f"V{prefix}"))
 
@@ -129,12 +129,16 @@ def kendall_grouped(long: DataFrame) -> DataFrame:
     run = prefix_sums(per_x, [F.col(X).asc()], {"c0": "w0", "c1": "w1"}, [G, "b", "p"])
     cd = run.select(G, (F.col("w1") * (F.col("c0") - F.col("w0"))).cast("double").alias("conc"),
                     (F.col("w0") * (F.col("c1") - F.col("w1"))).cast("double").alias("disc"))
-    s = cd.groupBy(F.col(G).alias("_tl_sg")).agg((F.sum("conc") - F.sum("disc")).alias("S"))
-    n = c.groupBy(F.col(G).alias("_tl_ng")).agg(F.sum(W).cast("long").alias("n"))
-    tx, ty = _tie_sums(c, X, "x"), _tie_sums(c, Y, "y")
-    out = (n.join(s, F.col("_tl_ng").eqNullSafe(F.col("_tl_sg")), "left")
-           .join(tx, F.col("_tl_ng").eqNullSafe(F.col("_tl_xg")), "left")
-           .join(ty, F.col("_tl_ng").eqNullSafe(F.col("_tl_yg")), "left"))
+    # The per-group parts are stacked and folded by one aggregate instead of joined,
+    # so the whole-table group (a null key) never turns into a keyless join.
+    parts = [c.groupBy(G).agg(F.sum(W).cast("long").alias("n")),
+             cd.groupBy(G).agg((F.sum("conc") - F.sum("disc")).alias("S")),
+             _tie_sums(c, X, "x"), _tie_sums(c, Y, "y")]
+    stacked = parts[0]
+    for part in parts[1:]:
+        stacked = stacked.unionByName(part, allowMissingColumns=True)
+    metrics = ["n", "S", "Tx", "Ux", "Vx", "Ty", "Uy", "Vy"]
+    out = stacked.groupBy(G).agg(*[F.max(m).alias(m) for m in metrics]).where(F.col("n").isNotNull())
     nn = F.col("n").cast("double")
     n0 = nn * (nn - 1) / 2
     m = nn * (nn - 1)
@@ -144,7 +148,7 @@ def kendall_grouped(long: DataFrame) -> DataFrame:
     var = ((m * (2 * nn + 5) - F.col("Vx") - F.col("Vy")) / 18 + 2 * F.col("Tx") * F.col("Ty") / m
            + F.col("Ux") * F.col("Uy") / (9 * m * (nn - 2)))
     z = F.try_divide(S, F.sqrt(var))
-    return out.select(F.col("_tl_ng").alias(G), "n", tau.alias("tau"),
+    return out.select(G, "n", tau.alias("tau"),
                       F.when(defined & (var > 0), normal_two_sided(z)).alias("p"))
 
 

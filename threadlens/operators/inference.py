@@ -212,18 +212,21 @@ def welch_t(df: DataFrame, value: str, by: str, a: str, b: str) -> DataFrame:
     return out.select("*", D.t_two_sided(F.col("t"), F.col("df")).alias("p"))
 
 
-def cohens_d(df: DataFrame, value: str, by: str, a: str, b: str) -> DataFrame:
-    spark = df.sparkSession
+def cohens_d_value(df: DataFrame, value: str, by: str, a: str, b: str) -> float | None:
+    """Mean difference of group a minus group b over the pooled sample deviation."""
     s = two_group_moments(df, value, by, a, b)
     na, nb = int(s["n_a"] or 0), int(s["n_b"] or 0)
-    d = None
     if na + nb >= 3 and na >= 1 and nb >= 1:
         va = s["var_a"] if na >= 2 else 0.0
         vb = s["var_b"] if nb >= 2 else 0.0
         pooled = math.sqrt(((na - 1) * va + (nb - 1) * vb) / (na + nb - 2))
         if pooled > 0:
-            d = (s["mean_a"] - s["mean_b"]) / pooled
-    out = _row(spark, {"d": d}, "d double")
+            return (s["mean_a"] - s["mean_b"]) / pooled
+    return None
+
+
+def cohens_d(df: DataFrame, value: str, by: str, a: str, b: str) -> DataFrame:
+    out = _row(df.sparkSession, {"d": cohens_d_value(df, value, by, a, b)}, "d double")
     return out.select(round_even("d", 3).alias("d"),
                       F.when(F.col("d").isNull(), None).when(F.abs("d") < 0.5, "small")
                       .when(F.abs("d") < 0.8, "medium").otherwise("large").alias("size"))
@@ -288,13 +291,17 @@ def anova_oneway(df: DataFrame, value: str, by: str) -> DataFrame:
     return out.select("k", "n", "f", p.alias("p"), "ssb", "ssw")
 
 
-def eta_squared(df: DataFrame, value: str, by: str) -> DataFrame:
+def eta_squared_value(df: DataFrame, value: str, by: str) -> float | None:
+    """Between-group over total sum of squares; 0 when the total is 0."""
     s = anova_parts(df, value, by)
-    eta = None
     if s["n"] > 0:
         sst = s["ssb"] + s["ssw"]
-        eta = s["ssb"] / sst if sst > 0 else 0.0
-    out = _row(df.sparkSession, {"eta2": eta}, "eta2 double")
+        return s["ssb"] / sst if sst > 0 else 0.0
+    return None
+
+
+def eta_squared(df: DataFrame, value: str, by: str) -> DataFrame:
+    out = _row(df.sparkSession, {"eta2": eta_squared_value(df, value, by)}, "eta2 double")
     return out.select(round_even("eta2", 3).alias("eta2"),
                       F.when(F.col("eta2").isNull(), None).when(F.col("eta2") < 0.06, "small")
                       .when(F.col("eta2") < 0.14, "medium").otherwise("large").alias("size"))

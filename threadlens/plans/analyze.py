@@ -254,13 +254,15 @@ def _one_test(df: DataFrame, spec) -> DataFrame:
     elif t in ("pearson", "spearman", "kendall"):
         res = correlation(df, a, b, t).select(F.col("value").alias("statistic"), "p", F.lit(None).cast("double").alias("effect"))
     elif t == "welch_t":
-        d = I.cohens_d(df, a, b, la, lb).select(F.col("d").alias("effect"))
-        res = I.welch_t(df, a, b, la, lb).select(F.col("t").alias("statistic"), "p").join(F.broadcast(d), how="inner")
+        d = I.cohens_d_value(df, a, b, la, lb)
+        res = I.welch_t(df, a, b, la, lb).select(F.col("t").alias("statistic"), "p",
+                                                 F.lit(d).cast("double").alias("effect"))
     elif t == "mann_whitney":
         res = I.mann_whitney(df, a, b, la, lb).select(F.col("u").alias("statistic"), "p", F.lit(None).cast("double").alias("effect"))
     elif t == "anova_oneway":
-        e = I.eta_squared(df, a, b).select(F.col("eta2").alias("effect"))
-        res = I.anova_oneway(df, a, b).select(F.col("f").alias("statistic"), "p").join(F.broadcast(e), how="inner")
+        e = I.eta_squared_value(df, a, b)
+        res = I.anova_oneway(df, a, b).select(F.col("f").alias("statistic"), "p",
+                                              F.lit(e).cast("double").alias("effect"))
     else:
         res = I.kruskal_wallis(df, a, b, 1).select(F.col("h").alias("statistic"), "p", F.lit(None).cast("double").alias("effect"))
     alpha = float(spec["alpha"])
