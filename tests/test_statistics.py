@@ -189,3 +189,35 @@ def test_quantiles_by_rank_match_numpy(spark):
     want = np.percentile(np.array([v for v in values if v is not None], dtype=float), [p * 100 for p in probs])
     assert np.allclose(quantiles_by_rank(df, "v", probs), want)
     assert np.allclose(exact_quantile_values(df, "v", probs), want)
+
+
+def test_wide_summaries_agree_when_columns_are_ranked_across_the_cluster(spark, sample, monkeypatch):
+    from threadlens.operators import quantiles as Q
+    df, _ = sample
+    # odd rows: a column with ties at two modes, one all-null column, one column with a single value
+    extra = df.select("id", "x", "y", F.when(F.col("id") % 2 == 0, F.lit(3.0)).otherwise(F.lit(1.0)).alias("tie"),
+                      F.lit(None).cast("double").alias("empty"),
+                      F.when(F.col("id") == 5, F.lit(9.5)).alias("single"))
+    cols = ["x", "y", "tie", "single"]
+    sections = {"a": ["x", "y"], "b": ["tie", "empty", "single", "absent"]}
+
+    def run():
+        return {
+            "summary": sorted(S.summary_stats(extra, sections).collect()),
+            "describe": sorted(S.describe_numeric(extra, cols).collect()),
+            "dispersion": sorted(S.dispersion_summary(extra, cols).collect()),
+            "box": sorted(S.box_stats(extra, cols).collect()),
+        }
+    in_buffer = run()
+    monkeypatch.setattr(Q, "DISTINCT_BUFFER_LIMIT", 0)
+    ranked = run()
+    for name in in_buffer:
+        assert len(in_buffer[name]) == len(ranked[name]) > 0, name
+        for a, b in zip(in_buffer[name], ranked[name]):
+            for u, v in zip(a, b):
+                if isinstance(u, float) and isinstance(v, float):
+                    assert math.isclose(u, v, rel_tol=1e-9, abs_tol=1e-9), (name, a, b)
+                else:
+                    assert u == v, (name, a, b)
+    tie_mode = [r["mode"] for r in ranked["summary"] if r["column"] == "tie"]
+    assert tie_mode == [1.0]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from threadlens.functions.numeric import kurtosis_g2, round_even, skewness_g1
-from threadlens.operators.quantiles import exact_quantile, exact_quantile_values
+from threadlens.operators.quantiles import estimated_distinct, exact_quantile_values, mode_aggs, quantile_aggs
 from threadlens.operators.scalars import collect_scalars
 from threadlens.operators.sequence import prefix_sum, sequential_id
 from threadlens.operators.sizing import broadcast_if_small, collect_bounded
@@ -51,12 +51,12 @@ def _g2(i: int) -> Column:
 def describe_numeric(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """count, mean, sample std, min, exact quartiles and max per column."""
     cols = list(cols) if cols is not None else numeric_columns(df)
+    quartiles = quantile_aggs(df, cols, [0.25, 0.5, 0.75])
     aggs = []
     for i, c in enumerate(cols):
         x = F.col(c).cast("double")
         aggs += [F.count(x).alias(f"n{i}"), F.avg(x).alias(f"mean{i}"), F.stddev_samp(x).alias(f"sd{i}"),
-                 F.min(x).alias(f"min{i}"), F.max(x).alias(f"max{i}"),
-                 exact_quantile(c, [0.25, 0.5, 0.75]).alias(f"q{i}")]
+                 F.min(x).alias(f"min{i}"), F.max(x).alias(f"max{i}"), quartiles[i].alias(f"q{i}")]
     wide = df.agg(*aggs)
     return _stack(wide, [F.struct(
         F.lit(c).alias("column"), F.col(f"n{i}").cast("long").alias("count"), F.col(f"mean{i}").alias("mean"),
@@ -70,11 +70,15 @@ def summary_stats(df: DataFrame, sections: dict[str, Sequence[str]]) -> DataFram
     exists and has a value, 4 decimals, tagged with its section."""
     present = set(df.columns)
     items = [(s, c) for s, cs in sections.items() for c in cs if c in present]
+    names = [c for _, c in items]
+    distinct = estimated_distinct(df, names)
+    medians = quantile_aggs(df, names, [0.5], distinct)
+    modes = mode_aggs(df, names, distinct)
     aggs = []
     for i, (_, c) in enumerate(items):
         x = F.col(c).cast("double")
-        aggs += [F.count(x).alias(f"n{i}"), F.avg(x).alias(f"mean{i}"), F.median(x).alias(f"med{i}"),
-                 F.mode(x, True).alias(f"mode{i}"), F.stddev_samp(x).alias(f"sd{i}")]
+        aggs += [F.count(x).alias(f"n{i}"), F.avg(x).alias(f"mean{i}"), medians[i][0].alias(f"med{i}"),
+                 modes[i].alias(f"mode{i}"), F.stddev_samp(x).alias(f"sd{i}")]
     if not items:
         return df.sparkSession.createDataFrame([], "section string, column string, n bigint, mean double, "
                                                    "median double, mode double, std double")
@@ -119,12 +123,13 @@ def skewness_of(df: DataFrame, c: str) -> float | None:
 def dispersion_summary(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Count, min, max, range, mean, median, sample var and std, Q1, Q3, IQR and
     coefficient of variation, 3 decimals."""
+    quartiles = quantile_aggs(df, cols, [0.25, 0.5, 0.75])
     aggs = []
     for i, c in enumerate(cols):
         x = F.col(c).cast("double")
         aggs += [F.count(x).alias(f"n{i}"), F.min(x).alias(f"min{i}"), F.max(x).alias(f"max{i}"),
                  F.avg(x).alias(f"mean{i}"), F.var_samp(x).alias(f"var{i}"), F.stddev_samp(x).alias(f"sd{i}"),
-                 exact_quantile(c, [0.25, 0.5, 0.75]).alias(f"q{i}")]
+                 quartiles[i].alias(f"q{i}")]
     wide = df.agg(*aggs)
 
     def r(c: Column) -> Column:
@@ -304,8 +309,8 @@ def iqr_outliers(df: DataFrame, col: str, key: str, k: float = 1.5) -> DataFrame
 
 def box_stats(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Quartiles, mean, skewness, outliers and whiskers per column (two aggregates)."""
-    first = df.agg(*[a for i, c in enumerate(cols) for a in
-                     (_moments(c, i) + [exact_quantile(c, [0.25, 0.5, 0.75]).alias(f"q{i}")])])
+    quartiles = quantile_aggs(df, cols, [0.25, 0.5, 0.75])
+    first = df.agg(*[a for i, c in enumerate(cols) for a in (_moments(c, i) + [quartiles[i].alias(f"q{i}")])])
     stats = collect_scalars(first.select("*", *[_g1(i).alias(f"skew{i}") for i in range(len(cols))]))
     aggs = []
     for i, c in enumerate(cols):

@@ -2,9 +2,10 @@
 
 Exact quantiles use ``percentile`` (linear interpolation at position q * (n - 1)).
 Its buffer is a map of value counts merged across tasks, so memory grows with the
-number of distinct values, not rows; the cleaned table's numeric columns are
-bounded scores and counts. ``approx_quantiles`` covers unbounded columns in one
-pass with a bounded sketch.
+number of distinct values, not rows. Every caller first estimates each column's
+distinct count; a column above ``DISTINCT_BUFFER_LIMIT`` is instead ranked across
+the cluster from its value counts, and its mode is read from the same counts.
+``approx_quantiles`` covers unbounded columns in one pass with a bounded sketch.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from threadlens.operators.scalars import collect_scalars
+
 
 def exact_quantile(c: str, q: float | Sequence[float]) -> Column:
     col = F.col(c).cast("double")
@@ -83,3 +86,51 @@ def exact_quantile_values(df: DataFrame, col: str, probabilities: Sequence[float
         row = df.agg(exact_quantile(col, list(probabilities)).alias("q")).first()
         return list(row["q"]) if row["q"] is not None else [None for _ in probabilities]
     return quantiles_by_rank(df, col, probabilities)
+
+
+def estimated_distinct(df: DataFrame, cols: Sequence[str]) -> list[int]:
+    """Estimated distinct non-null values of each column, from one sketch aggregate."""
+    if not cols:
+        return []
+    row = collect_scalars(df.agg(*[F.approx_count_distinct(F.col(c).cast("double"), 0.05).alias(f"_tl_d{i}")
+                                   for i, c in enumerate(cols)]))
+    return [int(row.get(f"_tl_d{i}") or 0) for i in range(len(cols))]
+
+
+def quantile_aggs(df: DataFrame, cols: Sequence[str], probabilities: Sequence[float],
+                  distinct: Sequence[int] | None = None) -> list[Column]:
+    """One array column per column of ``cols`` with its exact quantiles, ready to sit in
+    a wide ``agg``: ``percentile`` where the distinct values fit its buffer, else the
+    values found by :func:`quantiles_by_rank`, as a literal."""
+    distinct = estimated_distinct(df, cols) if distinct is None else distinct
+    out = []
+    for c, d in zip(cols, distinct):
+        if d <= DISTINCT_BUFFER_LIMIT:
+            out.append(exact_quantile(c, list(probabilities)))
+        else:
+            values = quantiles_by_rank(df, c, probabilities)
+            out.append(F.array(*[F.lit(v).cast("double") for v in values]))
+    return out
+
+
+def mode_by_counts(df: DataFrame, col: str) -> float | None:
+    """The most frequent non-null value, the smallest on ties. Rows collapse to value
+    counts (a partial aggregate), and a second aggregate keeps the best count."""
+    x = F.col(col).cast("double")
+    counts = df.where(x.isNotNull()).groupBy(x.alias("v")).agg(F.count(F.lit(1)).alias("t"))
+    best = counts.agg(F.min(F.struct((-F.col("t")).alias("nt"), F.col("v").alias("v"))).alias("b"))
+    return collect_scalars(best.select(F.col("b.v").alias("v"))).get("v")
+
+
+def mode_aggs(df: DataFrame, cols: Sequence[str], distinct: Sequence[int] | None = None) -> list[Column]:
+    """One column per column of ``cols`` with its mode (smallest on ties), ready to sit
+    in a wide ``agg``: ``mode`` where the distinct values fit its buffer, else
+    :func:`mode_by_counts` as a literal."""
+    distinct = estimated_distinct(df, cols) if distinct is None else distinct
+    out = []
+    for c, d in zip(cols, distinct):
+        if d <= DISTINCT_BUFFER_LIMIT:
+            out.append(F.mode(F.col(c).cast("double"), True))
+        else:
+            out.append(F.lit(mode_by_counts(df, c)).cast("double"))
+    return out
