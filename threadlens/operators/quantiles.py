@@ -15,6 +15,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from threadlens.operators.scalars import collect_scalars
 
@@ -88,13 +89,27 @@ def exact_quantile_values(df: DataFrame, col: str, probabilities: Sequence[float
     return quantiles_by_rank(df, col, probabilities)
 
 
+# Distinct-count estimates by (table plan, column). An estimate only decides which
+# exact method computes a quantile or mode, never the value, so a reused estimate
+# is always safe; several summaries of one table then share a single sketch pass.
+_ESTIMATES: dict[tuple[int, str], int] = {}
+
+
 def estimated_distinct(df: DataFrame, cols: Sequence[str]) -> list[int]:
-    """Estimated distinct non-null values of each column, from one sketch aggregate."""
+    """Estimated distinct non-null values of each column. The first request for a
+    table sketches all of its numeric columns in one aggregate."""
     if not cols:
         return []
-    row = collect_scalars(df.agg(*[F.approx_count_distinct(F.col(c).cast("double"), 0.05).alias(f"_tl_d{i}")
-                                   for i, c in enumerate(cols)]))
-    return [int(row.get(f"_tl_d{i}") or 0) for i in range(len(cols))]
+    key = df.semanticHash()
+    missing = [c for c in cols if (key, c) not in _ESTIMATES]
+    if missing:
+        numeric = [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType)]
+        todo = list(dict.fromkeys(missing + [c for c in numeric if (key, c) not in _ESTIMATES]))
+        row = collect_scalars(df.agg(*[F.approx_count_distinct(F.col(c).cast("double"), 0.05).alias(f"_tl_d{i}")
+                                       for i, c in enumerate(todo)]))
+        for i, c in enumerate(todo):
+            _ESTIMATES[(key, c)] = int(row.get(f"_tl_d{i}") or 0)
+    return [_ESTIMATES[(key, c)] for c in cols]
 
 
 def quantile_aggs(df: DataFrame, cols: Sequence[str], probabilities: Sequence[float],
