@@ -221,3 +221,23 @@ def test_wide_summaries_agree_when_columns_are_ranked_across_the_cluster(spark,
                     assert u == v, (name, a, b)
     tie_mode = [r["mode"] for r in ranked["summary"] if r["column"] == "tie"]
     assert tie_mode == [1.0]
+
+
+def test_grouped_box_stats_agree_when_groups_are_ranked_across_the_cluster(spark, sample, monkeypatch):
+    from threadlens.operators import quantiles as Q
+    df, pdf = sample
+    # odd rows: a level with a single value and a level whose values are all null
+    odd = spark.createDataFrame([(1000, 4.0, 1.0, "solo"), (1001, None, 2.0, "blank"), (1002, 7.0, 3.0, None)],
+                                "id bigint, x double, y double, g string")
+    data = df.unionByName(odd)
+    in_buffer = sorted(S.grouped_box_stats(data, "x", "g").collect())
+    monkeypatch.setattr(Q, "DISTINCT_BUFFER_LIMIT", 0)
+    ranked = sorted(S.grouped_box_stats(data, "x", "g").collect())
+    assert [r["level"] for r in ranked] == ["a", "b", "c", "solo"]
+    for a, b in zip(in_buffer, ranked):
+        for u, v in zip(a, b):
+            assert (math.isclose(u, v, rel_tol=1e-9, abs_tol=1e-9) if isinstance(u, float) else u == v), (a, b)
+    want = pdf.dropna(subset=["x"]).groupby("g")["x"].quantile([0.25, 0.5, 0.75]).unstack()
+    for r in ranked:
+        if r["level"] in want.index:
+            assert np.allclose([r["q1"], r["median"], r["q3"]], want.loc[r["level"]].to_numpy())

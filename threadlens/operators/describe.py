@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from threadlens.functions.numeric import kurtosis_g2, round_even, skewness_g1
+from threadlens.operators import quantiles as Q
 from threadlens.operators.quantiles import estimated_distinct, exact_quantile_values, mode_aggs, quantile_aggs
 from threadlens.operators.scalars import collect_scalars
 from threadlens.operators.sequence import prefix_sum, sequential_id
@@ -339,11 +340,17 @@ def box_stats(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 def grouped_box_stats(df: DataFrame, value: str, by: str) -> DataFrame:
     """Box statistics of ``value`` per non-null level of ``by`` with values; levels ranked
     by size (descending), then name. Group quartiles come from one grouped aggregate
-    that is joined back to count outliers and whiskers per group."""
+    (or, for a value column with too many distinct values to buffer, from a ranking
+    of value counts per group) that is joined back to count outliers and whiskers."""
     x = F.col(value).cast("double")
     base = df.where(F.col(by).isNotNull() & x.isNotNull()).select(F.col(by).cast("string").alias("level"), x.alias("v"))
-    per = base.groupBy("level").agg(F.count("v").cast("long").alias("n"), F.avg("v").alias("mean"),
-                                    F.percentile("v", [0.25, 0.5, 0.75]).alias("q"))
+    if estimated_distinct(df, [value])[0] <= Q.DISTINCT_BUFFER_LIMIT:
+        per = base.groupBy("level").agg(F.count("v").cast("long").alias("n"), F.avg("v").alias("mean"),
+                                        F.percentile("v", [0.25, 0.5, 0.75]).alias("q"))
+    else:
+        moments = base.groupBy("level").agg(F.count("v").cast("long").alias("n"), F.avg("v").alias("mean"))
+        ranked = Q.grouped_quantiles_by_rank(base, "v", "level", [0.25, 0.5, 0.75])
+        per = moments.join(ranked, "level", "inner")
     per = per.select("level", "n", "mean", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"),
                      F.col("q")[2].alias("q3"))
     fences = broadcast_if_small(per.select(F.col("level").alias("_tl_level"),

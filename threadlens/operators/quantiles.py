@@ -149,3 +149,31 @@ def mode_aggs(df: DataFrame, cols: Sequence[str], distinct: Sequence[int] | None
         else:
             out.append(F.lit(mode_by_counts(df, c)).cast("double"))
     return out
+
+
+def grouped_quantiles_by_rank(df: DataFrame, value: str, group: str,
+                              probabilities: Sequence[float]) -> DataFrame:
+    """``group``, ``q``: exact quantiles of ``value`` per group (linear interpolation at
+    q * (n - 1)) without buffering a group's values. Rows collapse to (group, value)
+    counts, a distributed running total per group places each value's order
+    statistics, and one grouped aggregate reads the two neighbours of each position."""
+    from threadlens.operators.sequence import prefix_sum
+    from threadlens.operators.sizing import broadcast_if_small
+    x = F.col(value).cast("double")
+    counts = (df.where(x.isNotNull() & F.col(group).isNotNull())
+              .groupBy(group, x.alias("_tl_v")).agg(F.count(F.lit(1)).alias("_tl_t")))
+    ranked = prefix_sum(counts, [F.col("_tl_v").asc()], "_tl_t", [group], "_tl_cum")
+    totals = broadcast_if_small(counts.groupBy(F.col(group).alias("_tl_g")).agg(F.sum("_tl_t").alias("_tl_n")))
+    ranked = ranked.join(totals, ranked[group] == totals["_tl_g"], "inner").drop("_tl_g")
+    first = F.col("_tl_cum") - F.col("_tl_t")
+    aggs = []
+    for i, p in enumerate(probabilities):
+        pos = F.lit(float(p)) * (F.col("_tl_n") - 1)
+        for side, k in (("lo", F.floor(pos)), ("hi", F.ceil(pos))):
+            hit = (first <= k) & (k < F.col("_tl_cum"))
+            aggs.append(F.max(F.when(hit, F.col("_tl_v"))).alias(f"_tl_{side}{i}"))
+        aggs.append(F.max(pos - F.floor(pos)).alias(f"_tl_f{i}"))
+    per = ranked.groupBy(group).agg(*aggs)
+    q = F.array(*[F.col(f"_tl_lo{i}") + (F.col(f"_tl_hi{i}") - F.col(f"_tl_lo{i}")) * F.col(f"_tl_f{i}")
+                  for i in range(len(probabilities))])
+    return per.select(group, q.alias("q"))
