@@ -188,6 +188,21 @@ def select_columns_view(spark: SparkSession, root: str) -> DataFrame:
     return select_columns(cleaned_table(spark, root), SELECTED_COLUMNS)
 
 
+def kept_with_board(spark: SparkSession, root: str, raw: DataFrame | None = None) -> DataFrame:
+    """Kept discussions with their forum board, crawl label, cleaned sentiment and
+    recomputed engagement. The board comes from the raw records, joined on
+    (snapshot_id, pos), which identifies a delivered record."""
+    from threadlens.sources.tables import read_table
+    if raw is None:
+        raw = read_table(spark, root, "discussions")
+    boards = raw.select("snapshot_id", "pos", "board").dropDuplicates(["snapshot_id", "pos"])
+    return (P.deduped_table(spark, root).select("discussion_id", "snapshot_id", "pos")
+            .join(boards, ["snapshot_id", "pos"], "left")
+            .join(cleaned_table(spark, root).select("discussion_id", F.col("_source_file").alias("label"),
+                                                    "sentiment_clean", "engagement_score_v2"),
+                  "discussion_id", "inner"))
+
+
 def board_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per forum board: delivered records, the share of them that repeat an earlier
     record's url, kept threads (boards of kept records), their sentiment shares and
@@ -198,11 +213,7 @@ def board_summary(spark: SparkSession, root: str) -> DataFrame:
     delivered = (raw.groupBy("board", "url").agg(F.count(F.lit(1)).alias("n"))
                  .groupBy("board").agg(F.sum("n").cast("long").alias("records"),
                                        F.sum(F.col("n") - 1).cast("long").alias("repeats")))
-    boards = raw.select("snapshot_id", "pos", "board").dropDuplicates(["snapshot_id", "pos"])
-    kept = (P.deduped_table(spark, root).select("discussion_id", "snapshot_id", "pos")
-            .join(boards, ["snapshot_id", "pos"], "left")
-            .join(cleaned_table(spark, root).select("discussion_id", "sentiment_clean", "engagement_score_v2"),
-                  "discussion_id", "inner"))
+    kept = kept_with_board(spark, root, raw)
     s = F.col("sentiment_clean")
     per = kept.groupBy(F.col("board").alias("_tl_board")).agg(
         F.count(F.lit(1)).cast("long").alias("kept"),
@@ -215,3 +226,45 @@ def board_summary(spark: SparkSession, root: str) -> DataFrame:
         "board", "records", round_even(F.try_divide(F.col("repeats") * 1.0, F.col("records")), 4).alias("repeat_share"),
         F.coalesce("kept", F.lit(0)).cast("long").alias("kept"),
         *[round_even(c, 4).alias(c) for c in ["share_positive", "share_negative", "share_mixed", "mean_engagement"]])
+
+
+def sentiment_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Per forum board, how the sentiment and engagement of kept discussions move from
+    one crawl label to the next one the board has, in crawl order (day1, day3, week1).
+    The change in positive share carries a pooled two-proportion z test, two-sided.
+
+    Rows collapse to one aggregate per (board, label) first; the pairing of
+    consecutive labels is a window over those few rows per board."""
+    from pyspark.sql import Window
+
+    from threadlens.functions.distributions import normal_two_sided
+    from threadlens.plans.rules import LABEL_DAYS
+    kept = kept_with_board(spark, root)
+    day = F.try_element_at(F.create_map(*[F.lit(v) for kv in LABEL_DAYS.items() for v in kv]), F.col("label"))
+    s = F.col("sentiment_clean")
+    per = (kept.where(day.isNotNull())
+           .groupBy("board", "label", day.alias("day"))
+           .agg(F.count(F.lit(1)).cast("long").alias("n"),
+                F.sum((s == "positive").cast("long")).alias("positive"),
+                F.sum((s == "negative").cast("long")).alias("negative"),
+                F.avg("engagement_score_v2").alias("engagement")))
+    w = Window.partitionBy("board").orderBy("day")
+    prev = {c: F.lag(c).over(w) for c in ["label", "n", "positive", "negative", "engagement"]}
+    paired = per.select("board", prev["label"].alias("from_label"), F.col("label").alias("to_label"),
+                        prev["n"].alias("n_from"), F.col("n").alias("n_to"),
+                        prev["positive"].alias("pos_from"), F.col("positive").alias("pos_to"),
+                        prev["negative"].alias("neg_from"), F.col("negative").alias("neg_to"),
+                        prev["engagement"].alias("eng_from"), F.col("engagement").alias("eng_to"))
+    paired = paired.where(F.col("from_label").isNotNull())
+    n1, n2 = F.col("n_from").cast("double"), F.col("n_to").cast("double")
+    p1, p2 = F.col("pos_from") / n1, F.col("pos_to") / n2
+    pooled = (F.col("pos_from") + F.col("pos_to")) / (n1 + n2)
+    se = F.sqrt(pooled * (1 - pooled) * (1 / n1 + 1 / n2))
+    z = F.when(se > 0, (p2 - p1) / se)
+    return paired.select(
+        "board", "from_label", "to_label", "n_from", "n_to",
+        round_even(p1, 4).alias("share_positive_from"), round_even(p2, 4).alias("share_positive_to"),
+        round_even(p2 - p1, 4).alias("delta_positive"),
+        round_even(F.col("neg_to") / n2 - F.col("neg_from") / n1, 4).alias("delta_negative"),
+        round_even(F.col("eng_to") - F.col("eng_from"), 4).alias("delta_engagement"),
+        round_even(z, 4).alias("z"), normal_two_sided(z).alias("p"))
