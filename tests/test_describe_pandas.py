@@ -8,6 +8,7 @@ import pytest
 
 from threadlens.plans import clean as CL
 from threadlens.plans import explore as X
+from threadlens.plans import prepare as P
 from threadlens.plans import rules as R
 
 
@@ -142,6 +143,9 @@ def test_approximate_answers_stay_within_bounds(spark, cleaned):
     assert rows["ALL"].rows == len(flat)
     assert abs(rows["ALL"].approx_urls - exact_urls) <= 0.05 * exact_urls
     assert abs(rows["ALL"].approx_titles - exact_titles) <= 0.05 * exact_titles
+    labels = P.ingest(spark, root).select("label").toPandas()["label"]
+    assert set(rows) == set(labels.unique()) | {"ALL"}
+    assert sum(row.rows for key, row in rows.items() if key != "ALL") == rows["ALL"].rows
     for row in X.approx_quantiles(spark, root).collect():
         values = np.sort(pdf[row.column].dropna().to_numpy(float))
         n = len(values)

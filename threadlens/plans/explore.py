@@ -146,14 +146,17 @@ def approx_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_distinct_urls(spark: SparkSession, root: str) -> DataFrame:
-    """HyperLogLog estimates of distinct urls and titles per label and overall (1% rsd)."""
+    """HyperLogLog estimates of distinct urls and titles per label and overall (1% rsd).
+
+    A rollup over the label computes the per-label rows and the overall row from one
+    scan; the rollup's own total row (not a null label) becomes ALL."""
     df = P.ingest(spark, root)
-    aggs = [F.count(F.lit(1)).cast("long").alias("rows"),
-            F.approx_count_distinct("url", 0.01).cast("long").alias("approx_urls"),
-            F.approx_count_distinct("title", 0.01).cast("long").alias("approx_titles")]
-    per = df.groupBy("label").agg(*aggs)
-    overall = df.agg(*aggs).select(F.lit("ALL").alias("label"), "rows", "approx_urls", "approx_titles")
-    return per.unionByName(overall)
+    out = df.rollup("label").agg(F.grouping("label").alias("_tl_total"),
+                                 F.count(F.lit(1)).cast("long").alias("rows"),
+                                 F.approx_count_distinct("url", 0.01).cast("long").alias("approx_urls"),
+                                 F.approx_count_distinct("title", 0.01).cast("long").alias("approx_titles"))
+    label = F.when(F.col("_tl_total") == 1, F.lit("ALL")).otherwise(F.col("label"))
+    return out.select(label.alias("label"), "rows", "approx_urls", "approx_titles")
 
 
 def sentiment_by_snapshot(spark: SparkSession, root: str) -> DataFrame:
