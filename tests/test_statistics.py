@@ -241,3 +241,27 @@ def test_grouped_box_stats_agree_when_groups_are_ranked_across_the_cluster(spark
     for r in ranked:
         if r["level"] in want.index:
             assert np.allclose([r["q1"], r["median"], r["q3"]], want.loc[r["level"]].to_numpy())
+
+
+def test_linear_trend_overall_and_per_group_match_numpy(spark, sample):
+    from threadlens.plans.analyze import linear_trend_of
+    df, pdf = sample
+    # odd rows: a level with constant x, a level with two pairs, a null level and an incomplete pair
+    odd = spark.createDataFrame([(900, 2.0, 1.0, "flat"), (901, 2.0, 3.0, "flat"), (902, 2.0, 5.0, "flat"),
+                                 (903, 1.0, 1.0, "pair"), (904, 2.0, 2.0, "pair"), (905, 3.0, 9.0, None),
+                                 (906, None, 4.0, "a")], "id bigint, x double, y double, g string")
+    data = df.unionByName(odd)
+    got = {r["group"]: r for r in linear_trend_of(data, "x", "y", "g").collect()}
+    full = data.toPandas().dropna(subset=["x", "y"])
+    assert set(got) == {None, "a", "b", "c", "flat"}
+    for level, part in [(None, full)] + [(lv, full[full.g == lv]) for lv in ["a", "b", "c", "flat"]]:
+        r = got[level]
+        assert r["n"] == len(part)
+        assert r["x_min"] == part.x.min() and r["x_max"] == part.x.max()
+        if part.x.nunique() == 1:
+            assert r["slope"] is None and r["intercept"] is None
+            continue
+        slope, icpt = np.polyfit(part.x, part.y, 1)
+        assert math.isclose(r["slope"], slope, rel_tol=1e-9, abs_tol=1e-12)
+        assert math.isclose(r["intercept"], icpt, rel_tol=1e-9, abs_tol=1e-12)
+        assert math.isclose(r["y_at_max"], icpt + slope * part.x.max(), rel_tol=1e-9, abs_tol=1e-12)

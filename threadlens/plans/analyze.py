@@ -86,13 +86,14 @@ def conditional_corr(spark: SparkSession, root: str) -> DataFrame:
 
 
 def linear_trend_of(df: DataFrame, x: str, y: str, by: str | None = None) -> DataFrame:
-    overall = C.linear_fit(C.pairs_long(df, x, y)).select(_group_label(), *[c for c in
-        ["n", "slope", "intercept", "x_min", "x_max", "y_at_min", "y_at_max"]])
+    """Least-squares line overall (group null) and, with ``by``, per level with at least
+    3 complete pairs. The overall and per-level fits come from one scan: each pair is
+    counted once under the whole table and once under its level."""
+    cols = ["n", "slope", "intercept", "x_min", "x_max", "y_at_min", "y_at_max"]
     if by is None:
-        return overall
-    grouped = C.linear_fit(C.pairs_long(df, x, y, by)).where(F.col("n") >= 3)
-    return overall.unionByName(grouped.select(_group_label(), "n", "slope", "intercept", "x_min", "x_max",
-                                              "y_at_min", "y_at_max"))
+        return C.linear_fit(C.pairs_long(df, x, y)).select(_group_label(), *cols)
+    fit = C.linear_fit(C.with_overall(df, x, y, by))
+    return fit.where(F.col(C.G).isNull() | (F.col("n") >= 3)).select(_group_label(), *cols)
 
 
 def linear_trend(spark: SparkSession, root: str) -> DataFrame:
