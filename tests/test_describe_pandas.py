@@ -77,7 +77,7 @@ def test_frequency_bins_and_histograms(spark, cleaned):
     assert freq.cumulative_percent.iloc[-1] == 100.0
     bins = X.binned_frequency(spark, root).toPandas()
     for col, edges in X.BIN_EDGES.items():
-        part = bins[bins.column == col]
+        part = bins[bins.column == col].sort_values("bin")
         cut = pd.cut(pdf[col], edges, right=False)
         assert part[part.bin >= 0]["count"].tolist() == cut.value_counts(sort=False).tolist()
         assert part["count"].sum() == len(pdf)

@@ -265,3 +265,27 @@ def test_linear_trend_overall_and_per_group_match_numpy(spark, sample):
         assert math.isclose(r["slope"], slope, rel_tol=1e-9, abs_tol=1e-12)
         assert math.isclose(r["intercept"], icpt, rel_tol=1e-9, abs_tol=1e-12)
         assert math.isclose(r["y_at_max"], icpt + slope * part.x.max(), rel_tol=1e-9, abs_tol=1e-12)
+
+
+def test_binned_frequencies_of_several_columns_match_brute_force(spark):
+    # odd rows: nulls, values on and beyond the edges, and a bin nobody falls in
+    rows = [(0.0, 1.0), (0.5, None), (1.0, 2.0), (2.0, 2.5), (None, 3.0), (-1.0, 2.0), (1.5, 2.9)]
+    df = spark.createDataFrame(rows, "a double, b double")
+    specs = {"a": [0, 1, 2, 3, 4], "b": [1, 2, 3]}
+    got = {(r["column"], r["bin"]): (r["label"], r["count"], r["percent"])
+           for r in S.binned_frequencies(df, specs).collect()}
+    want = {}
+    for i, (col, edges) in enumerate(specs.items()):
+        values = [r[i] for r in rows]
+        missing = 0
+        for j in range(len(edges) - 1):
+            n = sum(1 for v in values if v is not None and edges[j] <= v < edges[j + 1])
+            want[(col, j)] = (f"[{edges[j]}, {edges[j + 1]})", n, round(n * 100.0 / len(rows), 2))
+        missing = sum(1 for v in values if v is None or not (edges[0] <= v < edges[-1]))
+        if missing:
+            want[(col, -1)] = (None, missing, round(missing * 100.0 / len(rows), 2))
+    assert got == want
+    assert got[("a", 3)][1] == 0
+    single = {(r["column"], r["bin"]): (r["label"], r["count"], r["percent"])
+              for r in S.binned_frequency(df, "b", specs["b"]).collect()}
+    assert single == {k: v for k, v in want.items() if k[0] == "b"}

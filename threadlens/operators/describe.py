@@ -211,18 +211,34 @@ def _bin_index(x: Column, edges: Sequence[float], close_last: bool) -> Column:
 def binned_frequency(df: DataFrame, col: str, edges: Sequence[float]) -> DataFrame:
     """Counts per half-open bin [a, b) with every bin present; nulls and values outside
     all bins form bin -1 (label null), present only when non-empty."""
+    return binned_frequencies(df, {col: edges})
+
+
+def binned_frequencies(df: DataFrame, specs: dict[str, Sequence[float]]) -> DataFrame:
+    """:func:`binned_frequency` for several columns from one scan. Each row adds one
+    (column, bin) cell per column and a single grouped aggregate counts them; since
+    every row lands in exactly one bin of each column, the row total is the sum of a
+    column's counts, and percentages need no second pass."""
     spark = df.sparkSession
-    x = F.col(col).cast("double")
-    counts = (df.select(F.coalesce(_bin_index(x, edges, False), F.lit(-1)).alias("bin"))
-              .groupBy("bin").agg(F.count(F.lit(1)).cast("long").alias("_tl_c")))
-    bins = [(i, f"[{_num_text(edges[i])}, {_num_text(edges[i + 1])})") for i in range(len(edges) - 1)]
-    bins.append((-1, None))
-    grid = F.broadcast(spark.createDataFrame(bins, "bin int, label string"))
-    rows = collect_scalars(df.agg(F.count(F.lit(1)).alias("n"))).get("n") or 0
-    joined = grid.join(counts, "bin", "left").select(
-        F.lit(col).alias("column"), "bin", "label", F.coalesce("_tl_c", F.lit(0)).cast("long").alias("count"))
-    joined = joined.where((F.col("bin") >= 0) | (F.col("count") > 0))
-    return joined.withColumn("percent", round_even(F.try_divide(F.col("count") * 100.0, F.lit(float(rows))), 2))
+    names = list(specs)
+    cells = F.array(*[F.struct(F.lit(i).alias("_tl_col"),
+                               F.coalesce(_bin_index(F.col(c).cast("double"), specs[c], False), F.lit(-1)).alias("bin"))
+                      for i, c in enumerate(names)])
+    counts = (df.select(F.inline(cells)).groupBy("_tl_col", "bin")
+              .agg(F.count(F.lit(1)).cast("long").alias("_tl_c")))
+    bins = []
+    for i, c in enumerate(names):
+        edges = specs[c]
+        bins += [(i, c, j, f"[{_num_text(edges[j])}, {_num_text(edges[j + 1])})") for j in range(len(edges) - 1)]
+        bins.append((i, c, -1, None))
+    grid = F.broadcast(spark.createDataFrame(bins, "_tl_col int, column string, bin int, label string"))
+    joined = grid.join(counts, ["_tl_col", "bin"], "left").select(
+        "_tl_col", "column", "bin", "label", F.coalesce("_tl_c", F.lit(0)).cast("long").alias("count"))
+    from pyspark.sql import Window
+    rows = F.sum("count").over(Window.partitionBy("_tl_col"))
+    joined = joined.withColumn("percent", round_even(F.try_divide(F.col("count") * 100.0, rows.cast("double")), 2))
+    return (joined.where((F.col("bin") >= 0) | (F.col("count") > 0))
+            .select("column", "bin", "label", "count", "percent"))
 
 
 def histogram_bins(df: DataFrame, col: str, edges: Sequence[float]) -> DataFrame:

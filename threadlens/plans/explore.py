@@ -61,12 +61,7 @@ def flag_prevalence(spark: SparkSession, root: str) -> DataFrame:
 
 
 def binned_frequency(spark: SparkSession, root: str) -> DataFrame:
-    df = cleaned_table(spark, root)
-    out = None
-    for col, edges in BIN_EDGES.items():
-        part = S.binned_frequency(df, col, edges)
-        out = part if out is None else out.unionByName(part)
-    return out
+    return S.binned_frequencies(cleaned_table(spark, root), BIN_EDGES)
 
 
 def histogram_bins(spark: SparkSession, root: str) -> DataFrame:
