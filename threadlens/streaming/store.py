@@ -1,7 +1,8 @@
 """A stored deduplicated discussion table that absorbs snapshots as they arrive.
 
 Each applied batch writes a complete new version of the table and then a ledger
-entry naming the batch, its version and the snapshots it held. Readers take the
+entry naming the batch, its version and the snapshots it held. Only the stored rows
+whose url occurs in the batch are merged (shuffled); the others are carried over. Readers take the
 newest version that has a ledger entry, so a batch that stopped half-way leaves no
 trace, and re-applying a recorded batch is skipped. Merging keeps, per url, the row
 first in delivery order over old and new rows (a min over the order key, which is
@@ -74,17 +75,29 @@ class DedupStore:
         current = None if latest is None else self.spark.read.parquet(latest["folder"])
         incoming = rows.select(*self.columns, F.lit(None).cast("long").alias("discussion_id"))
         snapshots = [int(r[0]) for r in incoming.select("snapshot_id").distinct().collect()]
-        merged_input = incoming if current is None else current.select(*self.columns, "discussion_id") \
-            .unionByName(incoming)
+        untouched = None
+        if current is None:
+            merged_input = incoming
+        else:
+            # Only urls of this batch can change: the stored rows of other urls pass
+            # through without a shuffle, and only the touched ones are merged.
+            urls = broadcast_if_small(incoming.select(F.col("url").alias("_tl_u")).distinct())
+            stored = current.select(*self.columns, "discussion_id")
+            hit = stored["url"].eqNullSafe(urls["_tl_u"])
+            untouched = stored.join(urls, hit, "left_anti")
+            touched = stored.join(urls, hit, "left_semi")
+            merged_input = touched.unionByName(incoming)
+            ids = touched.select(F.col("url").alias("_tl_u"), F.col("discussion_id").alias("_tl_id"))
         winners = keep_first(merged_input, ["url"], ORDER)
         if current is not None:
-            ids = broadcast_if_small(current.select(F.col("url").alias("_tl_u"), F.col("discussion_id").alias("_tl_id")))
             winners = (winners.join(ids, winners["url"].eqNullSafe(ids["_tl_u"]), "left")
                        .withColumn("discussion_id", F.coalesce("discussion_id", "_tl_id")).drop("_tl_u", "_tl_id"))
         fresh = winners.where(F.col("discussion_id").isNull()).drop("discussion_id")
         numbered = sequential_id(fresh, [F.col(c).asc_nulls_last() for c in ORDER], out="_tl_seq")
         numbered = numbered.select(*self.columns, (F.lit(seq * ID_BLOCK) + F.col("_tl_seq")).alias("discussion_id"))
         result = winners.where(F.col("discussion_id").isNotNull()).unionByName(numbered)
+        if untouched is not None:
+            result = result.unionByName(untouched)
         attempt = uuid.uuid4().hex
         target = f"{self.path}/versions/{batch_id}-{attempt}"
         result.write.parquet(target)
