@@ -36,11 +36,11 @@ def sample(spark):
 
 def test_sequential_id_and_prefix_sum_survive_repartitioning(spark, sample):
     df, pdf = sample
-    ids = sequential_id(df.repartition(3), [F.col("y").asc(), F.col("id").asc()], out="n").toPandas()
+    ids = sequential_id(df.repartition(3), ["y", "id"], out="n").toPandas()
     want = pdf.sort_values(["y", "id"]).reset_index(drop=True)
     got = ids.sort_values("n").reset_index(drop=True)
     assert list(got["id"]) == list(want["id"]) and list(got["n"]) == list(range(1, len(pdf) + 1))
-    run = prefix_sum(df, [F.col("id").asc()], "y", ["g"], out="r").toPandas().set_index("id")["r"].sort_index()
+    run = prefix_sum(df, ["id"], "y", ["g"], out="r").toPandas().set_index("id")["r"].sort_index()
     want_run = pdf.sort_values("id").assign(r=lambda d: d.groupby("g")["y"].cumsum()).set_index("id")["r"].sort_index()
     assert np.allclose(run.to_numpy(), want_run.to_numpy())
 
@@ -172,7 +172,7 @@ def test_running_sums_with_many_groups_use_joined_offsets(spark, sample, monkeyp
     from threadlens.operators import sequence
     df, pdf = sample
     monkeypatch.setattr(sequence, "MAX_OFFSET_ROWS", 2)
-    run = sequence.prefix_sums(df, [F.col("id").asc()], {"r": "y", "c": F.lit(1)}, ["g"]).toPandas()
+    run = sequence.prefix_sums(df, ["id"], {"r": "y", "c": F.lit(1)}, ["g"]).toPandas()
     run = run.set_index("id").sort_index()
     want = pdf.sort_values("id").assign(r=lambda d: d.groupby("g")["y"].cumsum(),
                                         c=lambda d: d.groupby("g").cumcount() + 1).set_index("id").sort_index()

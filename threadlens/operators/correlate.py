@@ -114,7 +114,7 @@ def kendall_grouped(long: DataFrame) -> DataFrame:
     if (est.get("dx") or 0) < (est.get("dy") or 0):
         c = c.select(G, F.col(Y).alias(X), F.col(X).alias(Y), W)
     distinct_y = c.select(G, Y).distinct()
-    ranked_y = sequential_id(distinct_y, [F.col(Y).asc()], out="_tl_r", partition_by=[G])
+    ranked_y = sequential_id(distinct_y, [Y], out="_tl_r", partition_by=[G])
     max_rank = collect_scalars(ranked_y.agg(F.max("_tl_r").alias("m"))).get("m") or 1
     bits = max(1, int(math.ceil(math.log2(max(2, int(max_rank))))))
     ranks = broadcast_if_small(ranked_y.select(F.col(G).alias("_tl_kg"), F.col(Y).alias("_tl_ky"),
@@ -126,7 +126,7 @@ def kendall_grouped(long: DataFrame) -> DataFrame:
         F.when(F.expr("shiftright(r, b) & 1") == 1, F.col(W)).otherwise(0).alias("w1"),
         F.when(F.expr("shiftright(r, b) & 1") == 0, F.col(W)).otherwise(0).alias("w0"))
     per_x = keyed.groupBy(G, "b", "p", X).agg(F.sum("w1").alias("w1"), F.sum("w0").alias("w0"))
-    run = prefix_sums(per_x, [F.col(X).asc()], {"c0": "w0", "c1": "w1"}, [G, "b", "p"])
+    run = prefix_sums(per_x, [X], {"c0": "w0", "c1": "w1"}, [G, "b", "p"])
     cd = run.select(G, (F.col("w1") * (F.col("c0") - F.col("w0"))).cast("double").alias("conc"),
                     (F.col("w0") * (F.col("c1") - F.col("w1"))).cast("double").alias("disc"))
     # The per-group parts are stacked and folded by one aggregate instead of joined,

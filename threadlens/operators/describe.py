@@ -167,11 +167,11 @@ def frequency_table(df: DataFrame, col: str) -> DataFrame:
     numeric = isinstance(df.schema[col].dataType, _NUMERIC)
     counts = df.groupBy(F.col(col).alias("_tl_v")).agg(F.count(F.lit(1)).cast("long").alias("count"))
     if numeric:
-        order = [F.col("_tl_v").asc_nulls_last()]
+        order = ["_tl_v"]
     else:
-        order = [F.col("count").desc(), F.col("_tl_v").asc_nulls_last()]
+        order = [-F.col("count"), "_tl_v"]
     ranked = sequential_id(counts, order, out="rank")
-    cum = prefix_sum(ranked, [F.col("rank").asc()], "count", out="cumulative_count")
+    cum = prefix_sum(ranked, ["rank"], "count", out="cumulative_count")
     return _frequency_columns(cum, df)
 
 
@@ -378,7 +378,7 @@ def grouped_box_stats(df: DataFrame, value: str, by: str) -> DataFrame:
         F.count_if((F.col("v") < F.col("_lo")) | (F.col("v") > F.col("_hi"))).cast("long").alias("outliers"),
         F.min(F.when(inside, F.col("v"))).alias("whisker_low"), F.max(F.when(inside, F.col("v"))).alias("whisker_high"))
     joined = per.join(second, per["level"] == second["_tl_l2"], "inner").drop("_tl_l2")
-    ranked = sequential_id(joined, [F.col("n").desc(), F.col("level").asc()], out="order_rank")
+    ranked = sequential_id(joined, [-F.col("n"), "level"], out="order_rank")
     return ranked.select("level", F.col("order_rank").cast("int").alias("order_rank"), "n", "q1", "median", "q3",
                          "mean", "outliers", "whisker_low", "whisker_high")
 

@@ -51,7 +51,7 @@ def positions(df: DataFrame, value: str, tiebreak: list[str]) -> DataFrame:
     broken by ``tiebreak`` so that a hot value spreads over range partitions."""
     x = F.col(value).cast("double")
     base = df.where(x.isNotNull()).select(x.alias("v"), *tiebreak)
-    return sequential_id(base, [F.col("v").asc(), *[F.col(t).asc() for t in tiebreak]], out="i")
+    return sequential_id(base, ["v", *tiebreak], out="i")
 
 
 # Royston (1995) polynomial coefficients for the two extreme Shapiro-Wilk weights.
@@ -353,6 +353,6 @@ def bonferroni(results: DataFrame) -> DataFrame:
 def evidence_ranking(results: DataFrame) -> DataFrame:
     evidence = F.when(F.col("p").isNull(), None).otherwise(-F.log10(F.greatest(F.col("p"), F.lit(1e-300))))
     scored = results.select("hypothesis_id", evidence.alias("evidence"))
-    ranked = sequential_id(scored, [F.col("evidence").desc_nulls_last(), F.col("hypothesis_id").asc()], out="rank")
+    ranked = sequential_id(scored, [-F.col("evidence"), "hypothesis_id"], out="rank")
     return ranked.select("hypothesis_id", F.col("rank").cast("int").alias("rank"), "evidence",
-                         F.least(F.col("evidence"), F.lit(20.0)).alias("shown"))
+                         F.when(F.col("evidence").isNotNull(), F.least(F.col("evidence"), F.lit(20.0))).alias("shown"))

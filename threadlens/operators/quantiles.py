@@ -54,7 +54,7 @@ def quantiles_by_rank(df: DataFrame, col: str, probabilities: Sequence[float]) -
     from threadlens.operators.sequence import prefix_sum
     x = F.col(col).cast("double")
     counts = df.where(x.isNotNull()).groupBy(x.alias("v")).agg(F.count(F.lit(1)).alias("t"))
-    ranked = prefix_sum(counts, [F.col("v").asc()], "t", out="cum")
+    ranked = prefix_sum(counts, ["v"], "t", out="cum")
     n = ranked.agg(F.max("cum")).first()[0] or 0
     if n == 0:
         return [None for _ in probabilities]
@@ -162,7 +162,7 @@ def grouped_quantiles_by_rank(df: DataFrame, value: str, group: str,
     x = F.col(value).cast("double")
     counts = (df.where(x.isNotNull() & F.col(group).isNotNull())
               .groupBy(group, x.alias("_tl_v")).agg(F.count(F.lit(1)).alias("_tl_t")))
-    ranked = prefix_sum(counts, [F.col("_tl_v").asc()], "_tl_t", [group], "_tl_cum")
+    ranked = prefix_sum(counts, ["_tl_v"], "_tl_t", [group], "_tl_cum")
     totals = broadcast_if_small(counts.groupBy(F.col(group).alias("_tl_g")).agg(F.sum("_tl_t").alias("_tl_n")))
     ranked = ranked.join(totals, ranked[group] == totals["_tl_g"], "inner").drop("_tl_g")
     first = F.col("_tl_cum") - F.col("_tl_t")

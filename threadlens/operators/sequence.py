@@ -1,9 +1,10 @@
 """Distributed running totals, gap-free row numbers and mid-ranks.
 
-A window ordered over a whole table runs in a single task. Instead the table is
-range-partitioned on the sort key, each partition computes its own running total,
-and the totals of earlier partitions (one small row per partition and group) are
-added back. Every step is a regular shuffle, so the work spreads over the cluster.
+A window ordered over a whole table runs in a single task. Instead the rows fall into
+ranges of the sort key, each range computes its own running total, and what earlier
+ranges hold is added back. The ends of the ranges are chosen once, from a bounded sample
+that affects only their balance, and enter the plan as values: the range of a row is an
+expression of that row, the same in every job and after any recomputation.
 """
 
 from __future__ import annotations
@@ -16,34 +17,64 @@ from pyspark.sql import types as T
 
 from threadlens.operators.sizing import broadcast_if_small
 
-_PID = "_tl_pid"
-_LOCAL = "_tl_local"
-_TOTAL = "_tl_total"
-_OFFSET = "_tl_offset"
+_RANGE = "_tl_range"
+#: Sampled keys per range; more of them even out the ranges.
+SAMPLE_PER_RANGE = 32
 
 
 def _as_cols(cols: Sequence[Column | str]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
 
-MAX_OFFSET_ROWS = 200_000
-
-
 def _shuffle_partitions(df: DataFrame) -> int:
     value = df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")
     return int(value) if str(value).isdigit() else 200
 
 
+def _comparable(cols: Sequence[Column]) -> Column:
+    """A struct that compares like the columns in ascending order with nulls last."""
+    fields = []
+    for i, c in enumerate(cols):
+        fields += [c.isNull().alias(f"n{i}"), c.alias(f"v{i}")]
+    return F.struct(*fields)
+
+
+def _literal(value, kind: T.DataType) -> Column:
+    if isinstance(kind, T.StructType):
+        return F.struct(*[_literal(v, f.dataType).alias(f.name) for v, f in zip(value, kind.fields)])
+    return F.lit(value).cast(kind)
+
+
+def _literals(values: list, kind: T.DataType) -> Column:
+    return F.array(*[_literal(v, kind) for v in values])
+
+
+def range_splits(df: DataFrame, key: Column, ranges: int) -> tuple[list, T.DataType]:
+    """At most ``ranges - 1`` ascending values of ``key`` that split the rows about evenly,
+    taken from the rows with the smallest key hashes."""
+    keys = df.select(key.alias("k"))
+    sample = keys.orderBy(F.xxhash64("k"), "k").limit(SAMPLE_PER_RANGE * ranges)
+    rows = [r[0] for r in sample.orderBy("k").collect()]
+    splits = rows[SAMPLE_PER_RANGE::SAMPLE_PER_RANGE]
+    return list(dict.fromkeys(splits)), keys.schema["k"].dataType
+
+
+def range_of(key: Column, splits: list, kind: T.DataType) -> Column:
+    """The number of splits at or below ``key``, found by binary search."""
+    if not splits:
+        return F.lit(0)
+    table = _literals(splits, kind)
+    steps = F.array(*[F.lit(1 << b) for b in reversed(range(len(splits).bit_length()))])
+    return F.aggregate(steps, F.lit(0),
+                       lambda at, step: F.when(F.get(table, at + step - 1) <= key, at + step).otherwise(at))
+
+
 def prefix_sum(df: DataFrame, order: Sequence[Column | str], weight: Column | str | None = None,
                partition_by: Sequence[str] = (), out: str = "running") -> DataFrame:
     """Add ``out``: the inclusive running sum of ``weight`` (1 per row by default) in
-    ``order`` within each ``partition_by`` group.
-
-    ``order`` must be a total order within a group for a row-exact result; rows
-    that tie on it receive their sums in an arbitrary order. One extra job counts
-    the rows of each range partition (and group); those per-partition totals are
-    bounded metadata, like ``zipWithIndex``'s partition counts, and come back as
-    literal offsets or as a small broadcast table.
+    ascending ``order`` (nulls last; negate a number to reverse it) within each
+    ``partition_by`` group. Rows that tie on ``order`` get their sums in any order, so
+    pass a total order where the result must repeat exactly.
     """
     w_col = F.lit(1).cast("long") if weight is None else (F.col(weight) if isinstance(weight, str) else weight)
     return prefix_sums(df, order, {out: w_col}, partition_by)
@@ -51,81 +82,56 @@ def prefix_sum(df: DataFrame, order: Sequence[Column | str], weight: Column | st
 
 def prefix_sums(df: DataFrame, order: Sequence[Column | str], weights: dict[str, Column | str],
                 partition_by: Sequence[str] = ()) -> DataFrame:
-    """Several inclusive running sums in one pass: ``{output name: weight}``."""
-    order_cols = _as_cols(order)
-    parts = list(partition_by)
+    """Several inclusive running sums in one pass: ``{output name: weight}``.
+
+    The driver sees a bounded sample of keys and two rows per range, whatever the number
+    of groups: only the first group of a range can continue from an earlier range.
+    ``df`` is read three times; store it first if it is costly to compute.
+    """
     names = list(weights)
-    wcols = {n: (F.col(w) if isinstance(w, str) else w) for n, w in weights.items()}
-    # A fixed partition count keeps the range partitioning identical between the
-    # totals job and the final job (adaptive coalescing never applies to it), so
-    # recomputing either one after a lost executor gives the same partitions.
-    num = _shuffle_partitions(df)
-    staged = (df.select("*", *[wcols[n].alias(f"_tl_w{i}") for i, n in enumerate(names)])
-              .repartitionByRange(num, *[F.col(p).asc_nulls_last() for p in parts], *order_cols)
-              .withColumn(_PID, F.spark_partition_id()))
-    local_w = (Window.partitionBy(_PID, *parts).orderBy(*order_cols)
-               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    with_local = staged.select("*", *[F.sum(f"_tl_w{i}").over(local_w).alias(f"_tl_l{i}") for i in range(len(names))])
-    totals = staged.groupBy(_PID, *parts).agg(*[F.sum(f"_tl_w{i}").alias(f"_tl_t{i}") for i in range(len(names))])
-    rows = totals.limit(MAX_OFFSET_ROWS + 1).collect()
-    if len(rows) > MAX_OFFSET_ROWS:
-        out = with_local
-        for i, n in enumerate(names):
-            one = _prefix_sum_joined(out, out.withColumn(_LOCAL, F.col(f"_tl_l{i}")),
-                                     totals.select(_PID, *parts, F.col(f"_tl_t{i}").alias(_TOTAL)), parts, n)
-            out = one
-        return out.select(*[F.col(c) for c in df.columns], *names)
-    types = []
-    for i in range(len(names)):
-        w_type = staged.schema[f"_tl_w{i}"].dataType
-        types.append(T.DoubleType() if isinstance(w_type, (T.FloatType, T.DoubleType, T.DecimalType)) else T.LongType())
-    running: dict[tuple, list] = {}
-    offsets: list[tuple] = []
-    for r in sorted(rows, key=lambda r: r[_PID]):
-        g = tuple(r[p] for p in parts)
-        base = running.get(g, [0] * len(names))
-        offsets.append((r[_PID], *g, *[float(b) if isinstance(t, T.DoubleType) else int(b) for b, t in zip(base, types)]))
-        running[g] = [b + (r[f"_tl_t{i}"] or 0) for i, b in enumerate(base)]
-    keep = [F.col(c) for c in df.columns]
-    if not parts:
-        size = max([o[0] for o in offsets], default=-1) + 1
-        outs = []
-        for i, n in enumerate(names):
-            table = [0] * size
-            for o in offsets:
-                table[o[0]] = o[1 + i]
-            arr = F.array(*[F.lit(v).cast(types[i]) for v in table] or [F.lit(0).cast(types[i])])
-            outs.append((F.col(f"_tl_l{i}") + F.coalesce(F.try_element_at(arr, F.col(_PID) + 1), F.lit(0))).alias(n))
-        return with_local.select(*keep, *outs)
-    spark = df.sparkSession
-    fields = [T.StructField("_tl_opid", T.IntegerType())]
-    fields += [T.StructField(f"_tl_g{i}", staged.schema[p].dataType) for i, p in enumerate(parts)]
-    fields += [T.StructField(f"_tl_o{i}", t) for i, t in enumerate(types)]
-    off_df = F.broadcast(spark.createDataFrame(offsets, T.StructType(fields)))
-    cond = [F.col(_PID) == F.col("_tl_opid")] + [F.col(p).eqNullSafe(F.col(f"_tl_g{i}")) for i, p in enumerate(parts)]
-    return with_local.join(off_df, cond, "inner").select(
-        *keep, *[(F.col(f"_tl_l{i}") + F.col(f"_tl_o{i}")).alias(n) for i, n in enumerate(names)])
-
-
-def _prefix_sum_joined(df: DataFrame, with_local: DataFrame, totals: DataFrame,
-                       parts: list[str], out: str) -> DataFrame:
-    """Offsets for very many groups: computed as a table and joined on (partition, group)."""
-    before = (Window.partitionBy(*parts).orderBy(_PID)
-              .rowsBetween(Window.unboundedPreceding, -1))
-    renamed = {p: f"_tl_g{i}" for i, p in enumerate(parts)}
-    offsets = totals.select(
-        F.col(_PID).alias("_tl_opid"),
-        *[F.col(p).alias(renamed[p]) for p in parts],
-        F.coalesce(F.sum(_TOTAL).over(before), F.lit(0)).alias(_OFFSET))
-    offsets = broadcast_if_small(offsets)
-    cond = [F.col(_PID) == F.col("_tl_opid")] + [F.col(p).eqNullSafe(F.col(renamed[p])) for p in parts]
-    joined = with_local.join(offsets, cond, "inner")
-    return joined.select(*[F.col(c) for c in df.columns], (F.col(_LOCAL) + F.col(_OFFSET)).alias(out))
+    groups = [F.col(p) for p in partition_by]
+    keys = _comparable([*groups, *_as_cols(order)])
+    splits, kind = range_splits(df, keys, _shuffle_partitions(df))
+    staged = df.select("*", range_of(keys, splits, kind).alias(_RANGE),
+                       *[(F.col(w) if isinstance(w, str) else w).alias(f"_tl_w{i}")
+                         for i, w in enumerate(weights.values())])
+    within = (Window.partitionBy(_RANGE, *partition_by)
+              .orderBy(*[c.asc_nulls_last() for c in _as_cols(order)])
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    sums = [F.sum(f"_tl_w{i}").over(within) for i in range(len(names))]
+    if splits:
+        sums = [s + c for s, c in zip(sums, _carried(staged, groups, len(names)))]
+    return staged.select(*[F.col(c) for c in df.columns], *[s.alias(n) for s, n in zip(sums, names)])
+
+
+def _carried(staged: DataFrame, groups: list[Column], count: int) -> list[Column]:
+    """For each weight, what earlier ranges hold of the row's group."""
+    group = _comparable(groups) if groups else F.struct(F.lit(0).alias("all"))
+    totals = staged.groupBy(_RANGE, group.alias("g")).agg(
+        F.struct(*[F.coalesce(F.sum(f"_tl_w{i}"), F.lit(0)).alias(f"t{i}") for i in range(count)]).alias("t"))
+    ends = totals.groupBy(_RANGE).agg(F.min_by(F.struct("g", "t"), "g").alias("first"),
+                                      F.max_by(F.struct("g", "t"), "g").alias("last"))
+    types = ends.schema["first"].dataType
+    last, held, firsts, carried = None, (0,) * count, {}, {}
+    for row in sorted(ends.collect(), key=lambda r: r[_RANGE]):
+        before = held if row["first"]["g"] == last else (0,) * count
+        firsts[row[_RANGE]], carried[row[_RANGE]] = row["first"]["g"], before
+        total = tuple(row["last"]["t"])
+        held = tuple(a + b for a, b in zip(before, total)) if row["first"]["g"] == row["last"]["g"] else total
+        last = row["last"]["g"]
+    if not firsts:
+        return [F.lit(0)] * count
+    at = range(max(firsts) + 1)
+    fill = next(iter(firsts.values()))
+    first = F.get(_literals([firsts.get(b, fill) for b in at], types["g"].dataType), F.col(_RANGE))
+    return [F.when(first == group, F.get(_literals([carried.get(b, (0,) * count)[i] for b in at],
+                                                   types["t"].dataType[i].dataType), F.col(_RANGE)))
+            .otherwise(0) for i in range(count)]
 
 
 def sequential_id(df: DataFrame, order: Sequence[Column | str], out: str = "id",
                   partition_by: Sequence[str] = ()) -> DataFrame:
-    """Number rows 1, 2, ... without gaps in ``order`` (a total order), per group."""
+    """Number rows 1, 2, ... without gaps in ascending ``order`` (a total order, nulls last), per group."""
     return prefix_sum(df, order, None, partition_by, out).withColumn(out, F.col(out).cast("long"))
 
 
@@ -141,7 +147,7 @@ def value_ranks(df: DataFrame, value: str, partition_by: Sequence[str] = (),
     agg = F.count(F.lit(1)) if weight is None else F.sum(weight)
     counts = (df.where(F.col(value).isNotNull())
               .groupBy(*parts, value).agg(agg.cast("long").alias("t")))
-    ranked = prefix_sum(counts, [F.col(value).asc()], "t", parts, "_cum")
+    ranked = prefix_sum(counts, [value], "t", parts, "_cum")
     return (ranked.withColumn("below", (F.col("_cum") - F.col("t")).cast("long"))
             .withColumn("rank", F.col("below").cast("double") + (F.col("t") + 1) / 2.0)
             .drop("_cum"))

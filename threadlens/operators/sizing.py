@@ -8,22 +8,16 @@ from pyspark.sql import functions as F
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
 
-def estimated_bytes(df: DataFrame) -> int | None:
-    """Catalyst's size estimate of the optimized plan, or None when it is not available."""
-    try:
-        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
-    except Exception:
-        return None
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of the optimized plan."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Mark a join side for broadcast only when its estimated size is known to be under
     the limit; otherwise leave the choice to the planner (sort-merge join, adaptive
     skew splitting)."""
-    size = estimated_bytes(df)
-    if size is not None and size <= limit:
-        return F.broadcast(df)
-    return df
+    return F.broadcast(df) if estimated_bytes(df) <= limit else df
 
 
 def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list:

@@ -77,7 +77,7 @@ def conditional_corr_of(df: DataFrame, x: str, y: str, by: str) -> DataFrame:
     out = joined.select(F.coalesce(F.col("_g_pearson"), F.lit("ALL")).alias("group"),
                         F.col("_g_pearson").isNull().alias("_all"), "n",
                         *[F.when(F.col("n") >= 3, round_even(m, 3)).alias(m) for m in ("pearson", "spearman", "kendall")])
-    ranked = sequential_id(out, [F.col("_all").desc(), F.col("n").desc(), F.col("group").asc()], out="_r")
+    ranked = sequential_id(out, [~F.col("_all"), -F.col("n"), "group"], out="_r")
     return ranked.select("group", (F.col("_r") - 1).cast("int").alias("group_rank"), "n", "pearson", "spearman", "kendall")
 
 

@@ -124,7 +124,7 @@ def point_estimates_view(spark: SparkSession, root: str) -> DataFrame:
 def cumulative_share(spark: SparkSession, root: str) -> DataFrame:
     freq = S.frequency_table(cleaned_table(spark, root), "emotion_group_v2")
     total = freq.agg(F.sum("count").alias("t")).first()["t"] or 0
-    running = prefix_sum(freq, [F.col("rank").asc()], "count", out="running_count")
+    running = prefix_sum(freq, ["rank"], "count", out="running_count")
     return running.select("rank", "value", F.col("running_count").cast("long").alias("running_count"),
                           round_even(F.try_divide(F.col("running_count") * 100.0, F.lit(float(total))), 2)
                           .alias("running_percent"))

@@ -63,7 +63,7 @@ def rank_snapshots(snapshots: DataFrame) -> DataFrame:
     with_day = snapshots.select(
         "snapshot_id", "label",
         X.map_values("label", R.LABEL_DAYS, "int").alias("label_day"))
-    return sequential_id(with_day, [F.col("label_day").asc_nulls_last(), F.col("snapshot_id").asc()],
+    return sequential_id(with_day, ["label_day", "snapshot_id"],
                          out="snapshot_rank")
 
 
@@ -108,7 +108,7 @@ def ingest_snapshots(spark: SparkSession, root: str) -> DataFrame:
 def deduplicate(ingested: DataFrame) -> DataFrame:
     """Earliest delivered row per url (null urls one group), numbered 1.. in delivery order."""
     kept = D.keep_first(ingested, ["url"], DELIVERY_ORDER)
-    order = [F.col("snapshot_rank").asc_nulls_last(), F.col("snapshot_id").asc(), F.col("pos").asc()]
+    order = ["snapshot_rank", "snapshot_id", "pos"]
     return sequential_id(kept, order, out="discussion_id")
 
 

@@ -93,7 +93,7 @@ class DedupStore:
             winners = (winners.join(ids, winners["url"].eqNullSafe(ids["_tl_u"]), "left")
                        .withColumn("discussion_id", F.coalesce("discussion_id", "_tl_id")).drop("_tl_u", "_tl_id"))
         fresh = winners.where(F.col("discussion_id").isNull()).drop("discussion_id")
-        numbered = sequential_id(fresh, [F.col(c).asc_nulls_last() for c in ORDER], out="_tl_seq")
+        numbered = sequential_id(fresh, list(ORDER), out="_tl_seq")
         numbered = numbered.select(*self.columns, (F.lit(seq * ID_BLOCK) + F.col("_tl_seq")).alias("discussion_id"))
         result = winners.where(F.col("discussion_id").isNotNull()).unionByName(numbered)
         if untouched is not None:
