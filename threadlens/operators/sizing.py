@@ -20,6 +20,17 @@ def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> Dat
     return F.broadcast(df) if estimated_bytes(df) <= limit else df
 
 
+def measured_bytes(df: DataFrame) -> int:
+    """Bytes that a stored or otherwise cheap table really holds, read as JSON text. Use it
+    where the planner's estimate follows the size of the input, as after a grouping."""
+    return df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+
+
+def broadcast_measured(df: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+    """Mark a stored table for broadcast if its measured size is within ``limit``."""
+    return F.broadcast(df) if measured_bytes(df) <= limit else df
+
+
 def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list:
     """Collect a result that is small by construction (rule tables, level lists,
     one-row statistics), failing loudly instead of pulling an unbounded table."""
