@@ -66,40 +66,46 @@ def _phrase_hashes(text: str, ends: list[int]) -> np.ndarray:
         mixed = (sums[block - first] - sums[starts]) * back
         mixed ^= mixed >> np.uint64(32)
         hashes.append((mixed * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(32))
-    return np.concatenate(hashes).astype(np.uint32) if hashes else np.zeros(0, np.uint32)
+    return np.concatenate(hashes).astype(np.int64) if hashes else np.zeros(0, np.int64)
 
 
-def _signature(text: str, ends: list[int]) -> np.ndarray:
-    if len(text) > (ends[-1] if ends else 0):
-        ends = [*ends, len(text)]
-    return np.unique(_phrase_hashes(text, ends))[:HASHES]
+def _with_rest(text: str, ends: list[int]) -> list[int]:
+    """The ends with that of the unfinished last phrase, if there is one."""
+    return [*ends, len(text)] if len(text) > (ends[-1] if ends else 0) else ends
+
+
+def _smallest(hashes: np.ndarray) -> np.ndarray:
+    hashes = np.sort(hashes)
+    return hashes[np.flatnonzero(np.diff(hashes, prepend=np.int64(-1)))[:HASHES]]
 
 
 def signature(text: str | None) -> np.ndarray:
     """The smallest phrase hashes of a text, ascending; none for null or empty text."""
     text = text or ""
-    return _signature(text, Parser().parse(text, 0))
+    return _smallest(_phrase_hashes(text, _with_rest(text, Parser().parse(text, 0))))
 
 
 def edited_signatures(text: str, replacement: str) -> tuple[str, np.ndarray, np.ndarray]:
     """The text with its last half replaced by as much of ``replacement``, and the
-    signatures of both. The half they share is parsed once."""
+    signatures of both. The phrases of the half they share are found and hashed once."""
     half = len(text) - len(text) // 2
     edited = text[:half] + replacement[:len(text) // 2]
     parser, undo = Parser(), []
-    shared = parser.parse(text[:half], 0)
-    node = parser.node
-    own = _signature(text, shared + parser.parse(text[half:], half, undo))
+    ends = parser.parse(text[:half], 0)
+    cut = ends[-1] if ends else 0
+    shared, node = _phrase_hashes(text[:cut], ends), parser.node
+    own = _phrase_hashes(text[cut:], _with_rest(text[cut:], parser.parse(text[half:], half - cut, undo)))
     for parent, character in reversed(undo):
         del parent[character]
     parser.node = node
-    return edited, own, _signature(edited, shared + parser.parse(edited[half:], half))
+    changed = _phrase_hashes(edited[cut:], _with_rest(edited[cut:], parser.parse(edited[half:], half - cut)))
+    return edited, _smallest(np.concatenate((shared, own))), _smallest(np.concatenate((shared, changed)))
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
     """Estimated share of phrases that two texts have in common: the share among the
     smallest hashes of their union. Exact for texts with few phrases; 1 for two empty ones."""
-    union = np.union1d(a, b)[:HASHES]
+    union = _smallest(np.concatenate((a, b)))
     if not len(union):
         return 1.0
     return (np.searchsorted(a, union[-1], "right") + np.searchsorted(b, union[-1], "right") - len(union)) / len(union)
