@@ -43,23 +43,23 @@ def _words(text: str | None) -> set[str]:
 
 
 def _row(text: str | None, places: dict[str, int]) -> np.ndarray:
-    """log(1 + number of distinct words) for each term that ``places`` numbers."""
+    """The number of distinct words, 255 at most, for each term that ``places`` numbers."""
     words = _words(text)
     found = [places[w + " "] for w in words if w + " " in places]
     for n in _BEGINNINGS:
         found += [places[w[:n]] for w in words if len(w) > n and w[:n] in places]
-    return np.log1p(np.bincount(found, minlength=len(places)) if found else np.zeros(len(places)))
+    return np.minimum(np.bincount(np.array(found, int), minlength=len(places)), 255).astype(np.uint8)
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0) -> np.ndarray:
     """Weights and, last, the intercept of a ridge logistic regression, by Newton steps."""
-    x = np.column_stack((x, np.ones(len(x))))
+    x = np.column_stack((x, np.ones(len(x), x.dtype)))
     weights, penalty = np.zeros(x.shape[1]), np.full(x.shape[1], ridge)
     penalty[-1] = 1e-3
     for _ in range(30):
         p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
         gradient = x.T @ (p - y) + penalty * weights
-        step = np.linalg.solve((x.T * (p * (1 - p))) @ x + np.diag(penalty), gradient)
+        step = np.linalg.solve((x.T * (p * (1 - p)).astype(x.dtype)) @ x + np.diag(penalty), gradient)
         weights -= step * min(1.0, 5 / max(np.abs(step).max(), 1e-12))
         if np.abs(step).max() < 1e-4:
             break
@@ -73,20 +73,21 @@ def _probability(weights: np.ndarray, x: np.ndarray) -> np.ndarray:
 class Chain:
     """Linear models of several categories, each fed with the probabilities before it."""
 
-    def __init__(self, categories: Sequence[str], vocabulary: Sequence[str], x: np.ndarray, y: np.ndarray):
+    def __init__(self, categories: Sequence[str], vocabulary: Sequence[str], counts: np.ndarray, y: np.ndarray):
+        """counts: for each row the words of each term; y: its categories, 0 or 1."""
         self.categories, self.places = list(categories), {t: i for i, t in enumerate(vocabulary)}
         self.weights: list[np.ndarray] = []
-        fold = np.arange(len(x)) % FOLDS
+        x, fold = np.log1p(counts, dtype=np.float32), np.arange(len(counts)) % FOLDS
         for known in y.T if len(x) else ():
             self.weights.append(fit_logistic(x, known))
             unseen = np.zeros(len(x))
             for k in range(min(FOLDS, len(x)) if len(x) > 1 else 0):
                 unseen[fold == k] = _probability(fit_logistic(x[fold != k], known[fold != k]), x[fold == k])
-            x = np.column_stack((x, unseen))
+            x = np.column_stack((x, unseen.astype(x.dtype)))
 
     def predict(self, texts: Sequence[str | None]) -> np.ndarray:
         """A probability for each text and category; 0 if there was nothing to learn from."""
-        x = np.array([_row(t, self.places) for t in texts]).reshape(len(texts), len(self.places))
+        x = np.log1p(np.array([_row(t, self.places) for t in texts], np.float32)).reshape(len(texts), len(self.places))
         if not self.weights:
             return np.zeros((len(texts), len(self.categories)))
         for weights in self.weights:
@@ -122,12 +123,12 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str] = CA
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield batch[["doc_id", *categories]].assign(x=[_row(t, places).tolist() for t in batch["text"]])
+            yield batch[["doc_id", *categories]].assign(counts=[_row(t, places).tobytes() for t in batch["text"]])
 
-    rows = (sample.select("doc_id", "text", *kinds).mapInPandas(describe, f"doc_id bigint, {columns}, x array<float>")
+    rows = (sample.select("doc_id", "text", *kinds).mapInPandas(describe, f"doc_id bigint, {columns}, counts binary")
             .orderBy("doc_id").collect())
-    return Chain(categories, vocabulary, np.array([r["x"] for r in rows], float).reshape(len(rows), len(vocabulary)),
-                 np.array([[r[c] for c in categories] for r in rows], float).reshape(len(rows), len(categories)))
+    counted = np.frombuffer(b"".join(r["counts"] for r in rows), np.uint8).reshape(len(rows), len(vocabulary))
+    return Chain(categories, vocabulary, counted, np.array([[r[c] for c in categories] for r in rows], float).reshape(len(rows), len(categories)))
 
 
 def _association(n: Column, positive: Column, rows: int, positives: int) -> Column:
