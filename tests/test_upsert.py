@@ -5,6 +5,8 @@ import os
 from pyspark.sql import functions as F
 
 from threadlens.plans import prepare as P
+from threadlens.sources.schemas import DISCUSSIONS
+from threadlens.sources.tables import read_table
 from threadlens.streaming import jobs
 from threadlens.streaming.store import DedupStore
 
@@ -21,7 +23,8 @@ def test_upsert_equals_dedup_in_any_order(spark, data_dir, tmp_root):
 
 def test_rerun_and_restart_are_idempotent(spark, data_dir, tmp_root):
     root = os.path.join(data_dir, "odd")
-    flat = P.ingest(spark, root).withColumn("_b", F.pmod(F.xxhash64("snapshot_id"), F.lit(2)))
+    flat = jobs.flatten_batch(read_table(spark, root, "discussions"), read_table(spark, root, "crawl_snapshots"))
+    flat = flat.withColumn("_b", F.pmod(F.xxhash64("snapshot_id"), F.lit(2)))
     path = os.path.join(tmp_root, "store2")
     store = DedupStore(spark, path, jobs.STORE_COLUMNS)
     first = flat.where("_b = 0").drop("_b")
@@ -31,9 +34,29 @@ def test_rerun_and_restart_are_idempotent(spark, data_dir, tmp_root):
     # A batch that wrote its table but stopped before its ledger entry leaves no trace.
     flat.where("_b = 1").drop("_b").limit(3).select(*jobs.STORE_COLUMNS) \
         .withColumn("discussion_id", F.lit(None).cast("long")).write.parquet(os.path.join(path, "versions", "1-stopped"))
-    assert store.current_version() == 1
+    assert store.applied_batches() == {0}
     assert store.apply(1, flat.where("_b = 1").drop("_b"))
     after = {r.url: r.discussion_id for r in store.table().collect()}
     assert all(after[u] == i for u, i in ids_before.items() if u in after)
     want = P.dedup_discussions(spark, root).select(*jobs.RESULT_COLUMNS)
     assert store.table().select(*jobs.RESULT_COLUMNS).exceptAll(want).count() == 0
+
+
+def _record(spark, snapshot, urls):
+    rows = [(snapshot, i, u, "b", f"title {snapshot}", None, None, None, 1, 1, None) for i, u in enumerate(urls)]
+    return spark.createDataFrame(rows, DISCUSSIONS)
+
+
+def test_earlier_snapshot_that_arrives_later_replaces_the_row(spark, tmp_root):
+    """Snapshot 9 is of day1, snapshot 5 of week1; made-up records of two threads."""
+    known = spark.createDataFrame([(5, "week1")], "snapshot_id bigint, label string")
+    later = spark.createDataFrame([(5, "week1"), (9, "day1")], "snapshot_id bigint, label string")
+    store = DedupStore(spark, os.path.join(tmp_root, "store3"), jobs.STORE_COLUMNS)
+    assert store.apply(0, jobs.flatten_batch(_record(spark, 5, ["u1", "u2", "u3"]), known))
+    before = {r.url: r.discussion_id for r in store.table().collect()}
+    folders = store.bucket_folders()
+    assert store.apply(1, jobs.flatten_batch(_record(spark, 9, ["u1"]), later))
+    after = {r.url: (r.snapshot_id, r.discussion_id) for r in store.table().collect()}
+    assert after == {"u1": (9, before["u1"]), "u2": (5, before["u2"]), "u3": (5, before["u3"])}
+    assert len(set(folders) & set(store.bucket_folders())) == len(folders) - 1, "only the touched bucket is written"
+    assert {r.snapshot_id for r in store.applied_snapshots().collect()} == {5, 9}

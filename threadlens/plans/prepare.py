@@ -57,13 +57,15 @@ ENRICHED_SCHEMA = flat_schema(
 
 # ---------------------------------------------------------------- ingest
 
+def label_days(snapshots: DataFrame) -> DataFrame:
+    """snapshot_id, label and label_day (1, 3, 7 or null)."""
+    return snapshots.select("snapshot_id", "label", X.map_values("label", R.LABEL_DAYS, "int").alias("label_day"))
+
+
 def rank_snapshots(snapshots: DataFrame) -> DataFrame:
     """snapshot_id, label, label_day (1, 3, 7 or null) and snapshot_rank: snapshots
     numbered from 1 by label_day (nulls last), then snapshot_id."""
-    with_day = snapshots.select(
-        "snapshot_id", "label",
-        X.map_values("label", R.LABEL_DAYS, "int").alias("label_day"))
-    return sequential_id(with_day, ["label_day", "snapshot_id"],
+    return sequential_id(label_days(snapshots), ["label_day", "snapshot_id"],
                          out="snapshot_rank")
 
 

@@ -15,19 +15,19 @@ from threadlens.sources.schemas import DISCUSSIONS
 from threadlens.sources.tables import read_table
 from threadlens.streaming.store import DedupStore
 
-STORE_COLUMNS = ["url", "snapshot_id", "pos", "label", "label_day", "snapshot_rank", "title", "summary",
+STORE_COLUMNS = ["url", "snapshot_id", "pos", "label", "label_day", "unregistered", "title", "summary",
                  "published", "timestamp", "sentiment", "intensity", "raw", "theory", "themes"]
 RESULT_COLUMNS = ["url", "snapshot_id", "pos", "label", "title", "summary", "published", "timestamp",
                   "sentiment", "intensity", "raw", "theory", "themes"]
 COUNT_SCHEMA = "label string, sentiment_clean string, emotion_group string, count bigint"
 
 
-def flatten_batch(records: DataFrame, ranked_snapshots: DataFrame) -> DataFrame:
-    """Raw discussion records (batch or stream) joined to the ranked snapshot table."""
-    ranked = broadcast_if_small(ranked_snapshots.withColumnRenamed("snapshot_id", "_tl_sid"))
-    joined = records.join(ranked, records["snapshot_id"] == ranked["_tl_sid"], "left")
-    return joined.select("snapshot_id", "pos", "label", "label_day", "snapshot_rank", "url", "title", "summary",
-                         "published", "timestamp", *P.flatten_leaves(records, "analysis"))
+def flatten_batch(records: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Raw discussion records with the label and label day of their snapshot."""
+    labels = broadcast_if_small(P.label_days(snapshots).withColumnRenamed("snapshot_id", "_tl_sid"))
+    joined = records.join(labels, records["snapshot_id"] == labels["_tl_sid"], "left")
+    return joined.select("snapshot_id", "pos", "label", "label_day", F.col("_tl_sid").isNull().alias("unregistered"),
+                         "url", "title", "summary", "published", "timestamp", *P.flatten_leaves(records, "analysis"))
 
 
 def upsert_in_batches(spark: SparkSession, root: str, store_dir: str, batches: int = 3) -> DedupStore:
@@ -36,7 +36,8 @@ def upsert_in_batches(spark: SparkSession, root: str, store_dir: str, batches: i
     order differ)."""
     ensure_utc(spark)
     store = DedupStore(spark, store_dir, STORE_COLUMNS)
-    flat = P.ingest(spark, root).withColumn("_tl_batch", F.pmod(F.xxhash64("snapshot_id"), F.lit(batches)))
+    flat = flatten_batch(read_table(spark, root, "discussions"), read_table(spark, root, "crawl_snapshots"))
+    flat = flat.withColumn("_tl_batch", F.pmod(F.xxhash64("snapshot_id"), F.lit(batches)))
     for b in range(batches):
         store.apply(b, flat.where(F.col("_tl_batch") == b).drop("_tl_batch"))
     return store
@@ -60,15 +61,14 @@ def run_dedup_stream(spark: SparkSession, source_dir: str, root: str, work_dir:
     are rewritten after every batch."""
     ensure_utc(spark)
     rules = R.load_rules(spark, root)
-    ranked = P.rank_snapshots(read_table(spark, root, "crawl_snapshots"))
-    ranked = ranked.checkpoint(eager=True)
     store = DedupStore(spark, f"{work_dir}/store", STORE_COLUMNS)
     stream = (spark.readStream.schema(DISCUSSIONS).option("maxFilesPerTrigger", files_per_trigger)
               .parquet(source_dir))
-    flat = flatten_batch(stream, ranked)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        applied = store.apply(int(batch_id), batch.select(*STORE_COLUMNS))
+        # The snapshot table is read anew: it may have grown since the stream began.
+        snapshots = read_table(spark, root, "crawl_snapshots")
+        applied = store.apply(int(batch_id), flatten_batch(batch, snapshots).select(*STORE_COLUMNS))
         if with_counts and (applied or int(batch_id) not in counted_batches(spark, work_dir)):
             attempt = uuid.uuid4().hex
             folder = f"{work_dir}/counts/{batch_id}-{attempt}"
@@ -76,7 +76,7 @@ def run_dedup_stream(spark: SparkSession, source_dir: str, root: str, work_dir:
             spark.createDataFrame([(int(batch_id), folder)], COUNTS_LEDGER_SCHEMA) \
                 .write.parquet(f"{work_dir}/counts_ledger/attempt={attempt}")
 
-    query = (flat.writeStream.foreachBatch(sink)
+    query = (stream.writeStream.foreachBatch(sink)
              .option("checkpointLocation", f"{work_dir}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()

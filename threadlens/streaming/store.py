@@ -1,107 +1,93 @@
 """A stored deduplicated discussion table that absorbs snapshots as they arrive.
 
-Each applied batch writes a complete new version of the table and then a ledger
-entry naming the batch, its version and the snapshots it held. Only the stored rows
-whose url occurs in the batch are merged (shuffled); the others are carried over. Readers take the
-newest version that has a ledger entry, so a batch that stopped half-way leaves no
-trace, and re-applying a recorded batch is skipped. Merging keeps, per url, the row
-first in delivery order over old and new rows (a min over the order key, which is
-idempotent), so snapshots may arrive in any order. A url keeps its discussion_id
-once assigned; new urls get ids above every earlier batch's range.
+The table lies in buckets of urls. A batch merges and writes only the buckets that its urls
+fall into, then a ledger entry that names them. Readers take each bucket from the newest
+entry that lists it, so a batch that stopped half-way leaves no trace, and re-applying a
+recorded batch is skipped. Merging keeps, per url, the row first in delivery order over old
+and new rows. That order uses fields that no later snapshot changes, so snapshots may
+arrive in any order. A url keeps its discussion_id once assigned.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from threadlens.operators.dedup import keep_first
-from threadlens.operators.sequence import sequential_id
-from threadlens.operators.sizing import broadcast_if_small
+from threadlens.operators.dedup import order_key
 
-ORDER = ("snapshot_rank", "snapshot_id", "pos")
-ID_BLOCK = 1 << 40
-LEDGER_SCHEMA = "batch_id bigint, seq bigint, folder string, snapshots array<bigint>, rows bigint"
+#: Delivery order: snapshots without a table entry last, then by label day, nulls last.
+ORDER = ("unregistered", "label_day", "snapshot_id", "pos")
+#: Url buckets; raise it for a store whose buckets outgrow a few gigabytes.
+BUCKETS = 64
+ID_BLOCK = 1 << 44
+LEDGER_SCHEMA = "batch_id bigint, seq bigint, folder string, buckets array<int>"
 
 
 class DedupStore:
     """Every write goes to a folder no earlier attempt used; nothing is overwritten or
-    removed. The ledger entry, written last, names the folder holding the batch's table."""
+    removed. ``columns`` include url and those of the delivery order."""
 
-    def __init__(self, spark: SparkSession, path: str, columns: list[str]):
+    def __init__(self, spark: SparkSession, path: str, columns: list[str], buckets: int = BUCKETS):
         self.spark = spark
         self.path = path.rstrip("/")
         self.columns = list(columns)
-
-    @property
-    def ledger_path(self) -> str:
-        return f"{self.path}/ledger"
+        self.buckets = buckets
 
     def _ledger(self) -> list:
+        """Entries of all applied batches, oldest first: a few numbers for each."""
         try:
-            return self.spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger_path).collect()
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return []
-            raise
+            entries = self.spark.read.schema(LEDGER_SCHEMA).parquet(f"{self.path}/ledger").collect()
+        except AnalysisException as err:
+            if err.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return []
+        return sorted(entries, key=lambda r: r["seq"])
 
     def applied_batches(self) -> set[int]:
-        return {int(r["batch_id"]) for r in self._ledger()}
+        return {r["batch_id"] for r in self._ledger()}
 
-    def _latest(self):
-        rows = self._ledger()
-        return max(rows, key=lambda r: int(r["seq"])) if rows else None
+    def applied_snapshots(self) -> DataFrame:
+        """batch_id, snapshot_id of everything applied so far."""
+        applied = self.spark.createDataFrame([(b,) for b in self.applied_batches()], "batch_id bigint")
+        return (self.spark.read.schema("snapshot_id bigint, batch_id bigint").parquet(f"{self.path}/snapshots")
+                .join(F.broadcast(applied), "batch_id", "left_semi").distinct())
 
-    def current_version(self) -> int | None:
-        latest = self._latest()
-        return None if latest is None else int(latest["seq"])
+    def bucket_folders(self, wanted: set[int] | None = None) -> list[str]:
+        """The newest folder of each bucket, or of the ``wanted`` ones."""
+        newest = {b: f"{entry['folder']}/bucket={b}" for entry in self._ledger() for b in entry["buckets"]}
+        return [folder for b, folder in sorted(newest.items()) if wanted is None or b in wanted]
 
-    def table(self) -> DataFrame | None:
-        latest = self._latest()
-        if latest is None:
-            return None
-        return self.spark.read.parquet(latest["folder"])
+    def table(self, wanted: set[int] | None = None) -> DataFrame | None:
+        folders = self.bucket_folders(wanted)
+        return self.spark.read.parquet(*folders) if folders else None
 
     def apply(self, batch_id: int, rows: DataFrame) -> bool:
         """Merge one batch of flattened records; returns False when the batch was
         already applied."""
         ledger = self._ledger()
-        if any(int(r["batch_id"]) == batch_id for r in ledger):
+        if any(r["batch_id"] == batch_id for r in ledger):
             return False
-        seq = max((int(r["seq"]) for r in ledger), default=0) + 1
-        latest = max(ledger, key=lambda r: int(r["seq"])) if ledger else None
-        current = None if latest is None else self.spark.read.parquet(latest["folder"])
-        incoming = rows.select(*self.columns, F.lit(None).cast("long").alias("discussion_id"))
-        snapshots = [int(r[0]) for r in incoming.select("snapshot_id").distinct().collect()]
-        untouched = None
-        if current is None:
-            merged_input = incoming
-        else:
-            # Only urls of this batch can change: the stored rows of other urls pass
-            # through without a shuffle, and only the touched ones are merged.
-            urls = broadcast_if_small(incoming.select(F.col("url").alias("_tl_u")).distinct())
-            stored = current.select(*self.columns, "discussion_id")
-            hit = stored["url"].eqNullSafe(urls["_tl_u"])
-            untouched = stored.join(urls, hit, "left_anti")
-            touched = stored.join(urls, hit, "left_semi")
-            merged_input = touched.unionByName(incoming)
-            ids = touched.select(F.col("url").alias("_tl_u"), F.col("discussion_id").alias("_tl_id"))
-        winners = keep_first(merged_input, ["url"], ORDER)
-        if current is not None:
-            winners = (winners.join(ids, winners["url"].eqNullSafe(ids["_tl_u"]), "left")
-                       .withColumn("discussion_id", F.coalesce("discussion_id", "_tl_id")).drop("_tl_u", "_tl_id"))
-        fresh = winners.where(F.col("discussion_id").isNull()).drop("discussion_id")
-        numbered = sequential_id(fresh, list(ORDER), out="_tl_seq")
-        numbered = numbered.select(*self.columns, (F.lit(seq * ID_BLOCK) + F.col("_tl_seq")).alias("discussion_id"))
-        result = winners.where(F.col("discussion_id").isNotNull()).unionByName(numbered)
-        if untouched is not None:
-            result = result.unionByName(untouched)
+        seq = max((r["seq"] for r in ledger), default=0) + 1
         attempt = uuid.uuid4().hex
-        target = f"{self.path}/versions/{batch_id}-{attempt}"
-        result.write.parquet(target)
-        count = self.spark.read.parquet(target).count()
-        entry = self.spark.createDataFrame([(batch_id, seq, target, snapshots, count)], LEDGER_SCHEMA)
-        entry.write.parquet(f"{self.ledger_path}/attempt={attempt}")
+        rows.select("snapshot_id").distinct().write.parquet(f"{self.path}/snapshots/batch_id={batch_id}/attempt={attempt}")
+        bucket = F.pmod(F.xxhash64("url"), F.lit(self.buckets)).cast("int")
+        touched = {r[0] for r in rows.select(bucket).distinct().collect()}
+        merged = rows.select(*self.columns, F.lit(None).cast("long").alias("discussion_id"))
+        current = self.table(touched)
+        if current is not None:
+            merged = merged.unionByName(current.select(merged.columns))
+        best = merged.groupBy("url").agg(
+            F.min(F.struct(*order_key(ORDER), F.struct(*self.columns).alias("row"))).alias("first"),
+            F.max("discussion_id").alias("known"))
+        placed = best.select("first.row.*", "known", bucket.alias("bucket"))
+        number = F.row_number().over(Window.partitionBy("bucket").orderBy(F.col("known").isNotNull(), "url"))
+        fresh = F.lit(seq * ID_BLOCK) + number.cast("long") * self.buckets + F.col("bucket")
+        folder = f"{self.path}/versions/{batch_id}-{attempt}"
+        (placed.select(*self.columns, F.coalesce("known", fresh).alias("discussion_id"), "bucket")
+         .write.partitionBy("bucket").parquet(folder))
+        self.spark.createDataFrame([(batch_id, seq, folder, sorted(touched))], LEDGER_SCHEMA) \
+            .coalesce(1).write.parquet(f"{self.path}/ledger/attempt={attempt}")
         return True
