@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadlens.functions.distributions import normal_two_sided, t_two_sided
+from threadlens.operators.concurrent import run_all
 from threadlens.operators.moments import pairwise_moments
 from threadlens.operators.scalars import collect_scalars
 from threadlens.operators.sequence import prefix_sums, sequential_id, value_ranks
@@ -70,6 +71,9 @@ def pearson_grouped(long: DataFrame) -> DataFrame:
 
 
 def cells(long: DataFrame) -> DataFrame:
+    """Distinct pairs of each group with their weight; a table that has weights is returned."""
+    if W in long.columns:
+        return long
     return long.groupBy(G, X, Y).agg(F.count(F.lit(1)).cast("long").alias(W))
 
 
@@ -109,7 +113,7 @@ def _tie_sums(c: DataFrame, col: str, prefix: str) -> DataFrame:
 
 def kendall_grouped(long: DataFrame) -> DataFrame:
     """g, n, tau (tau-b), p (normal approximation with the tie-corrected variance)."""
-    c = cells(long)
+    c = long if W in long.columns else cells(long).checkpoint(eager=True)
     est = collect_scalars(c.agg(F.approx_count_distinct(X).alias("dx"), F.approx_count_distinct(Y).alias("dy")))
     if (est.get("dx") or 0) < (est.get("dy") or 0):
         c = c.select(G, F.col(Y).alias(X), F.col(X).alias(Y), W)
@@ -127,8 +131,8 @@ def kendall_grouped(long: DataFrame) -> DataFrame:
         F.when(F.expr("shiftright(r, b) & 1") == 0, F.col(W)).otherwise(0).alias("w0"))
     per_x = keyed.groupBy(G, "b", "p", X).agg(F.sum("w1").alias("w1"), F.sum("w0").alias("w0"))
     run = prefix_sums(per_x, [X], {"c0": "w0", "c1": "w1"}, [G, "b", "p"])
-    cd = run.select(G, (F.col("w1") * (F.col("c0") - F.col("w0"))).cast("double").alias("conc"),
-                    (F.col("w0") * (F.col("c1") - F.col("w1"))).cast("double").alias("disc"))
+    cd = run.select(G, (F.col("w1").cast("double") * (F.col("c0") - F.col("w0"))).alias("conc"),
+                    (F.col("w0").cast("double") * (F.col("c1") - F.col("w1"))).alias("disc"))
     # The per-group parts are stacked and folded by one aggregate instead of joined,
     # so the whole-table group (a null key) never turns into a keyless join.
     parts = [c.groupBy(G).agg(F.sum(W).cast("long").alias("n")),
@@ -196,36 +200,22 @@ def pearson_matrix(df: DataFrame, cols: Sequence[str]) -> list[tuple[str, str, i
 
 
 def correlation_matrix(df: DataFrame, cols: Sequence[str], methods: Sequence[str]) -> DataFrame:
-    """method, col_x, col_y, n, value for every ordered pair (symmetric, diagonal 1 when defined)."""
-    spark = df.sparkSession
+    """method, col_x, col_y, n, value for every ordered pair (symmetric, diagonal 1 when
+    defined). Rank methods share one stored table of weighted pairs."""
     cols = list(cols)
-    parts = []
-    rows = []
-    if "pearson" in methods:
-        for cx, cy, n, r in pearson_matrix(df, cols):
-            rows.append(("pearson", cx, cy, n, r))
-            if cx != cy:
-                rows.append(("pearson", cy, cx, n, r))
-    schema = "method string, col_x string, col_y string, n bigint, value double"
-    parts.append(spark.createDataFrame(rows, schema))
-    rank_methods = [m for m in methods if m != "pearson"]
-    if rank_methods:
-        long, pairs = pairs_of_columns(df, cols)
-        long = long.checkpoint(eager=True) if len(rank_methods) > 1 else long
-        names = spark.createDataFrame([(f"{i}:{j}", cols[i], cols[j]) for i, j in pairs], "g string, cx string, cy string")
-
-        def method_rows(m: str) -> list:
-            res = correlation_grouped(long, m).join(F.broadcast(names), G, "inner")
-            return [(m, r["cx"], r["cy"], r["n"], 1.0 if r["cx"] == r["cy"] and r["value"] is not None else r["value"])
-                    for r in res.collect()]
-        from threadlens.plans.concurrent import run_all
-        ranked = [row for part in run_all([lambda m=m: method_rows(m) for m in rank_methods]) for row in part]
-        mirrored = ranked + [(m, cy, cx, n, v) for m, cx, cy, n, v in ranked if cx != cy]
-        parts.append(spark.createDataFrame(mirrored, schema))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    pearson = pearson_matrix(df, cols)
+    found = {"pearson": pearson}
+    ranked = [m for m in methods if m != "pearson"]
+    if ranked:
+        long, pairs = pairs_of_columns(df, cols, diagonal=False)
+        counted = cells(long).checkpoint(eager=True)
+        results = run_all([lambda m=m: correlation_grouped(counted, m).select(G, "n", "value").collect() for m in ranked])
+        for method, rows in zip(ranked, results):
+            by_pair = {r[G]: (r["n"], r["value"]) for r in rows}
+            found[method] = [(c, c, n, r) for c, other, n, r in pearson if c == other]
+            found[method] += [(cols[i], cols[j], *by_pair.get(f"{i}:{j}", (0, None))) for i, j in pairs]
+    rows = [(m, x, y, n, v) for m in methods for a, b, n, v in found[m] for x, y in dict.fromkeys([(a, b), (b, a)])]
+    return df.sparkSession.createDataFrame(rows, "method string, col_x string, col_y string, n bigint, value double")
 
 
 def linear_fit(long: DataFrame) -> DataFrame:

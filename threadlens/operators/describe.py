@@ -4,6 +4,7 @@ table (partial aggregation on the map side); results are small long-form tables.
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Sequence
 
@@ -16,9 +17,9 @@ from threadlens.operators import quantiles as Q
 from threadlens.operators.quantiles import estimated_distinct, exact_quantile_values, mode_aggs, quantile_aggs
 from threadlens.operators.scalars import collect_scalars
 from threadlens.operators.sequence import prefix_sum, sequential_id
-from threadlens.operators.sizing import broadcast_if_small, collect_bounded
+from threadlens.operators.sizing import broadcast_measured
+from threadlens.session import stored
 
-MAX_LEVELS = 10_000
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
 
@@ -369,7 +370,8 @@ def grouped_box_stats(df: DataFrame, value: str, by: str) -> DataFrame:
         per = moments.join(ranked, "level", "inner")
     per = per.select("level", "n", "mean", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"),
                      F.col("q")[2].alias("q3"))
-    fences = broadcast_if_small(per.select(F.col("level").alias("_tl_level"),
+    per = stored(per, "group-quartiles")
+    fences = broadcast_measured(per.select(F.col("level").alias("_tl_level"),
                                            (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("_lo"),
                                            (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("_hi")))
     tagged = base.join(fences, base["level"] == fences["_tl_level"], "inner")
@@ -385,21 +387,17 @@ def grouped_box_stats(df: DataFrame, value: str, by: str) -> DataFrame:
 
 def crosstab(df: DataFrame, row: str, col: str) -> DataFrame:
     """Counts for every pair of observed row and column levels (zero cells included)
-    with row percentages. The column levels are pivoted (bounded level list), so the
-    zero cells come from the pivot, not from a join of all level pairs."""
+    with row percentages. The result has a row per pair, so it grows with both level
+    counts; the column levels enter the plan as one value."""
+    from pyspark.sql import Window
     kept = df.where(F.col(row).isNotNull() & F.col(col).isNotNull()).select(
         F.col(row).cast("string").alias("row_level"), F.col(col).cast("string").alias("col_level"))
-    levels = [r[0] for r in collect_bounded(kept.select("col_level").distinct().orderBy("col_level"),
-                                            MAX_LEVELS, f"levels of {col}")]
-    if not levels:
-        return df.sparkSession.createDataFrame([], "row_level string, col_level string, count bigint, row_percent double")
-    index = F.broadcast(df.sparkSession.createDataFrame(list(enumerate(levels)), "_tl_ix int, _tl_lv string"))
-    coded = kept.join(index, kept["col_level"] == index["_tl_lv"], "inner").select("row_level", "_tl_ix")
-    wide = coded.groupBy("row_level").pivot("_tl_ix", list(range(len(levels)))).count()
-    cells = wide.select("row_level", F.inline(F.array(*[
-        F.struct(F.lit(lv).alias("col_level"), F.coalesce(F.col(f"`{i}`"), F.lit(0)).cast("long").alias("count"))
-        for i, lv in enumerate(levels)])))
-    from pyspark.sql import Window
+    counts = stored(kept.groupBy("row_level", "col_level").count(), "crosstab-counts")
+    levels = json.dumps(sorted(r[0] for r in counts.select("col_level").distinct().collect()))
+    grid = counts.select("row_level").distinct().select(
+        "row_level", F.explode(F.from_json(F.lit(levels), "array<string>")).alias("col_level"))
+    cells = (grid.join(counts, ["row_level", "col_level"], "left")
+             .select("row_level", "col_level", F.coalesce("count", F.lit(0)).cast("long").alias("count")))
     total = F.sum("count").over(Window.partitionBy("row_level"))
     return cells.select("row_level", "col_level", "count",
                         round_even(F.col("count") * 100.0 / total, 2).alias("row_percent"))

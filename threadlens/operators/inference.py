@@ -16,13 +16,10 @@ from pyspark.sql import functions as F
 
 from threadlens.functions import distributions as D
 from threadlens.functions.numeric import round_even
-from threadlens.operators.describe import crosstab
 from threadlens.operators.scalars import collect_scalars
 from threadlens.operators.sequence import sequential_id, value_ranks
-from threadlens.operators.sizing import broadcast_if_small, collect_bounded
-
-MAX_GROUPS = 100_000
-MAX_CELLS = 1_000_000
+from threadlens.operators.sizing import broadcast_if_small, broadcast_measured
+from threadlens.session import stored
 
 
 def _row(spark: SparkSession, values: dict, schema: str) -> DataFrame:
@@ -161,36 +158,51 @@ def chi2_gof(df: DataFrame, col: str, levels: list[str]) -> DataFrame:
 
 def chi2_independence(df: DataFrame, a: str, b: str) -> DataFrame:
     """Chi-square of independence over the observed levels (Yates at 1 degree of
-    freedom), Cramer's V with its strength class, and the smallest expected count."""
-    spark = df.sparkSession
-    cells = collect_bounded(crosstab(df, a, b).select("row_level", "col_level", "count"), MAX_CELLS, "crosstab")
-    rows_t: dict = {}
-    cols_t: dict = {}
-    for r in cells:
-        rows_t[r[0]] = rows_t.get(r[0], 0) + r[2]
-        cols_t[r[1]] = cols_t.get(r[1], 0) + r[2]
-    n = sum(rows_t.values())
-    nr, nc = len(rows_t), len(cols_t)
-    dof = (nr - 1) * (nc - 1)
-    vals = {"a": a, "b": b, "n": n, "df": dof if nr and nc else 0}
-    if dof > 0 and n > 0:
-        chi2, min_e = 0.0, None
-        for r in cells:
-            e = rows_t[r[0]] * cols_t[r[1]] / n
-            d = abs(r[2] - e)
-            if dof == 1:
-                d = d - min(0.5, d)
-            chi2 += d * d / e
-            min_e = e if min_e is None else min(min_e, e)
-        v = math.sqrt(chi2 / (n * (min(nr, nc) - 1)))
-        vals.update(chi2=chi2, v=v, min_expected=min_e,
+    freedom), Cramer's V with its strength class, and the smallest expected count.
+
+    Only cells with rows are counted: an empty cell adds its expected count, and all
+    expected counts together are the number of rows."""
+    kept = df.where(F.col(a).isNotNull() & F.col(b).isNotNull())
+    cells = stored(kept.groupBy(F.col(a).cast("string").alias("a"), F.col(b).cast("string").alias("b"))
+                   .agg(F.count("*").alias("o")), "contingency-cells")
+    rows = stored(cells.groupBy("a").agg(F.sum("o").alias("row")), "contingency-rows")
+    cols = stored(cells.groupBy("b").agg(F.sum("o").alias("col")), "contingency-columns")
+    r = collect_scalars(rows.agg(F.count("*").alias("k"), F.sum("row").alias("n"), F.min("row").alias("least")))
+    c = collect_scalars(cols.agg(F.count("*").alias("k"), F.min("col").alias("least")))
+    n, dof = int(r["n"] or 0), (int(r["k"]) - 1) * (int(c["k"]) - 1) if r["k"] else 0
+    vals = {"a": a, "b": b, "n": n, "df": dof}
+    if dof > 0:
+        e = F.col("row").cast("double") * F.col("col") / n
+        d = F.abs(F.col("o") - e)
+        if dof == 1:
+            d = d - F.least(F.lit(0.5), d)
+        sums = collect_scalars(cells.join(broadcast_measured(rows), "a").join(broadcast_measured(cols), "b")
+                               .agg(F.sum(d * d / e).alias("chi2"), F.sum(e).alias("e"), F.count("*").alias("k")))
+        empty = n - sums["e"]
+        if dof == 1 and sums["k"] < 4:
+            empty = _empty_cells(cells.collect(), n)
+        chi2 = sums["chi2"] + max(0.0, empty)
+        v = math.sqrt(chi2 / (n * (min(int(r["k"]), int(c["k"])) - 1)))
+        vals.update(chi2=chi2, v=v, min_expected=r["least"] * c["least"] / n,
                     strength="weak" if v < 0.2 else "moderate" if v < 0.4 else "strong")
-    out = _row(spark, vals, "a string, b string, n bigint, chi2 double, df int, v double, strength string, "
-                            "min_expected double")
+    out = _row(df.sparkSession, vals, "a string, b string, n bigint, chi2 double, df int, v double, strength string, "
+                                      "min_expected double")
     return out.select("a", "b", "n", "chi2", "df", D.chi2_upper_tail(F.col("chi2"), F.col("df").cast("double")).alias("p"),
                       "v", "strength", "min_expected")
 
 
+def _empty_cells(cells: list, n: int) -> float:
+    """What the empty cells of a two-by-two table add to a corrected chi-square."""
+    counts = {(r["a"], r["b"]): r["o"] for r in cells}
+    total = 0.0
+    for a in {a for a, _ in counts}:
+        for b in {b for _, b in counts}:
+            if (a, b) not in counts:
+                e = sum(o for k, o in counts.items() if k[0] == a) * sum(o for k, o in counts.items() if k[1] == b) / n
+                total += (e - min(0.5, e)) ** 2 / e
+    return total
+
+
 def two_group_moments(df: DataFrame, value: str, by: str, a: str, b: str) -> dict:
     x = F.col(value).cast("double")
     g = F.col(by).cast("string")
@@ -252,33 +264,27 @@ def mann_whitney(df: DataFrame, value: str, by: str, a: str, b: str) -> DataFram
     z = None
     if na > 0 and nb > 0:
         u = s["r_a"] - na * (na + 1) / 2.0
-        vals["u"] = u
         var = na * nb / 12.0 * ((n + 1) - s["ties"] / (n * (n - 1)))
         if var > 0:
+            vals["u"] = u
             z = (abs(u - na * nb / 2.0) - 0.5) / math.sqrt(var)
     out = _row(spark, vals, "n_a bigint, n_b bigint, u double")
-    zc = F.lit(z).cast("double")
-    return out.select("n_a", "n_b", "u", F.least(F.lit(1.0), F.lit(2.0) * D.normal_upper_tail(zc)).alias("p"))
-
-
-def group_moments(df: DataFrame, value: str, by: str) -> list:
-    x = F.col(value).cast("double")
-    per = (df.where(x.isNotNull() & F.col(by).isNotNull())
-           .groupBy(F.col(by).cast("string").alias("level"))
-           .agg(F.count(x).alias("n"), F.avg(x).alias("mean"), F.var_pop(x).alias("m2")))
-    return collect_bounded(per, MAX_GROUPS, f"levels of {by}")
+    p = F.least(F.lit(1.0), F.lit(2.0) * D.normal_upper_tail(F.lit(z).cast("double")))
+    return out.select("n_a", "n_b", "u", F.when(F.col("u").isNotNull(), p).alias("p"))
 
 
 def anova_parts(df: DataFrame, value: str, by: str) -> dict:
-    groups = group_moments(df, value, by)
-    n = sum(int(g["n"]) for g in groups)
-    k = len(groups)
-    if n == 0:
-        return {"k": k, "n": 0}
-    grand = sum(g["n"] * g["mean"] for g in groups) / n
-    ssb = sum(g["n"] * (g["mean"] - grand) ** 2 for g in groups)
-    ssw = sum(g["n"] * g["m2"] for g in groups)
-    return {"k": k, "n": n, "ssb": ssb, "ssw": ssw}
+    """Number of groups and values, and the sums of squares between and within groups."""
+    x = F.col(value).cast("double")
+    kept = df.where(x.isNotNull() & F.col(by).isNotNull()).select(x.alias("x"), F.col(by).cast("string").alias("level"))
+    grand = collect_scalars(kept.agg(F.avg("x").alias("mean"))).get("mean")
+    if grand is None:
+        return {"k": 0, "n": 0}
+    per = kept.groupBy("level").agg(F.count("x").alias("n"), F.avg("x").alias("mean"), F.var_pop("x").alias("m2"))
+    apart = F.col("mean") - F.lit(grand)
+    sums = collect_scalars(per.agg(F.count("*").alias("k"), F.sum("n").alias("n"), F.sum(F.col("n") * apart * apart).alias("ssb"),
+                                   F.sum(F.col("n") * F.col("m2")).alias("ssw")))
+    return {"k": int(sums["k"]), "n": int(sums["n"]), "ssb": sums["ssb"], "ssw": sums["ssw"]}
 
 
 def anova_oneway(df: DataFrame, value: str, by: str) -> DataFrame:
@@ -318,15 +324,15 @@ def kruskal_wallis(df: DataFrame, value: str, by: str, min_group: int = 1) -> Da
     vg = base.groupBy("v", "g").agg(F.count(F.lit(1)).cast("long").alias("c"))
     ranks = value_ranks(vg, "v", weight="c").select(F.col("v").alias("_tl_v"), "rank", "t")
     joined = vg.join(ranks, vg["v"] == F.col("_tl_v"), "inner")
-    per = collect_bounded(joined.groupBy("g").agg(F.sum("c").alias("n"), F.sum(F.col("rank") * F.col("c")).alias("r")),
-                          MAX_GROUPS, f"levels of {by}")
+    per = joined.groupBy("g").agg(F.sum("c").alias("n"), F.sum(F.col("rank") * F.col("c")).alias("r"))
+    sums = collect_scalars(per.agg(F.count("*").alias("k"), F.sum("n").alias("n"),
+                                   F.sum(F.col("r") * F.col("r") / F.col("n")).alias("r2")))
     tt = F.col("t").cast("double")
     ties = collect_scalars(ranks.agg(F.sum(tt * tt * tt - tt).alias("s"))).get("s") or 0.0
-    n = sum(int(r["n"]) for r in per)
-    k = len(per)
+    k, n = int(sums["k"] or 0), int(sums["n"] or 0)
     vals = {"k": k, "n": n}
     if k >= 2 and n > 1:
-        h = 12.0 / (n * (n + 1)) * sum(r["r"] ** 2 / r["n"] for r in per) - 3 * (n + 1)
+        h = 12.0 / (n * (n + 1)) * sums["r2"] - 3 * (n + 1)
         corr = 1 - ties / (n ** 3 - n)
         if corr > 0:
             vals["h"] = h / corr

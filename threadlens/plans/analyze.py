@@ -10,12 +10,12 @@ from threadlens.functions.distributions import stars
 from threadlens.functions.numeric import round_even
 from threadlens.operators import correlate as C
 from threadlens.operators import inference as I
+from threadlens.operators.concurrent import run_all
 from threadlens.operators.describe import numeric_columns
 from threadlens.operators.scalars import collect_scalars
 from threadlens.operators.sequence import sequential_id
 from threadlens.operators.sizing import collect_bounded
 from threadlens.plans.clean import cleaned_table
-from threadlens.plans.concurrent import run_all
 from threadlens.plans.store import materialized
 from threadlens.session import new_work_dir
 from threadlens.sources.sinks import write_parquet

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from threadlens.operators import features as FE
 from threadlens.operators.describe import numeric_columns, skewness_of
+from threadlens.operators.scalars import collect_scalars
 from threadlens.plans.clean import cleaned_table, weekend_flag, winsorize
 from threadlens.plans.explore import THEME_FLAGS
 from threadlens.plans.store import materialized
@@ -24,6 +25,8 @@ LOG_COLUMNS = ["num_theories"]
 STD_COLUMNS = ["intensity_imputed", "summary_length", "engagement_score_v2", "log_num_theories"]
 MM_COLUMNS = ["intensity_imputed", "engagement_score_v2"]
 ONE_HOT_COLUMNS = ["sentiment_clean", "emotion_grouped", "_source_file"]
+CREATED_COLUMNS = ["theory_density", "theme_diversity", "is_weekend", "hour_sin", "hour_cos", "dow_sin", "dow_cos",
+                   "intensity_x_themes"]
 TEXT_COLUMNS = ["title", "url", "summary", "published", "key_emotion_raw", "emotion_group", "emotion_group_v2",
                 "sentiment_polarity"]
 # Keep priority when pruning correlated pairs: the larger number is dropped first.
@@ -76,6 +79,31 @@ def _boolean_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, T.BooleanType)]
 
 
+def measured_effects(transformed: DataFrame) -> list[tuple]:
+    """Audit rows of the scaling, creating and grouping steps, from one aggregate."""
+    def stats(name: str, *functions) -> list:
+        return [f(F.col(name).cast("double")).alias(f"{name}|{f.__name__}") for f in functions]
+
+    clipped = F.col("summary_length") != F.col("summary_length_wins")
+    rare = F.col("emotion_grouped") == "rare"
+    m = collect_scalars(transformed.agg(
+        *[e for c in STD_COLUMNS for e in stats(c, F.avg, F.stddev_pop)], *[e for c in MM_COLUMNS for e in stats(c, F.min, F.max)],
+        *stats("summary_length_wins", F.min, F.max), *[e for c in CREATED_COLUMNS for e in stats(c, F.avg, F.count)],
+        F.count_if(clipped).alias("clipped"), F.count_if(rare).alias("rare"),
+        F.count_distinct(F.when(rare, F.col("emotion_group_v2"))).alias("rare_levels")))
+
+    def shown(name: str, function) -> str:
+        value = m.get(f"{name}|{function.__name__}")
+        return "none" if value is None else f"{value:.4f}"
+
+    return [*[("transform", "standard_scale", c, f"mean {shown(c, F.avg)}, deviation {shown(c, F.stddev_pop)}") for c in STD_COLUMNS],
+            *[("transform", "minmax_scale", c, f"minimum {shown(c, F.min)}, maximum {shown(c, F.max)}") for c in MM_COLUMNS],
+            ("create", "winsorize", "summary_length", f"{m['clipped']} values clipped to {shown('summary_length_wins', F.min)} - "
+                                                      f"{shown('summary_length_wins', F.max)}"),
+            *[("create", "derive", c, f"{m[f'{c}|count']} values, mean {shown(c, F.avg)}") for c in CREATED_COLUMNS],
+            ("encode", "group_rare", "emotion_group_v2", f"{m['rare']} rows of {m['rare_levels']} levels became rare")]
+
+
 def build_ml_ready(spark: SparkSession, root: str) -> tuple[DataFrame, list[tuple]]:
     """The model-ready table and its audit rows (category, action, target, effect)."""
     cleaned = cleaned_table(spark, root)
@@ -84,16 +112,8 @@ def build_ml_ready(spark: SparkSession, root: str) -> tuple[DataFrame, list[tupl
         before = skewness_of(cleaned, c)
         after = skewness_of(with_logs(cleaned, [c]), f"log_{c}")
         log.append(("transform", "log1p", c, f"skew {before} -> {after}"))
-    log += [("transform", "standard_scale", c, "population std") for c in STD_COLUMNS]
-    log += [("transform", "minmax_scale", c, "range 0-1") for c in MM_COLUMNS]
     transformed = transformed_table(spark, root)
-    log.append(("create", "winsorize", "summary_length", "clipped to 5th-95th percentile"))
-    log += [("create", "derive", c, "new feature") for c in
-            ["theory_density", "theme_diversity", "is_weekend", "hour_sin", "hour_cos", "dow_sin", "dow_cos",
-             "intensity_x_themes"]]
-    rare = (transformed.where(F.col("emotion_grouped") == "rare").select("emotion_group_v2").distinct()
-            .orderBy("emotion_group_v2").collect())
-    log.append(("encode", "group_rare", "emotion_group_v2", "rare: " + ", ".join(r[0] for r in rare)))
+    log += measured_effects(transformed)
     encoded, hot = FE.one_hot_wide(transformed, ONE_HOT_COLUMNS)
     log.append(("encode", "one_hot", ", ".join(ONE_HOT_COLUMNS), f"{len(hot)} boolean columns"))
     dropped = FE.prune_correlated(encoded, _numeric_candidates(encoded), PRIORITY)

@@ -21,7 +21,7 @@ from threadlens.operators.sequence import sequential_id
 from threadlens.operators.sizing import broadcast_if_small
 from threadlens.plans import rules as R
 from threadlens.plans.store import materialized
-from threadlens.session import ensure_utc, new_work_dir
+from threadlens.session import ensure_utc, new_work_dir, stored
 from threadlens.sources.sinks import archive_parquet, write_parquet
 from threadlens.sources.schemas import flat_schema
 from threadlens.sources.tables import read_table
@@ -109,7 +109,7 @@ def ingest_snapshots(spark: SparkSession, root: str) -> DataFrame:
 
 def deduplicate(ingested: DataFrame) -> DataFrame:
     """Earliest delivered row per url (null urls one group), numbered 1.. in delivery order."""
-    kept = D.keep_first(ingested, ["url"], DELIVERY_ORDER)
+    kept = stored(D.keep_first(ingested, ["url"], DELIVERY_ORDER), "kept-discussions")
     order = ["snapshot_rank", "snapshot_id", "pos"]
     return sequential_id(kept, order, out="discussion_id")
 
