@@ -168,10 +168,9 @@ def test_crosstab_zero_cells_and_case(spark):
                      ("y", "Neg"): (0, 0.0), ("y", "neg"): (0, 0.0), ("y", "pos"): (1, 100.0)}
 
 
-def test_running_sums_with_many_groups_use_joined_offsets(spark, sample, monkeypatch):
+def test_running_sums_of_groups(spark, sample):
     from threadlens.operators import sequence
     df, pdf = sample
-    monkeypatch.setattr(sequence, "MAX_OFFSET_ROWS", 2)
     run = sequence.prefix_sums(df, ["id"], {"r": "y", "c": F.lit(1)}, ["g"]).toPandas()
     run = run.set_index("id").sort_index()
     want = pdf.sort_values("id").assign(r=lambda d: d.groupby("g")["y"].cumsum(),

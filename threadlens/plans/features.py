@@ -129,7 +129,8 @@ def build_ml_ready(spark: SparkSession, root: str) -> tuple[DataFrame, list[tupl
     kept = sum(vals[:3]) / total if total > 0 else 0.0
     scores = FE.pca_scores(THEME_FLAGS, means, vecs, 3)
     log.append(("reduce", "pca", ", ".join(THEME_FLAGS), f"3 components keep {kept:.3f} of variance"))
-    ready = encoded.select(*[c for c in encoded.columns if c not in to_drop], *scores)
+    ready = encoded.select(*[c for c in encoded.columns if c not in to_drop],
+                           *[s.alias(f"theme_pc{i}") for i, s in enumerate(scores, 1)])
     return ready, log
 
 
