@@ -74,9 +74,8 @@ def take_mix(docs: DataFrame) -> DataFrame:
     share a doc_id are all taken as often as one of them; rows without one are left out."""
     copies = stored(mix_sources(docs).where("copies > 0").groupBy(F.col("doc_id").alias("taken_id"))
                     .agg(F.max("copies").cast("int").alias("taken_copies")), "mix-copies")
-    taken = docs.join(broadcast_measured(copies), F.col("doc_id") == F.col("taken_id"))
-    return taken.select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col("taken_copies"))).alias("taken_copy")
-                        ).select(docs.columns)
+    rows = docs.select("doc_id", F.struct("*").alias("row")).join(broadcast_measured(copies), F.col("doc_id") == F.col("taken_id"))
+    return rows.select(F.explode(F.array_repeat("row", F.col("taken_copies"))).alias("row")).select("row.*")
 
 
 def mix_of_documents(spark: SparkSession, root: str) -> DataFrame:

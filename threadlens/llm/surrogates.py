@@ -131,6 +131,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """doc_id, text with surrogates, and replaced, the number of replacements, for each row
     of ``docs`` (doc_id, text). Texts without personal data, null and empty ones among them,
     stay as they are. Other columns are not read."""
+    docs = docs.select("doc_id", "text")
     found = stored(docs.select("doc_id", F.array_distinct(found_values(F.col("text"))).alias("values"))
                    .where(F.size("values") > 0), "personal-data")
     values = found.select("doc_id", F.explode("values").alias("value"))

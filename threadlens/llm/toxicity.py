@@ -109,7 +109,7 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str] = CA
         for batch in batches:
             for text, *known in zip(batch["text"], *[batch[c] for c in categories]):
                 sums.setdefault(tuple(known), Counter()).update(set(chain.from_iterable(map(terms, _words(text)))))
-        for known, found in sums.items():
+        for known, found in ((k, f) for k, f in sums.items() if f):
             yield pd.DataFrame({"term": list(found), "n": list(found.values())}).assign(**dict(zip(categories, known)))
 
     columns = ", ".join(f"`{c}` int" for c in categories)
