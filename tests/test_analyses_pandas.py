@@ -12,7 +12,7 @@ from threadlens.operators import features as FE
 from threadlens.operators import inference as I
 from threadlens.operators.sizing import broadcast_measured, estimated_bytes, measured_bytes
 from threadlens.plans import analyze as A
-from threadlens.plans import crawls, explore, features
+from threadlens.plans import crawls, explore, features, scoring
 from threadlens.plans import clean as CL
 from threadlens.plans import prepare as P
 from threadlens.session import stored
@@ -228,3 +228,37 @@ def test_weighted_pairs_are_not_counted_again(spark):
     assert C.cells(counted) is counted
     for method in ("spearman", "kendall"):
         assert C.correlation_grouped(counted, method).first()["value"] == C.correlation_grouped(long, method).first()["value"]
+
+
+def test_saved_parameters_score_new_rows(spark, root, cleaned):
+    got = by_id(scoring.apply_fitted_features(spark, root))
+    seen = cleaned[cleaned._source_file.isin(["day1", "day3"])]
+    new = cleaned[cleaned._source_file == "week1"].sort_index()
+    assert list(got.index) == list(new.index)
+    score, fitted = new.engagement_score_v2.astype(float), seen.engagement_score_v2.astype(float)
+    assert np.allclose(got.engagement_score_v2_std, (score - fitted.mean()) / fitted.std(ddof=0))
+    assert np.allclose(got.engagement_score_v2_mm, (score - fitted.min()) / (fitted.max() - fitted.min()))
+    bounds = seen.summary_length.astype(float).quantile([0.05, 0.95])
+    assert np.allclose(got.summary_length_wins, new.summary_length.astype(float).clip(*bounds))
+    common = seen.emotion_group_v2.astype(object).value_counts()[lambda n: n >= 5].index
+    assert (got.emotion_grouped == new.emotion_group_v2.astype(object).where(lambda g: g.isin(common), "rare")).all()
+    alone = scoring.fit_features(spark.createDataFrame(cleaned.head(0).reset_index()[[KEY]].astype(object), "discussion_id bigint").join(
+        CL.cleaned_table(spark, root), KEY))
+    assert scoring.apply_features(CL.cleaned_table(spark, root), alone).agg(F.count("summary_length_std")).first()[0] == 0
+
+
+def test_cross_fitted_classifier_beats_group_shares(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.1")
+    frame = CL.cleaned_table(spark, root).select(KEY, "intensity_clean").toPandas().set_index(KEY)
+    got = scoring.positive_classifier(spark, root).toPandas().set_index(KEY).join(frame)
+    assert len(got) == len(frame) and got.probability.between(0, 1).all() and (got.fold == got.index % 5).all()
+    group, share = np.floor(got.intensity_clean.astype(float)).fillna(-99), pd.Series(0.0, got.index)
+    for k in range(5):
+        others = got.fold != k
+        means = got.is_positive[others].groupby(group[others]).mean()
+        share[~others] = group[~others].map(means).fillna(got.is_positive[others].mean())
+
+    def loss(p):
+        p = p.clip(0.001, 0.999)
+        return -np.log(p.where(got.is_positive == 1, 1 - p)).mean()
+    assert loss(got.probability) <= 1.005 * loss(share)

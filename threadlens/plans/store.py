@@ -14,13 +14,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from threadlens.session import work_root
 
-_MEMO: dict[tuple[str, str, str], DataFrame] = {}
+_MEMO: dict[tuple, DataFrame] = {}
+
+
+def _contents(spark: SparkSession, root: str) -> tuple:
+    """Name, time and size of what the data folder holds, so that changed data is read anew."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(root)
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(path)
+    return tuple(sorted((f.getPath().getName(), f.getModificationTime(), f.getLen()) for f in found))
 
 
 def materialized(spark: SparkSession, root: str, name: str,
                  build: Callable[[], DataFrame]) -> DataFrame:
     """Build, checkpoint and remember ``name`` for the data folder ``root``."""
-    key = (spark.sparkContext.applicationId, root.rstrip("/"), name)
+    key = (spark.sparkContext.applicationId, root.rstrip("/"), name, _contents(spark, root))
     found = _MEMO.get(key)
     if found is None:
         work_root(spark)
