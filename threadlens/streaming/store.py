@@ -21,7 +21,7 @@ from threadlens.operators.dedup import order_key
 #: Delivery order: snapshots without a table entry last, then by label day, nulls last.
 ORDER = ("unregistered", "label_day", "snapshot_id", "pos")
 #: Url buckets; raise it for a store whose buckets outgrow a few gigabytes.
-BUCKETS = 64
+BUCKETS = 16
 ID_BLOCK = 1 << 44
 LEDGER_SCHEMA = "batch_id bigint, seq bigint, folder string, buckets array<int>"
 
