@@ -10,6 +10,7 @@ text in any other context is predicted by what is left in the longest one it kee
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Iterator
 from functools import cached_property
@@ -25,13 +26,16 @@ from threadlens.session import stored
 #: Longest context in bytes.
 DEPTH = 5
 #: Contexts in the tree; each holds 256 probabilities.
-CONTEXTS = 40_000
+CONTEXTS = 20_000
 #: Frequent words whose counts every worker holds, and the most bytes in one of them.
 COMMON_WORDS, COMMON_BYTES = 100_000, 64
 #: Ends a text, as a byte after its last word and as a token.
 END = b"\n"
 _REMEMBERED = 1 << 21
-_FLUSH = 500_000
+#: Words and byte contexts that a worker holds before it passes their counts on, and the
+#: texts between two looks at that.
+_WORDS_HELD, _GRAMS_HELD, _TEXTS = 300_000, 2_000_000, 400
+_CHUNK = 2000
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -93,31 +97,36 @@ class ContextTree:
         rest = counts.astype(float)
         below = np.zeros((len(keys), 256))
         weight, own, left = (np.zeros((len(keys), 256), np.float32) for _ in range(3))
+        levels = [[at[i:i + _CHUNK] for i in range(0, len(at), _CHUNK)]
+                  for at in (np.flatnonzero(depth == d) for d in range(DEPTH + 1))]
         for d in range(DEPTH, -1, -1):
-            at = np.flatnonzero(depth == d)
-            coded, own[at] = _estimates(counts[at].astype(float))
-            if d < DEPTH:
-                other, left[at] = _estimates(rest[at])
-                extended = below[at] + other
-                weight[at] = 1 / (1 + np.exp(np.clip(extended - coded, -700, 700)))
-                coded = np.logaddexp(coded, extended) - np.log(2)
-            else:
-                weight[at] = 1
-            if d:
-                np.add.at(below, above[at], coded)
-                np.subtract.at(rest, above[at], counts[at])
+            for at in levels[d]:
+                coded, own[at] = _estimates(counts[at].astype(float))
+                if d < DEPTH:
+                    other, left[at] = _estimates(rest[at])
+                    extended = below[at] + other
+                    weight[at] = 1 / (1 + np.exp(np.clip(extended - coded, -700, 700)))
+                    coded = np.logaddexp(coded, extended) - np.log(2)
+                else:
+                    weight[at] = 1
+                if d:
+                    np.add.at(below, above[at], coded)
+                    np.subtract.at(rest, above[at], counts[at])
         del below, rest
-        mixed, open_ = own * weight, 1 - weight
-        for d in range(1, DEPTH + 1):
-            at = np.flatnonzero(depth == d)
-            mixed[at] = mixed[above[at]] + open_[above[at]] * mixed[at]
-            open_[at] *= open_[above[at]]
-        one = np.clip(mixed + open_ * left, 1e-9, 1 - 1e-7)
-        logs = np.zeros((len(keys), 512), np.float32)
-        for p in range(1, 256):
-            logs[:, 2 * p] = logs[:, p] + np.log10(1 - one[:, p])
-            logs[:, 2 * p + 1] = logs[:, p] + np.log10(one[:, p])
-        self.logs = logs[:, 256:].copy()
+        own *= weight  # from here on the mixture down to each context, and what it leaves open
+        weight = np.subtract(1, weight, out=weight)
+        self.logs = np.zeros((len(keys), 256), np.float32)
+        for d, chunks in enumerate(levels):
+            for at in chunks:
+                if d:
+                    own[at] = own[above[at]] + weight[above[at]] * own[at]
+                    weight[at] *= weight[above[at]]
+                one = np.clip(own[at] + weight[at] * left[at], 1e-9, 1 - 1e-7)
+                logs = np.zeros((len(at), 512), np.float32)
+                for p in range(1, 256):
+                    logs[:, 2 * p] = logs[:, p] + np.log10(1 - one[:, p])
+                    logs[:, 2 * p + 1] = logs[:, p] + np.log10(one[:, p])
+                self.logs[at] = logs[:, 256:]
 
     def __getstate__(self) -> dict:
         return {"keys": self.keys, "logs": self.logs}
@@ -151,22 +160,41 @@ def _count_words(docs: DataFrame) -> DataFrame:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums: Counter = Counter()
         for batch in batches:
-            for text in batch["text"]:
+            for i, text in enumerate(batch["text"], 1):
                 sums.update(tokens(text))
-            if len(sums) > _FLUSH:
-                yield pd.DataFrame({"word": list(sums), "n": list(sums.values())})
-                sums.clear()
+                if i % _TEXTS == 0 and len(sums) > _WORDS_HELD:
+                    yield pd.DataFrame({"word": list(sums), "n": list(sums.values())})
+                    sums.clear()
         yield pd.DataFrame({"word": list(sums), "n": list(sums.values())})
     return stored(docs.select("text").mapInPandas(count, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n")),
                   "word-counts")
 
 
+def _merged(counts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Sums of several tables of numbers and their counts."""
+    found, n = (np.concatenate(column) for column in zip(*counts))
+    order = np.argsort(found)
+    found = found[order]
+    first = np.flatnonzero(np.diff(found, prepend=-1))
+    return found[first], np.add.reduceat(n[order], first) if len(first) else n
+
+
 def learn_tree(docs: DataFrame, contexts: int = CONTEXTS) -> ContextTree:
     """Count every byte in its context over all rows of ``docs`` (text) and build the tree
     over the most frequent contexts. The driver gets the counts of those only."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        waiting: list[tuple[np.ndarray, np.ndarray]] = []
         for batch in batches:
-            found, n = np.unique(grams([tokens(t) for t in batch["text"]]), return_counts=True)
+            for i in range(0, len(batch), _TEXTS):
+                waiting.append(np.unique(grams([tokens(t) for t in batch["text"].iloc[i:i + _TEXTS]]), return_counts=True))
+                if sum(len(found) for found, _ in waiting) > _GRAMS_HELD:
+                    waiting = [_merged(waiting)]
+                    found, n = waiting[0]
+                    if len(found) > _GRAMS_HELD // 2:
+                        yield pd.DataFrame({"gram": found, "n": n})
+                        waiting = []
+        if waiting:
+            found, n = _merged(waiting)
             yield pd.DataFrame({"gram": found, "n": n})
 
     level = stored(docs.select("text").mapInPandas(count, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n")),
@@ -201,31 +229,34 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     training = docs.where(~held_out)
     words = _count_words(training)
     totals = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
-    common = {bytes(r["word"]): r["n"] for r in words.where(F.octet_length("word") <= COMMON_BYTES)
-              .orderBy(F.desc("n"), "word").limit(COMMON_WORDS).collect()}
+    frequent = words.where(F.octet_length("word") <= COMMON_BYTES).orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toPandas()
+    common = dict(zip(map(bytes, frequent["word"]), frequent["n"].tolist()))
     shared = spark.sparkContext.broadcast((learn_tree(training), common))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tree, frequent = shared.value
-        logs = {w: np.log10(n + 0.5) for w, n in frequent.items()}
+        logs = {w: math.log10(n + 0.5) for w, n in frequent.items()}
         for batch in batches:
-            rows = []
-            for text in batch["text"]:
-                words = tokens(text)
-                found = grams([words])
-                counted = Counter(words)
-                rare = [{"word": w, "times": n} for w, n in counted.items() if w not in logs]
-                known = len(words) - sum(r["times"] for r in rare)
-                rows.append((len(words), known, sum(n * logs[w] for w, n in counted.items() if w in logs), rare,
-                             float(tree.log_probabilities(found).sum(dtype=float)), len(found)))
-            yield pd.concat([batch[["row", "doc_id", "held_out"]].reset_index(drop=True),
-                             pd.DataFrame(rows, columns=["n_tokens", "common", "logs", "rare", "score", "n_bytes"])], axis=1)
+            for i in range(0, len(batch), _TEXTS):
+                part = batch.iloc[i:i + _TEXTS]
+                lines = [tokens(t) for t in part["text"]]
+                n_bytes = np.array([sum(map(len, words)) + max(0, len(words) - 2) for words in lines])
+                likely = tree.log_probabilities(grams(lines)).astype(float)
+                rows = []
+                for words in lines:
+                    counted = Counter(words)
+                    rare = [w for w in counted if w not in logs]
+                    times = [counted.pop(w) for w in rare]
+                    rows.append((len(words), len(words) - sum(times), sum([n * logs[w] for w, n in counted.items()]), rare, times))
+                yield pd.DataFrame(rows, columns=["n_tokens", "common", "logs", "rare", "times"]).assign(
+                    **{c: part[c].to_numpy() for c in ("row", "doc_id", "held_out")}, n_bytes=n_bytes,
+                    score=np.add.reduceat(likely, np.cumsum(n_bytes) - n_bytes))
 
     scored = stored(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", held_out.alias("held_out"), "text")
                     .mapInPandas(score, f"row bigint, doc_id {dict(docs.dtypes)['doc_id']}, held_out boolean, n_tokens bigint, "
-                                        "common bigint, logs double, rare array<struct<word: binary, times: bigint>>, "
+                                        "common bigint, logs double, rare array<binary>, times array<bigint>, "
                                         "score double, n_bytes bigint"), "scored-texts")
-    rare = scored.select("row", F.inline("rare")).join(words, "word", "left")
+    rare = scored.select("row", F.inline(F.arrays_zip(F.col("rare").alias("word"), "times"))).join(words, "word", "left")
     rest = rare.groupBy(F.col("row").alias("of")).agg(
         F.sum(F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0)).alias("known"),
         F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("rare_logs"))
