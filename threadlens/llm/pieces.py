@@ -15,6 +15,7 @@ from collections.abc import Iterable, Iterator
 from functools import cached_property, lru_cache
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from threadlens.llm.text import read_documents
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 #: Segmented words that a worker remembers.
-REMEMBERED = 500_000
+REMEMBERED = 300_000
 
 
 class Pieces:
@@ -131,12 +132,12 @@ def encoded(model: Pieces, text: Column) -> Column:
     def of(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in texts:
             ids, ends, restored = array("i"), array("i", [0]), []
-            for text in batch.to_pylist():
+            for text in (value.as_py() for value in batch):
                 found = shared.value.encode(text)
                 ids.extend(found)
                 ends.append(len(ids))
                 restored.append(shared.value.decode(found) == (text or ""))
-            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))
+            lists = pa.ListArray.from_arrays(*[pa.array(np.frombuffer(a, np.int32) if a else [], pa.int32()) for a in (ends, ids)])
             yield pa.StructArray.from_arrays([lists, pa.array(restored, pa.bool_())], ["pieces", "restored"])
     return of(text)
 

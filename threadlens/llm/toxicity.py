@@ -57,17 +57,17 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0) -> np.ndarray
     weights, penalty = np.zeros(x.shape[1]), np.full(x.shape[1], ridge)
     penalty[-1] = 1e-3
     for _ in range(30):
-        p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        gradient = x.T @ (p - y) + penalty * weights
+        p = 1 / (1 + np.exp(-np.clip(x @ weights.astype(x.dtype), -30, 30)))
+        gradient = x.T @ (p - y).astype(x.dtype) + penalty * weights
         step = np.linalg.solve((x.T * (p * (1 - p)).astype(x.dtype)) @ x + np.diag(penalty), gradient)
         weights -= step * min(1.0, 5 / max(np.abs(step).max(), 1e-12))
-        if np.abs(step).max() < 1e-4:
+        if np.abs(step).max() < 1e-3:
             break
     return weights
 
 
 def _probability(weights: np.ndarray, x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(x @ weights[:-1] + weights[-1], -30, 30)))
+    return 1 / (1 + np.exp(-np.clip(x @ weights[:-1].astype(x.dtype) + weights[-1], -30, 30)))
 
 
 class Chain:
