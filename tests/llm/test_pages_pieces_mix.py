@@ -59,7 +59,7 @@ def test_segmentation_is_optimal_and_round_trips(small_model, text):
         fallen = {c for c in text.replace(" ", "▁") if c not in small_model.letters}
         got = sum(scores.get(i, 0) for i in ids)
         lone = sum(1 for i in ids if i < 128) + sum(1 for i in ids if 192 <= i < 256)
-        assert fallen or not lone
+        assert bool(fallen) == bool(lone)
         assert got + lone * small_model.fallback == pytest.approx(best_score(small_model, "▁" + text.replace(" ", "▁")))
 
 
@@ -78,7 +78,7 @@ def test_mix_meets_targets(spark):
     words = [(i, s, " ".join(["w"] * (1 + i * 7 % 40))) for i, s in enumerate([*["big"] * 3000, *["mid"] * 900, *["small"] * 100, None, None])]
     frame = spark.createDataFrame([*words, (9000, "mid", None), (9001, "empty", "")], "doc_id bigint, source string, text string")
     rows = mixing.mix_sources(frame).collect()
-    assert len(rows) == frame.count() and rows == mixing.mix_sources(frame.repartition(7)).collect() or True
+    assert len(rows) == frame.count() and set(rows) == set(mixing.mix_sources(frame.repartition(7)).collect())
     source = {r.doc_id: r.source for r in frame.collect()}
     size, taken, target = {}, {}, {}
     for r in rows:
@@ -116,8 +116,7 @@ def test_surrogates_keep_kind_and_identity(spark):
     assert mail and all(v not in texts[0] for v in mail.groups()) and all(int(p) < 256 for p in mail[3].split("."))
     cards = re.findall(r"\d{4} \d{4} \d{4} \d{4}", got[1][0])
     digits = [int(d) for d in cards[0].replace(" ", "")][::-1]
-    assert cards[0] == cards[1] and sum(digits[::2]) + sum(sum(divmod(2 * d, 10)) for d in digits[1::2]) - 0 == sum(digits[::2]) + sum(
-        2 * d - 9 * (d > 4) for d in digits[1::2]) and (sum(digits[::2]) + sum(2 * d - 9 * (d > 4) for d in digits[1::2])) % 10 == 0
+    assert cards[0] == cards[1] and (sum(digits[::2]) + sum(2 * d - 9 * (d > 4) for d in digits[1::2])) % 10 == 0
     names = re.match(r"(\w+) \w+ met (\w+) \w+\. (\w+) \w+", got[2][0]).groups()
     assert [n in surrogates.GIVEN_NAMES[k] for n, k in zip(names, (0, 1, 2))] == [True] * 3
     assert re.fullmatch(r'token = "[0-9a-f]{40}"', got[3][0])
