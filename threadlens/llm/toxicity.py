@@ -28,7 +28,7 @@ TERMS = 400
 #: Label columns in the order of the chain; the last one decides.
 CATEGORIES = ("quality", "toxic")
 FOLDS = 4
-THRESHOLD = 0.3
+THRESHOLD = 0.5
 _BEGINNINGS = range(3, 9)
 _EDGES = re.compile(r"^[\W\d_]+|[\W\d_]+$")
 
@@ -86,13 +86,15 @@ class Chain:
             x = np.column_stack((x, unseen.astype(x.dtype)))
 
     def predict(self, texts: Sequence[str | None]) -> np.ndarray:
-        """A probability for each text and category; 0 if there was nothing to learn from."""
+        """A probability for each text and category; 0 for a text without words, and if there
+        was nothing to learn from."""
         x = np.log1p(np.array([_row(t, self.places) for t in texts], np.float32)).reshape(len(texts), len(self.places))
         if not self.weights:
             return np.zeros((len(texts), len(self.categories)))
         for weights in self.weights:
             x = np.column_stack((x, _probability(weights, x)))
-        return x[:, len(self.places):]
+        blank = np.array([not (t or "").strip() for t in texts], bool)
+        return np.where(blank[:, None], 0, x[:, len(self.places):])
 
 
 def fit_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str] = CATEGORIES,
@@ -139,8 +141,7 @@ def _association(n: Column, positive: Column, rows: int, positives: int) -> Colu
 
 
 def probabilities(model: Chain, text: Column) -> Column:
-    """A struct with the probability of each category. Null and empty texts get that of a
-    text without any known term."""
+    """A struct with the probability of each category, 0 for null and blank texts."""
     shared = SparkSession.active().sparkContext.broadcast(model)
 
     @F.pandas_udf(", ".join(f"`{c}` double" for c in model.categories))
