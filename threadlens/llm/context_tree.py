@@ -4,8 +4,10 @@ Each byte is eight binary decisions. A decision is predicted by Krichevsky-Trofi
 from the counts in the context of the last 0, 1, ... bytes, and context-tree weighting mixes
 the depths: a context's weight against its extensions follows from how well either would
 have coded the training text. The result is a log-probability, or a code length in bits per
-byte. Counts come from all training text; the tree keeps the most frequent contexts, and
-text in any other context is predicted by what is left in the longest one it keeps.
+byte. Every context of the training text counts. The decisions after the contexts that share
+their last bytes are mixed in one task, and the shortest contexts, few whatever the size of
+the text, on the driver. Workers hold the log-probabilities of frequent bytes in context;
+the others are joined from the stored table.
 """
 
 from __future__ import annotations
@@ -25,8 +27,10 @@ from threadlens.session import stored
 
 #: Longest context in bytes.
 DEPTH = 5
-#: Contexts in the tree; each holds 256 probabilities.
-CONTEXTS = 20_000
+#: Most bytes in context whose log-probabilities every worker holds.
+COMMON_GRAMS = 1_000_000
+#: Contexts that share so many last bytes are mixed in one task.
+_SHARED = 3
 #: Frequent words whose counts every worker holds, and the most bytes in one of them.
 COMMON_WORDS, COMMON_BYTES = 100_000, 64
 #: Ends a text, as a byte after its last word and as a token.
@@ -35,7 +39,8 @@ _REMEMBERED = 1 << 21
 #: Words and byte contexts that a worker holds before it passes their counts on, and the
 #: texts between two looks at that.
 _WORDS_HELD, _GRAMS_HELD, _TEXTS = 300_000, 2_000_000, 400
-_CHUNK = 2000
+#: Bytes in context that are mixed at once, or more where they share their last bytes.
+_MIXED = 500_000
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -66,85 +71,116 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
     return (y - 0.5) * np.log(y) - y + 0.5 * np.log(2 * np.pi) + 1 / (12 * y) - 1 / (360 * y**3) - shifted
 
 
-def _nodes(counts: np.ndarray) -> np.ndarray:
-    """Counts below each node of the binary tree over the bytes: 1 is its root, 2p and
-    2p + 1 are the nodes below p, and the last 256 are the bytes."""
-    sums = np.concatenate((np.zeros_like(counts), counts), axis=1)
-    for p in range(255, 0, -1):
-        sums[:, p] = sums[:, 2 * p] + sums[:, 2 * p + 1]
-    return sums
-
-
-def _estimates(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each decision, the log-probability of all its outcomes under the sequential
-    Krichevsky-Trofimov estimate, and the estimate for a 1 to come."""
-    sums = _nodes(counts)
-    zeros, ones = sums[:, 0::2], sums[:, 1::2]
-    zeros, ones = zeros.copy(), ones.copy()
-    zeros[:, 0] = ones[:, 0] = 0
-    coded = _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - np.log(np.pi) - _log_gamma(zeros + ones + 1)
-    return coded, (ones + 0.5) / (zeros + ones + 1)
-
-
-class ContextTree:
-    """Log10-probabilities of the next byte in each context kept."""
-
-    def __init__(self, keys: np.ndarray, counts: np.ndarray):
-        """keys: ascending, depth << 48 | context; counts: for each the next bytes."""
-        self.keys = keys
-        depth, context = keys >> 48, keys & (1 << 48) - 1
-        above = np.searchsorted(keys, np.where(depth > 0, (depth - 1) << 48 | context & (1 << 8 * np.maximum(depth - 1, 0)) - 1, 0))
-        rest = counts.astype(float)
-        below = np.zeros((len(keys), 256))
-        weight, own, left = (np.zeros((len(keys), 256), np.float32) for _ in range(3))
-        levels = [[at[i:i + _CHUNK] for i in range(0, len(at), _CHUNK)]
-                  for at in (np.flatnonzero(depth == d) for d in range(DEPTH + 1))]
-        for d in range(DEPTH, -1, -1):
-            for at in levels[d]:
-                coded, own[at] = _estimates(counts[at].astype(float))
-                if d < DEPTH:
-                    other, left[at] = _estimates(rest[at])
-                    extended = below[at] + other
-                    weight[at] = 1 / (1 + np.exp(np.clip(extended - coded, -700, 700)))
-                    coded = np.logaddexp(coded, extended) - np.log(2)
-                else:
-                    weight[at] = 1
-                if d:
-                    np.add.at(below, above[at], coded)
-                    np.subtract.at(rest, above[at], counts[at])
-        del below, rest
-        own *= weight  # from here on the mixture down to each context, and what it leaves open
-        weight = np.subtract(1, weight, out=weight)
-        self.logs = np.zeros((len(keys), 256), np.float32)
-        for d, chunks in enumerate(levels):
-            for at in chunks:
-                if d:
-                    own[at] = own[above[at]] + weight[above[at]] * own[at]
-                    weight[at] *= weight[above[at]]
-                one = np.clip(own[at] + weight[at] * left[at], 1e-9, 1 - 1e-7)
-                logs = np.zeros((len(at), 512), np.float32)
-                for p in range(1, 256):
-                    logs[:, 2 * p] = logs[:, p] + np.log10(1 - one[:, p])
-                    logs[:, 2 * p + 1] = logs[:, p] + np.log10(one[:, p])
-                self.logs[at] = logs[:, 256:]
+def _decisions(found: np.ndarray, n: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """For each of the eight decisions of the bytes ``found`` in context, seen ``n`` times:
+    its distinct keys in ascending order (the bits decided before, then the context from its
+    last byte to its first), their counts of 0 and 1, and for each byte its key and bit."""
+    turned = sum((found >> 8 * i & 255) << 8 * (DEPTH - i) for i in range(1, DEPTH + 1))
+    for bit in range(7, -1, -1):
+        before = 1 << 7 - bit | (found & 255) >> bit + 1
+        keys, at = np.unique(before << 8 * DEPTH | turned, return_inverse=True)
+        one = found >> bit & 1
+        yield keys, np.bincount(at, n * (1 - one), len(keys)), np.bincount(at, n * one, len(keys)), at, one
+
+
+def _mix(keys: np.ndarray, zeros: np.ndarray, ones: np.ndarray, extended: np.ndarray, depth: int, least: int) -> tuple:
+    """Mix the estimates for a 1 in contexts of ``depth`` down to ``least`` bytes.
+
+    ``extended`` is how well longer contexts would have coded the same decisions. Returns for
+    each key the mixture and the weight that it leaves to longer contexts, then keys, zeros,
+    ones and extended of the contexts one byte shorter than ``least``."""
+    at, mixture, left = np.arange(len(keys)), np.zeros(len(keys)), np.ones(len(keys))
+    for d in range(depth, least - 1, -1):
+        coded = _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - np.log(np.pi) - _log_gamma(zeros + ones + 1)
+        weight = np.ones(len(keys))
+        if d < DEPTH:
+            weight = 1 / (1 + np.exp(np.clip(extended - coded, -700, 700)))
+            coded = np.logaddexp(coded, extended) - np.log(2)
+        own = weight * (ones + 0.5) / (zeros + ones + 1)
+        mixture, left = own[at] + (1 - weight[at]) * mixture, (1 - weight[at]) * left
+        starts = np.diff(keys >> 8, prepend=-1) != 0
+        first, at = np.flatnonzero(starts), (np.cumsum(starts) - 1)[at]
+        keys = keys[first] >> 8
+        zeros, ones, extended = (np.add.reduceat(x, first) for x in (zeros, ones, coded))
+    return mixture, left, (keys, zeros, ones, extended)
+
+
+def _whole_contexts(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """gram and n of rows in order of their last bytes, never parted where these are equal."""
+    waiting, rows = [], 0
+    for batch in batches:
+        if not len(batch):
+            continue
+        ends = batch["gram"].to_numpy() >> 8 & (1 << 8 * _SHARED) - 1
+        last = int(np.searchsorted(ends, ends[-1]))
+        if last and rows + last > _MIXED:
+            whole = pd.concat([*waiting, batch.iloc[:last]])
+            yield whole["gram"].to_numpy(), whole["n"].to_numpy()
+            waiting, rows, batch = [], 0, batch.iloc[last:]
+        waiting.append(batch)
+        rows += len(batch)
+    if waiting:
+        whole = pd.concat(waiting)
+        yield whole["gram"].to_numpy(), whole["n"].to_numpy()
+
+
+def context_logs(counted: DataFrame) -> DataFrame:
+    """gram, log: log10 of each byte's probability after its context, for the distinct rows of
+    ``counted`` (gram as from :func:`grams`, n in the training text, or 0); stored. All rows
+    take part in the mixture. The driver gets the decisions after the last two bytes, of
+    which there are at most 255 for each of 65,536 contexts."""
+    ends = F.shiftright("gram", 8).bitwiseAND(F.lit((1 << 8 * _SHARED) - 1))
+    dealt = (counted.select("gram", "n", ends.alias("ends")).repartition("ends").sortWithinPartitions("ends")
+             .select("gram", "n"))
+
+    def shorter(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for found, n in _whole_contexts(batches):
+            for keys, zeros, ones, _, _ in _decisions(found, n):
+                above = _mix(keys, zeros, ones, np.zeros(len(keys)), DEPTH, _SHARED)[2]
+                yield pd.DataFrame(dict(zip(("key", "zeros", "ones", "extended"), above)))
+
+    sums = [F.sum(c).alias(c) for c in ("zeros", "ones", "extended")]
+    top = (dealt.mapInPandas(shorter, "key bigint, zeros double, ones double, extended double")
+           .groupBy("key").agg(*sums).toPandas().sort_values("key"))
+    tops = top["key"].to_numpy(np.int64)
+    mixtures = _mix(*(top[c].to_numpy() for c in top), _SHARED - 1, 0)[:2] if len(top) else None
+    shared = counted.sparkSession.sparkContext.broadcast((tops, mixtures))
+
+    def logs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        tops, mixtures = shared.value
+        for found, n in _whole_contexts(batches):
+            out = np.zeros(len(found))
+            for keys, zeros, ones, at, one in _decisions(found, n):
+                place = np.searchsorted(tops, keys >> 8 * (DEPTH - _SHARED + 1))
+                likely = mixtures[0][place] + mixtures[1][place] * _mix(keys, zeros, ones, np.zeros(len(keys)), DEPTH, _SHARED)[0]
+                out += np.log10(np.where(one == 1, likely[at], 1 - likely[at]))
+            yield pd.DataFrame({"gram": found, "log": out})
+
+    return stored(dealt.mapInPandas(logs, "gram bigint, log double"), "context-logs")
+
+
+class CommonLogs:
+    """Log10-probabilities of frequent bytes in context."""
+
+    def __init__(self, found: np.ndarray, logs: np.ndarray):
+        """found: numbers from :func:`grams`, ascending."""
+        self.found, self.logs = found, logs
 
     def __getstate__(self) -> dict:
-        return {"keys": self.keys, "logs": self.logs}
+        return {"found": self.found, "logs": self.logs}
 
     def _look_up(self, found: np.ndarray) -> np.ndarray:
-        state = np.zeros(len(found), np.int64)
-        for d in range(1, DEPTH + 1):
-            key = d << 48 | found >> 8 & (1 << 8 * d) - 1
-            at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
-            state = np.where(self.keys[at] == key, at, state)
-        return self.logs[state, found & 255]
+        if not len(self.found):
+            return np.full(len(found), np.nan)
+        at = np.minimum(np.searchsorted(self.found, found), len(self.found) - 1)
+        return np.where(self.found[at] == found, self.logs[at], np.nan)
 
     @cached_property
     def _memory(self) -> tuple[np.ndarray, np.ndarray]:
-        return np.full(_REMEMBERED, -1, np.int64), np.zeros(_REMEMBERED, np.float32)
+        return np.full(_REMEMBERED, -1, np.int64), np.zeros(_REMEMBERED)
 
     def log_probabilities(self, found: np.ndarray) -> np.ndarray:
-        """log10 of each byte's probability after its context, for numbers from :func:`grams`."""
+        """log10 of each byte's probability after its context, or NaN where it isn't held."""
         known, values = self._memory
         slot = (found * 0x9E3779B97F4A7C1 >> 20) & (_REMEMBERED - 1)
         out = values[slot]
@@ -179,69 +215,77 @@ def _merged(counts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np
     return found[first], np.add.reduceat(n[order], first) if len(first) else n
 
 
-def learn_tree(docs: DataFrame, contexts: int = CONTEXTS) -> ContextTree:
-    """Count every byte in its context over all rows of ``docs`` (text) and build the tree
-    over the most frequent contexts. The driver gets the counts of those only."""
+def count_bytes(docs: DataFrame) -> DataFrame:
+    """gram, n, times: how often each byte in its context is in the rows of ``docs`` (text,
+    held_out) that aren't held out, and in all rows; stored."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         waiting: list[tuple[np.ndarray, np.ndarray]] = []
         for batch in batches:
             for i in range(0, len(batch), _TEXTS):
-                waiting.append(np.unique(grams([tokens(t) for t in batch["text"].iloc[i:i + _TEXTS]]), return_counts=True))
+                for held, texts in batch.iloc[i:i + _TEXTS].groupby("held_out")["text"]:
+                    found, times = np.unique(grams([tokens(t) for t in texts]), return_counts=True)
+                    waiting.append((found, np.column_stack((times * (not held), times))))
                 if sum(len(found) for found, _ in waiting) > _GRAMS_HELD:
                     waiting = [_merged(waiting)]
                     found, n = waiting[0]
                     if len(found) > _GRAMS_HELD // 2:
-                        yield pd.DataFrame({"gram": found, "n": n})
+                        yield pd.DataFrame({"gram": found, "n": n[:, 0], "times": n[:, 1]})
                         waiting = []
         if waiting:
             found, n = _merged(waiting)
-            yield pd.DataFrame({"gram": found, "n": n})
-
-    level = stored(docs.select("text").mapInPandas(count, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n")),
-                   "byte-contexts")
-    levels = {DEPTH: level}
-    for d in range(DEPTH - 1, -1, -1):
-        shorter = F.col("gram").bitwiseAND(F.lit((1 << 8 * (d + 1)) - 1))
-        levels[d] = stored(levels[d + 1].groupBy(shorter.alias("gram")).agg(F.sum("n").alias("n")), "byte-contexts")
-    every = None
-    for d, counted in levels.items():
-        key = F.shiftright("gram", 8).bitwiseOR(F.lit(d << 48))
-        rows = counted.select(key.alias("key"), F.col("gram").bitwiseAND(F.lit(255)).cast("int").alias("byte"), "n")
-        every = rows if every is None else every.unionByName(rows)
-    kept = (every.groupBy("key").agg(F.sum("n").alias("all")).orderBy(F.desc("all"), "key").limit(contexts))
-    table = every.join(F.broadcast(kept.select("key")), "key").toPandas()
-    keys, place = np.unique(np.append(table["key"].to_numpy(np.int64), 0), return_inverse=True)
-    counts = np.zeros((len(keys), 256), np.float32)
-    counts[place[:-1], table["byte"]] = table["n"]
-    return ContextTree(keys, counts)
-
-
-def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
+            yield pd.DataFrame({"gram": found, "n": n[:, 0], "times": n[:, 1]})
+
+    return stored(docs.select("text", "held_out").mapInPandas(count, "gram bigint, n bigint, times bigint")
+                  .groupBy("gram").agg(F.sum("n").alias("n"), F.sum("times").alias("times")), "byte-contexts")
+
+
+def _frequent(counted: DataFrame, times: str, most: int) -> DataFrame:
+    """The rows of a stored table with the highest ``times``, at most ``most`` of them. Their
+    least count comes from a histogram, so no task orders the table."""
+    size = F.floor(F.log2(times) * 8)
+    least, held = math.inf, 0
+    for row in counted.groupBy(size.alias("size")).count().orderBy(F.desc("size")).collect():
+        held += row["count"]
+        if held > most:
+            break
+        least = row["size"]
+    return counted.where(size >= F.lit(float(least)))
+
+
+def score_texts(docs: DataFrame, held_out: Column, common_grams: int = COMMON_GRAMS) -> DataFrame:
     """Score each row of ``docs`` (doc_id, text) by models of the rows not ``held_out``.
 
     Returns doc_id, held_out, n_tokens, n_known (tokens that the training rows have),
     train_tokens, base_score (log10-probability under single word counts), score (under the
     context tree) and bits_per_byte. Null counts as empty: a text of its end alone. Without
-    training rows all bytes are equally likely. Other columns are not read.
+    training rows all bytes are equally likely. Workers hold the log-probabilities of at most
+    ``common_grams`` bytes in context, which changes no score. Other columns are not read.
     """
     spark = docs.sparkSession
     held_out = F.coalesce(held_out, F.lit(False))
     training = docs.where(~held_out)
     words = _count_words(training)
     totals = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
-    frequent = words.where(F.octet_length("word") <= COMMON_BYTES).orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toPandas()
+    frequent = _frequent(words.where((F.octet_length("word") <= COMMON_BYTES)), "n", COMMON_WORDS).toPandas()
     common = dict(zip(map(bytes, frequent["word"]), frequent["n"].tolist()))
-    shared = spark.sparkContext.broadcast((learn_tree(training), common))
+    counted = count_bytes(docs.select("text", held_out.alias("held_out")))
+    in_context = context_logs(counted)
+    table = in_context.join(_frequent(counted, "times", common_grams).select("gram"), "gram").toPandas().sort_values("gram")
+    shared = spark.sparkContext.broadcast((CommonLogs(table["gram"].to_numpy(np.int64), table["log"].to_numpy(float)), common))
+    del table, frequent
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tree, frequent = shared.value
+        contexts, frequent = shared.value
         logs = {w: math.log10(n + 0.5) for w, n in frequent.items()}
         for batch in batches:
             for i in range(0, len(batch), _TEXTS):
                 part = batch.iloc[i:i + _TEXTS]
                 lines = [tokens(t) for t in part["text"]]
                 n_bytes = np.array([sum(map(len, words)) + max(0, len(words) - 2) for words in lines])
-                likely = tree.log_probabilities(grams(lines)).astype(float)
+                starts, found = np.cumsum(n_bytes) - n_bytes, grams(lines)
+                likely = contexts.log_probabilities(found)
+                open_ = np.flatnonzero(np.isnan(likely))
+                likely[open_] = 0
                 rows = []
                 for words in lines:
                     counted = Counter(words)
@@ -250,18 +294,21 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
                     rows.append((len(words), len(words) - sum(times), sum([n * logs[w] for w, n in counted.items()]), rare, times))
                 yield pd.DataFrame(rows, columns=["n_tokens", "common", "logs", "rare", "times"]).assign(
                     **{c: part[c].to_numpy() for c in ("row", "doc_id", "held_out")}, n_bytes=n_bytes,
-                    score=np.add.reduceat(likely, np.cumsum(n_bytes) - n_bytes))
+                    known_score=np.add.reduceat(likely, starts), open=np.split(found[open_], np.searchsorted(open_, starts[1:])))
 
     scored = stored(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", held_out.alias("held_out"), "text")
                     .mapInPandas(score, f"row bigint, doc_id {dict(docs.dtypes)['doc_id']}, held_out boolean, n_tokens bigint, "
                                         "common bigint, logs double, rare array<binary>, times array<bigint>, "
-                                        "score double, n_bytes bigint"), "scored-texts")
+                                        "known_score double, n_bytes bigint, open array<bigint>"), "scored-texts")
     rare = scored.select("row", F.inline(F.arrays_zip(F.col("rare").alias("word"), "times"))).join(words, "word", "left")
     rest = rare.groupBy(F.col("row").alias("of")).agg(
         F.sum(F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0)).alias("known"),
         F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("rare_logs"))
+    others = (scored.select("row", F.explode("open").alias("gram")).join(in_context, "gram")
+              .groupBy(F.col("row").alias("open_row")).agg(F.sum("log").alias("open_score")))
     norm = float(np.log10(totals["n"] + 0.5 * (totals["v"] + 1)))
-    return scored.join(rest, F.col("row") == F.col("of"), "left").select(
+    return scored.join(rest, F.col("row") == F.col("of"), "left").join(others, F.col("row") == F.col("open_row"), "left").withColumn(
+        "score", F.col("known_score") + F.coalesce("open_score", F.lit(0.0))).select(
         "doc_id", "held_out", "n_tokens", (F.col("common") + F.coalesce("known", F.lit(0))).alias("n_known"),
         F.lit(totals["n"]).cast("long").alias("train_tokens"),
         (F.col("logs") + F.coalesce("rare_logs", F.lit(0.0)) - F.col("n_tokens") * norm).alias("base_score"), "score",
