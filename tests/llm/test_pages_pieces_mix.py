@@ -28,6 +28,14 @@ def test_main_text_drops_template_and_asides(spark):
     assert page_text.main_text(frame.limit(0)).count() == 0
 
 
+def test_names_never_rule_out_the_article():
+    page = """<body class="single no-sidebar"><div id="page" class="has-sidebar"><div class="sidebar">Links</div>
+    <article class="post with-comments"><p>Whole <span class="share">Share</span> text</p><div class="comments"><article>me too</article></div>
+    </article></div>"""
+    assert [b["text"] for b in page_text.text_blocks(page, None)] == ["Whole", "text"]
+    assert [b["text"] for b in page_text.text_blocks('<body class="no-sidebar"><p>Text</p><div class="search">Find</div>', None)] == ["Text"]
+
+
 def test_copies_of_one_article_keep_their_text(spark):
     rows = [(i, f"https://copy.test/{i}", "<body><p>Only text</p></body>") for i in range(9)]
     got = page_text.main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()
