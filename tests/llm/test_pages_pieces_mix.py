@@ -42,6 +42,14 @@ def test_copies_of_one_article_keep_their_text(spark):
     assert {r.text for r in got} == {"Only text"}
 
 
+def test_near_copies_of_one_article_keep_their_text(spark):
+    shared = "The shared paragraph is the longest of this article."
+    rows = [(i, f"https://near.test/{i}", f"<body><p>{shared}</p><p>Also shared</p><p>Edit {i}</p><p>Share this</p></body>") for i in range(9)]
+    rows += [(i, f"https://near.test/{i}", f"<body><p>Article {i}</p><p>on {i}</p><p>and {i}</p><p>Share this</p></body>") for i in range(9, 15)]
+    got = {r.page_id: r.text for r in page_text.main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
+    assert got == {i: f"{shared} Also shared Edit {i}" if i < 9 else f"Article {i} on {i} and {i}" for i in range(15)}
+
+
 def best_score(model, text):
     """The highest sum of scores over all segmentations, position by position."""
     scores = dict(model.pieces.values())
