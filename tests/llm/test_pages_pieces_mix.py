@@ -50,6 +50,14 @@ def test_near_copies_of_one_article_keep_their_text(spark):
     assert got == {i: f"{shared} Also shared Edit {i}" if i < 9 else f"Article {i} on {i} and {i}" for i in range(15)}
 
 
+def test_a_stub_does_not_hide_the_template(spark):
+    rows = [(i, f"https://stub.test/{i}", f"<body><div><h1>Title {i}</h1><p>All the text of article {i}</p><p>Tell your friends</p></div></body>") for i in range(12)]
+    frame = spark.createDataFrame([*rows, (12, "https://stub.test/12", "<p>Moved</p>")], "page_id bigint, url string, html string")
+    got = {r.page_id: r.text for r in page_text.main_text(frame).collect()}
+    assert got == {i: f"Title {i} All the text of article {i}" for i in range(12)} | {12: "Moved"}
+    assert page_text.induce_wrapper(["<p>a", "<div><p>b</div><p>c<ul><li>d"]) == "0:html 1:div 2:p 1:p 1:ul 2:li"
+
+
 def best_score(model, text):
     """The highest sum of scores over all segmentations, position by position."""
     scores = dict(model.pieces.values())
