@@ -148,6 +148,18 @@ def test_surrogates_keep_kind_and_identity(spark):
     assert surrogates.replace_personal_data(frame.limit(0), "key").count() == 0
 
 
+def test_one_value_written_in_several_ways_keeps_one_surrogate(spark):
+    """All numbers, addresses and tokens here are made up."""
+    same = [["4111 1111 1111 1111", "4111-1111-1111-1111", "4111111111111111"], ["+1 (017) 555-7713", "+1 017 555 7713", "+1-017-555-7713"],
+            ["jané.doe@mail.example.org", "JANÉ.DOE@MAIL.EXAMPLE.ORG"], ["04dbebab91ab85687d33eeaaf9ac699e", "04DBEBAB91AB85687D33EEAAF9AC699E"]]
+    frame = spark.createDataFrame([(v,) for values in same for v in values], "value string")
+    got = {r.value: r.surrogate for r in surrogates.assign_surrogates(frame, "key").collect()}
+    assert len(got) == 10
+    for values in same:
+        assert len({re.sub(r"[ ()-]", "", got[v]).lower() for v in values}) == 1
+        assert all(got[v] != v and re.sub(r"\w", "", got[v]) == re.sub(r"\w", "", v) and got[v].isupper() == v.isupper() for v in values)
+
+
 def test_surrogates_are_distinct_where_room_is_short(spark):
     values = spark.range(300).selectExpr("concat(id % 10, '.', id div 10, '.1.1') AS value")
     rows = surrogates.assign_surrogates(values, "key").collect()

@@ -3,7 +3,8 @@
 Each detected value gets a made-up one of the same kind and form: digits for digits, letters
 of the same script and case, valid addresses for addresses, given names of the same gender.
 Surrogates depend on a secret key and the value alone, so a person or account that is named
-in many documents stays one and the same. A check over all values of the corpus gives a new
+in many documents stays one and the same, also where numbers have other separators and
+addresses or hexadecimal tokens are in capitals. A check over all values of the corpus gives a new
 surrogate to any that would equal another surrogate or a real value.
 """
 
@@ -25,10 +26,11 @@ GIVEN_NAMES = (
     "Γιώργος Νίκος Δημήτρης Κώστας Γιάννης".split(),
     "Ελένη Κατερίνα Βασιλική Σοφία Ιωάννα".split(),
 )
-#: Letters and digits that stand in for each other.
-ALPHABETS = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "àáâäãåçèéêëìíîïñòóôöõùúûüß",
-             "ÀÁÂÄÃÅÇÈÉÊËÌÍÎÏÑÒÓÔÖÕÙÚÛÜ", "абвгдежзийклмнопрстуфхцчшщъыьэюяё", "АБВГДЕЖЗИЙКЛМНОПРСТУФХЦЧШЩЪЫЬЭЮЯЁ",
-             "αβγδεζηθικλμνξοπρστυφχψωάέήίόύώς", "ΑΒΓΔΕΖΗΘΙΚΛΜΝΞΟΠΡΣΤΥΦΧΨΩ")
+#: Letters and digits that stand in for each other; capitals follow their small letters.
+ALPHABETS = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "àáâäãåçèéêëìíîïñòóôöõùúûü", "абвгдежзийклмнопрстуфхцчшщъыьэюяё",
+             "αβγδεζηθικλμνξοπρστυφχψωάέήίόύώ")
+_COUNTRY = r"^\+\d{1,3}(?=[ .(-])"
+_HEXADECIMAL = "^(?:[0-9a-f]+|[0-9A-F]+)$"
 _NAME = r"[\p{L}\p{N}-]"
 #: Kinds of personal data, each with what it looks like; the first that fits counts.
 PATTERNS = {
@@ -59,20 +61,32 @@ def _kind(value: Column) -> Column:
     return kind
 
 
+def _entity(kind: Column, value: Column) -> Column:
+    """What all ways to write a value have in common."""
+    country = F.regexp_extract(value, _COUNTRY, 0)
+    return (F.when(kind.isin("card", "number"), F.regexp_replace(value, r"\D", ""))
+            .when(kind == "phone", F.concat(country, F.lit(" "), F.regexp_replace(F.substr(value, F.length(country) + 1), r"\D", "")))
+            .when(kind == "account", F.regexp_replace(value, " ", ""))
+            .when((kind == "email") | (kind == "secret") & value.rlike(_HEXADECIMAL), F.lower(value)).otherwise(value))
+
+
 def _draw(digest: Column, at: Column, size: int) -> Column:
     """A number below ``size`` from four hex digits of a digest, other ones for each ``at``."""
     return (F.conv(F.substr(digest, at * 4 % 124 + 1, F.lit(4)), 16, 10).cast("int") + at) % size
 
 
 def _same_form(value: Column, digest: Column) -> Column:
-    """Each letter and digit replaced by one of its alphabet."""
+    """Each letter and digit replaced by one of its alphabet, whatever stands between them."""
     def other(character: Column, at: Column) -> Column:
+        small = F.lower(character)
+        plain = F.translate(small, "ßς", "sσ")
+        place_in_value = F.length(F.regexp_replace(F.left(value, at), r"[^\p{L}\p{N}]", ""))
         out = character
         for letters in ALPHABETS:
-            place = F.instr(F.lit(letters), character)
-            out = F.when(place > 0, F.substr(F.lit(letters), (place + _draw(digest, at, len(letters))) % len(letters) + 1,
+            place = F.instr(F.lit(letters), plain)
+            out = F.when(place > 0, F.substr(F.lit(letters), (place + _draw(digest, place_in_value, len(letters))) % len(letters) + 1,
                                              F.lit(1))).otherwise(out)
-        return out
+        return F.when(character != small, F.upper(out)).otherwise(out)
     return F.array_join(F.transform(F.split(value, ""), other), "")
 
 
@@ -86,14 +100,14 @@ def _checksum(number: Column) -> Column:
 def surrogate(kind: Column, value: Column, attempt: Column, key: str) -> Column:
     """A value of the same kind and form. Card numbers pass or fail their checksum as before,
     internet addresses stay valid, and e-mail top-level domains and country codes remain."""
-    digest = F.sha2(F.concat_ws("\n", F.lit(key), kind, attempt.cast("string"), value), 512)
+    digest = F.sha2(F.concat_ws("\n", F.lit(key), kind, attempt.cast("string"), _entity(kind, value)), 512)
     form = _same_form(value, digest)
     host = F.array_join(F.transform(F.split(value, r"\."), lambda _, i: _draw(digest, i, 256).cast("string")), ".")
     last = (F.right(form, F.lit(1)).cast("int") + _checksum(value) - _checksum(form) + 10) % 10
     card = F.concat(F.substr(form, F.lit(1), F.length(form) - 1), last.cast("string"))
     domain = F.regexp_extract(value, r"\.[^.]+$", 0)
     email = F.concat(F.substr(form, F.lit(1), F.length(form) - F.length(domain)), domain)
-    country = F.regexp_extract(value, r"^\+\d{1,3}(?=[ .-])", 0)
+    country = F.regexp_extract(value, _COUNTRY, 0)
     phone = F.concat(country, F.substr(form, F.length(country) + 1))
     given = F.substring_index(value, " ", 1)
     new_given = given
@@ -102,29 +116,36 @@ def surrogate(kind: Column, value: Column, attempt: Column, key: str) -> Column:
         new_given = F.when(F.array_contains(known, given), F.get(known, _draw(digest, F.lit(29), len(names)))).otherwise(new_given)
     name = F.concat_ws(" ", new_given, F.substr(form, F.length(given) + 2))
     hexadecimal = F.left(F.concat(digest, F.sha2(digest, 512)), F.length(value))
-    return (F.when((kind == "secret") & value.rlike("^[0-9a-f]+$"), hexadecimal).when(kind == "email", email).when(kind == "address", host).when(kind == "card", card)
+    hexadecimal = F.when(value == F.lower(value), hexadecimal).otherwise(F.upper(hexadecimal))
+    return (F.when((kind == "secret") & value.rlike(_HEXADECIMAL), hexadecimal).when(kind == "email", email).when(kind == "address", host).when(kind == "card", card)
             .when(kind == "phone", phone).when(kind == "name", name).otherwise(form))
 
 
 def assign_surrogates(values: DataFrame, key: str) -> DataFrame:
-    """value, surrogate for the distinct ``values`` (value); no surrogate equals another or
-    any of the values. Values that collide are drawn again until none does."""
-    values = stored(values.distinct().select(_kind(F.col("value")).alias("kind"), "value"), "personal-values")
-    drawn = values.select("kind", "value", F.lit(0).alias("attempt"))
+    """value, surrogate for the distinct ``values`` (value). Ways to write one value get the
+    same surrogate in their own form; no surrogate equals another's or any of the values,
+    however written. Values that collide are drawn again until none does."""
+    values = stored(values.distinct().select(_kind(F.col("value")).alias("kind"), "value")
+                    .withColumn("entity", _entity(F.col("kind"), F.col("value"))), "personal-values")
+    entities = stored(values.groupBy("kind", "entity").agg(F.min("value").alias("value")), "personal-entities")
+    drawn = entities.withColumn("attempt", F.lit(0))
     while True:
-        drawn = stored(drawn.select("kind", "value", "attempt", surrogate(
-            F.col("kind"), F.col("value"), F.col("attempt"), key).alias("surrogate")), "surrogates")
-        first = drawn.groupBy("surrogate").agg(F.min("value").alias("first"), F.count("*").alias("shared")).where("shared > 1")
-        real = values.select(F.col("value").alias("surrogate"), F.lit(None).cast("string").alias("first"))
-        taken = stored(first.select("surrogate", "first").unionByName(real.join(drawn, "surrogate", "left_semi"))
-                       .groupBy("surrogate").agg(F.when(F.count("*") == F.count("first"), F.min("first")).alias("first")),
+        made = _entity(F.col("kind"), surrogate(F.col("kind"), F.col("value"), F.col("attempt"), key))
+        drawn = stored(drawn.select("kind", "entity", "value", "attempt", made.alias("made")), "surrogates")
+        first = drawn.groupBy("made").agg(F.min("value").alias("first"), F.count("*").alias("shared")).where("shared > 1")
+        real = entities.select(F.col("entity").alias("made"), F.lit(None).cast("string").alias("first"))
+        taken = stored(first.select("made", "first").unionByName(real.join(drawn, "made", "left_semi"))
+                       .groupBy("made").agg(F.when(F.count("*") == F.count("first"), F.min("first")).alias("first")),
                        "surrogate-collisions")
         if taken.isEmpty():
-            return drawn.select("value", "surrogate")
+            break
         again = F.col("first").isNull() | (F.col("first") != F.col("value"))
-        clash = taken.withColumnRenamed("surrogate", "of").withColumn("clash", F.lit(True))
-        drawn = (drawn.join(broadcast_measured(clash), F.col("surrogate") == F.col("of"), "left")
-                 .select("kind", "value", (F.col("attempt") + F.when(F.col("clash") & again, 1).otherwise(0)).alias("attempt")))
+        clash = taken.withColumnRenamed("made", "of").withColumn("clash", F.lit(True))
+        drawn = (drawn.join(broadcast_measured(clash), F.col("made") == F.col("of"), "left")
+                 .select("kind", "entity", "value", (F.col("attempt") + F.when(F.col("clash") & again, 1).otherwise(0)).alias("attempt")))
+    attempts = drawn.select("kind", "entity", "attempt")
+    return values.join(broadcast_measured(attempts), ["kind", "entity"]).select(
+        "value", surrogate(F.col("kind"), F.col("value"), F.col("attempt"), key).alias("surrogate"))
 
 
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
