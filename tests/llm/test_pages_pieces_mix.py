@@ -125,6 +125,8 @@ def test_mix_repeats_rows(spark):
     copies = {r.doc_id: r.copies for r in mixing.mix_sources(frame).collect()}
     got = [r.doc_id for r in mixing.take_mix(frame).collect()]
     assert all(got.count(i) == copies[i] for i in range(100)) and mixing.take_mix(frame).columns == frame.columns
+    unnamed = spark.createDataFrame([(None, "a", "x y", 1), (1, "a", "x y", 1)], frame.schema)
+    assert sorted(str(r.doc_id) for r in mixing.take_mix(unnamed).collect()) == ["1", "None"]
     assert mixing.mix_sources(frame.limit(0)).count() == 0 and mixing.take_mix(frame.limit(0)).count() == 0
 
 

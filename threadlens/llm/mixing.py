@@ -71,10 +71,10 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most: int =
 
 def take_mix(docs: DataFrame) -> DataFrame:
     """The rows of the mix, each as often as it is taken, columns unchanged. Rows that
-    share a doc_id are all taken as often as one of them; rows without one are left out."""
+    share a doc_id are all taken as often as one of them, and so are rows without one."""
     copies = stored(mix_sources(docs).where("copies > 0").groupBy(F.col("doc_id").alias("taken_id"))
                     .agg(F.max("copies").cast("int").alias("taken_copies")), "mix-copies")
-    rows = docs.select("doc_id", F.struct("*").alias("row")).join(broadcast_measured(copies), F.col("doc_id") == F.col("taken_id"))
+    rows = docs.select("doc_id", F.struct("*").alias("row")).join(broadcast_measured(copies), F.col("doc_id").eqNullSafe(F.col("taken_id")))
     return rows.select(F.explode(F.array_repeat("row", F.col("taken_copies"))).alias("row")).select("row.*")
 
 
