@@ -130,8 +130,9 @@ def assign_surrogates(values: DataFrame, key: str) -> DataFrame:
     entities = stored(values.groupBy("kind", "entity").agg(F.min("value").alias("value")), "personal-entities")
     drawn = entities.withColumn("attempt", F.lit(0))
     while True:
-        made = _entity(F.col("kind"), surrogate(F.col("kind"), F.col("value"), F.col("attempt"), key))
-        drawn = stored(drawn.select("kind", "entity", "value", "attempt", made.alias("made")), "surrogates")
+        made = surrogate(F.col("kind"), F.col("value"), F.col("attempt"), key)
+        drawn = stored(drawn.select("kind", "entity", "value", "attempt", made.alias("made"))
+                       .withColumn("made", _entity(F.col("kind"), F.col("made"))), "surrogates")
         first = drawn.groupBy("made").agg(F.min("value").alias("first"), F.count("*").alias("shared")).where("shared > 1")
         real = entities.select(F.col("entity").alias("made"), F.lit(None).cast("string").alias("first"))
         taken = stored(first.select("made", "first").unionByName(real.join(drawn, "made", "left_semi"))
