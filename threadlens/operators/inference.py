@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from statistics import NormalDist
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlens.functions import distributions as D
@@ -27,10 +27,14 @@ def _row(spark: SparkSession, values: dict, schema: str) -> DataFrame:
     return spark.createDataFrame([tuple(values.get(n) for n in names)], schema)
 
 
-def _moments(df: DataFrame, value: str) -> dict:
+def measure(df: DataFrame, aggs: dict[str, Column]) -> dict:
+    """Several named aggregates from one scan."""
+    return collect_scalars(df.agg(*[c.alias(name) for name, c in aggs.items()]))
+
+
+def moment_aggs(value: str) -> dict[str, Column]:
     x = F.col(value).cast("double")
-    return collect_scalars(df.agg(F.count(x).alias("n"), F.avg(x).alias("mean"), F.var_pop(x).alias("m2"),
-                                  F.skewness(x).alias("g1"), F.kurtosis(x).alias("g2")))
+    return {"n": F.count(x), "mean": F.avg(x), "m2": F.var_pop(x), "g1": F.skewness(x), "g2": F.kurtosis(x)}
 
 
 def _g1g2(s: dict) -> tuple[float | None, float | None]:
@@ -64,11 +68,12 @@ def _inv(q: float) -> float:
     return NormalDist().inv_cdf(q)
 
 
-def shapiro_wilk(df: DataFrame, col: str, tiebreak: list[str]) -> DataFrame:
+def shapiro_wilk(df: DataFrame, col: str, tiebreak: list[str], mom: dict | None = None) -> DataFrame:
     """W and p by Royston's approximation, with skewness and kurtosis; the weights are
-    a column over the globally ordered values, so W is one distributed sum."""
+    a column over the globally ordered values, so W is one distributed sum. ``mom``:
+    values of :func:`moment_aggs`, measured here if not given."""
     spark = df.sparkSession
-    mom = _moments(df, col)
+    mom = mom or measure(df, moment_aggs(col))
     n = int(mom.get("n") or 0)
     skew, kurt = _g1g2(mom)
     schema = "column string, n bigint, w double, p double, skewness double, kurtosis double"
@@ -139,11 +144,15 @@ def qq_points(df: DataFrame, col: str, tiebreak: list[str]) -> DataFrame:
                       F.lit(fit.get("c")).cast("double").alias("intercept"))
 
 
-def chi2_gof(df: DataFrame, col: str, levels: list[str]) -> DataFrame:
-    """Chi-square against equal shares over ``levels`` (absent levels count 0), Cramer's V."""
+def level_aggs(col: str, levels: list[str]) -> dict[str, Column]:
+    return {f"c{i}": F.count_if(F.col(col).cast("string") == F.lit(lv)) for i, lv in enumerate(levels)}
+
+
+def chi2_gof(df: DataFrame, col: str, levels: list[str], counts: dict | None = None) -> DataFrame:
+    """Chi-square against equal shares over ``levels`` (absent levels count 0), Cramer's V.
+    ``counts``: values of :func:`level_aggs`, measured here if not given."""
     spark = df.sparkSession
-    counts = collect_scalars(df.agg(*[F.count_if(F.col(col).cast("string") == F.lit(lv)).alias(f"c{i}")
-                                      for i, lv in enumerate(levels)]))
+    counts = counts or measure(df, level_aggs(col, levels))
     obs = [int(counts[f"c{i}"] or 0) for i in range(len(levels))]
     n, k = sum(obs), len(levels)
     vals = {"column": col, "n": n, "df": k - 1}
@@ -203,17 +212,20 @@ def _empty_cells(cells: list, n: int) -> float:
     return total
 
 
-def two_group_moments(df: DataFrame, value: str, by: str, a: str, b: str) -> dict:
+def two_group_aggs(value: str, by: str, a: str, b: str) -> dict[str, Column]:
     x = F.col(value).cast("double")
     g = F.col(by).cast("string")
     xa, xb = F.when(g == F.lit(a), x), F.when(g == F.lit(b), x)
-    return collect_scalars(df.agg(F.count(xa).alias("n_a"), F.count(xb).alias("n_b"), F.avg(xa).alias("mean_a"),
-                                  F.avg(xb).alias("mean_b"), F.var_samp(xa).alias("var_a"), F.var_samp(xb).alias("var_b")))
+    return {"n_a": F.count(xa), "n_b": F.count(xb), "mean_a": F.avg(xa), "mean_b": F.avg(xb), "var_a": F.var_samp(xa),
+            "var_b": F.var_samp(xb)}
 
 
 def welch_t(df: DataFrame, value: str, by: str, a: str, b: str) -> DataFrame:
-    spark = df.sparkSession
-    s = two_group_moments(df, value, by, a, b)
+    return welch_from(df.sparkSession, measure(df, two_group_aggs(value, by, a, b)))
+
+
+def welch_from(spark: SparkSession, s: dict) -> DataFrame:
+    """Welch's test from the values of :func:`two_group_aggs`."""
     na, nb = int(s["n_a"] or 0), int(s["n_b"] or 0)
     vals = {"n_a": na, "n_b": nb, "mean_a": s["mean_a"], "mean_b": s["mean_b"]}
     if na >= 2 and nb >= 2 and ((s["var_a"] or 0) > 0 or (s["var_b"] or 0) > 0):
@@ -224,9 +236,9 @@ def welch_t(df: DataFrame, value: str, by: str, a: str, b: str) -> DataFrame:
     return out.select("*", D.t_two_sided(F.col("t"), F.col("df")).alias("p"))
 
 
-def cohens_d_value(df: DataFrame, value: str, by: str, a: str, b: str) -> float | None:
-    """Mean difference of group a minus group b over the pooled sample deviation."""
-    s = two_group_moments(df, value, by, a, b)
+def cohens_d_from(s: dict) -> float | None:
+    """Mean difference of group a minus group b over the pooled sample deviation, from the
+    values of :func:`two_group_aggs`."""
     na, nb = int(s["n_a"] or 0), int(s["n_b"] or 0)
     if na + nb >= 3 and na >= 1 and nb >= 1:
         va = s["var_a"] if na >= 2 else 0.0
@@ -238,7 +250,7 @@ def cohens_d_value(df: DataFrame, value: str, by: str, a: str, b: str) -> float
 
 
 def cohens_d(df: DataFrame, value: str, by: str, a: str, b: str) -> DataFrame:
-    out = _row(df.sparkSession, {"d": cohens_d_value(df, value, by, a, b)}, "d double")
+    out = _row(df.sparkSession, {"d": cohens_d_from(measure(df, two_group_aggs(value, by, a, b)))}, "d double")
     return out.select(round_even("d", 3).alias("d"),
                       F.when(F.col("d").isNull(), None).when(F.abs("d") < 0.5, "small")
                       .when(F.abs("d") < 0.8, "medium").otherwise("large").alias("size"))
@@ -274,32 +286,37 @@ def mann_whitney(df: DataFrame, value: str, by: str, a: str, b: str) -> DataFram
 
 
 def anova_parts(df: DataFrame, value: str, by: str) -> dict:
-    """Number of groups and values, and the sums of squares between and within groups."""
+    """Number of groups and values, and the sums of squares between and within groups. The
+    table is scanned once; the mean of all comes from the stored groups."""
     x = F.col(value).cast("double")
     kept = df.where(x.isNotNull() & F.col(by).isNotNull()).select(x.alias("x"), F.col(by).cast("string").alias("level"))
-    grand = collect_scalars(kept.agg(F.avg("x").alias("mean"))).get("mean")
+    per = stored(kept.groupBy("level").agg(F.count("x").alias("n"), F.avg("x").alias("mean"), F.var_pop("x").alias("m2")), "group-moments")
+    grand = measure(per, {"mean": F.sum(F.col("n") * F.col("mean")) / F.sum("n")}).get("mean")
     if grand is None:
         return {"k": 0, "n": 0}
-    per = kept.groupBy("level").agg(F.count("x").alias("n"), F.avg("x").alias("mean"), F.var_pop("x").alias("m2"))
     apart = F.col("mean") - F.lit(grand)
-    sums = collect_scalars(per.agg(F.count("*").alias("k"), F.sum("n").alias("n"), F.sum(F.col("n") * apart * apart).alias("ssb"),
-                                   F.sum(F.col("n") * F.col("m2")).alias("ssw")))
+    sums = measure(per, {"k": F.count("*"), "n": F.sum("n"), "ssb": F.sum(F.col("n") * apart * apart), "ssw": F.sum(F.col("n") * F.col("m2"))})
     return {"k": int(sums["k"]), "n": int(sums["n"]), "ssb": sums["ssb"], "ssw": sums["ssw"]}
 
 
 def anova_oneway(df: DataFrame, value: str, by: str) -> DataFrame:
-    s = anova_parts(df, value, by)
+    return anova_from(df.sparkSession, anova_parts(df, value, by))
+
+
+def anova_from(spark: SparkSession, parts: dict) -> DataFrame:
+    """The F test from the values of :func:`anova_parts`."""
+    s = dict(parts)
     k, n = s["k"], s["n"]
     if k >= 2 and n > k and s.get("ssw", 0) > 0:
         s["f"] = (s["ssb"] / (k - 1)) / (s["ssw"] / (n - k))
-    out = _row(df.sparkSession, s, "k int, n bigint, f double, ssb double, ssw double")
+    out = _row(spark, s, "k int, n bigint, f double, ssb double, ssw double")
     p = D.f_upper_tail(F.col("f"), F.lit(float(k - 1)), F.lit(float(n - k)))
     return out.select("k", "n", "f", p.alias("p"), "ssb", "ssw")
 
 
-def eta_squared_value(df: DataFrame, value: str, by: str) -> float | None:
-    """Between-group over total sum of squares; 0 when the total is 0."""
-    s = anova_parts(df, value, by)
+def eta_squared_from(s: dict) -> float | None:
+    """Between-group over total sum of squares, from the values of :func:`anova_parts`; 0
+    when the total is 0."""
     if s["n"] > 0:
         sst = s["ssb"] + s["ssw"]
         return s["ssb"] / sst if sst > 0 else 0.0
@@ -307,7 +324,7 @@ def eta_squared_value(df: DataFrame, value: str, by: str) -> float | None:
 
 
 def eta_squared(df: DataFrame, value: str, by: str) -> DataFrame:
-    out = _row(df.sparkSession, {"eta2": eta_squared_value(df, value, by)}, "eta2 double")
+    out = _row(df.sparkSession, {"eta2": eta_squared_from(anova_parts(df, value, by))}, "eta2 double")
     return out.select(round_even("eta2", 3).alias("eta2"),
                       F.when(F.col("eta2").isNull(), None).when(F.col("eta2") < 0.06, "small")
                       .when(F.col("eta2") < 0.14, "medium").otherwise("large").alias("size"))

@@ -3,7 +3,9 @@ hypothesis-test suite with its corrections."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlens.functions.distributions import stars
@@ -17,7 +19,7 @@ from threadlens.operators.sequence import sequential_id
 from threadlens.operators.sizing import collect_bounded
 from threadlens.plans.clean import cleaned_table
 from threadlens.plans.store import materialized
-from threadlens.session import new_work_dir
+from threadlens.session import new_work_dir, stored
 from threadlens.sources.sinks import write_parquet
 from threadlens.sources.tables import read_table
 
@@ -64,19 +66,13 @@ def corr_matrix(spark: SparkSession, root: str) -> DataFrame:
 def conditional_corr_of(df: DataFrame, x: str, y: str, by: str) -> DataFrame:
     """All three coefficients overall (group ALL) and per level, 3 decimals."""
     long = C.with_overall(df, x, y, by).checkpoint(eager=True)
-    spark = df.sparkSession
     methods = ("pearson", "spearman", "kendall")
-    results = run_all([lambda m=m: C.correlation_grouped(long, m).select(C.G, "n", "value").collect() for m in methods])
-    values: dict = {}
-    for m, rows in zip(methods, results):
-        for r in rows:
-            values.setdefault(r[C.G], {"n": r["n"]})[m] = r["value"]
-    joined = spark.createDataFrame([(g, v["n"], v.get("pearson"), v.get("spearman"), v.get("kendall"))
-                                    for g, v in values.items()],
-                                   "_g_pearson string, n bigint, pearson double, spearman double, kendall double")
-    out = joined.select(F.coalesce(F.col("_g_pearson"), F.lit("ALL")).alias("group"),
-                        F.col("_g_pearson").isNull().alias("_all"), "n",
-                        *[F.when(F.col("n") >= 3, round_even(m, 3)).alias(m) for m in ("pearson", "spearman", "kendall")])
+    each = run_all([lambda m=m: stored(C.correlation_grouped(long, m).select(C.G, "n", F.col("value").alias(m)), f"grouped-{m}")
+                    for m in methods])
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), each)
+    joined = stacked.groupBy(C.G).agg(F.max("n").alias("n"), *[F.max(m).alias(m) for m in methods])
+    out = joined.select(F.coalesce(C.G, F.lit("ALL")).alias("group"), F.col(C.G).isNull().alias("_all"), "n",
+                        *[F.when(F.col("n") >= 3, round_even(m, 3)).alias(m) for m in methods])
     ranked = sequential_id(out, [~F.col("_all"), -F.col("n"), "group"], out="_r")
     return ranked.select("group", (F.col("_r") - 1).cast("int").alias("group_rank"), "n", "pearson", "spearman", "kendall")
 
@@ -231,8 +227,25 @@ RESULT_SCHEMA = ("hypothesis_id string, test string, statistic_name string, stat
                  "alpha double, reject boolean, effect_name string, effect double")
 
 
-def _one_test(df: DataFrame, spec) -> DataFrame:
-    """statistic_name, statistic, p, effect_name, effect for one declared test."""
+def _gof_levels(spec: dict) -> list[str]:
+    return [lv for lv in (spec["level_a"], spec["level_b"]) if lv is not None] or ["positive", "negative", "mixed"]
+
+
+def _shared_aggs(spec: dict, columns: list[str]) -> dict[str, Column]:
+    """What a declared test needs of a plain aggregate of the table."""
+    t, a, b = spec["test"], spec["column_a"], spec["column_b"]
+    if any(c is not None and c not in columns for c in (a, b)):
+        return {}
+    if t == "shapiro_wilk":
+        return I.moment_aggs(a)
+    if t == "chi2_gof":
+        return I.level_aggs(a, _gof_levels(spec))
+    return I.two_group_aggs(a, b, spec["level_a"], spec["level_b"]) if t == "welch_t" else {}
+
+
+def _one_test(df: DataFrame, spec: dict, measured: dict) -> DataFrame:
+    """statistic_name, statistic, p, effect_name, effect for one declared test; ``measured``
+    holds the values of its :func:`_shared_aggs`."""
     t, a, b, la, lb = spec["test"], spec["column_a"], spec["column_b"], spec["level_a"], spec["level_b"]
     cols = set(df.columns)
     needed = [c for c in (a, b) if c is not None]
@@ -246,24 +259,22 @@ def _one_test(df: DataFrame, spec) -> DataFrame:
     if stat_name is None or any(c not in cols for c in needed):
         res = empty
     elif t == "shapiro_wilk":
-        res = I.shapiro_wilk(df, a, KEY).select(F.col("w").alias("statistic"), "p", F.lit(None).cast("double").alias("effect"))
+        res = I.shapiro_wilk(df, a, KEY, measured).select(F.col("w").alias("statistic"), "p", F.lit(None).cast("double").alias("effect"))
     elif t == "chi2_gof":
-        levels = [lv for lv in (la, lb) if lv is not None] or ["positive", "negative", "mixed"]
-        res = I.chi2_gof(df, a, levels).select(F.col("chi2").alias("statistic"), "p", F.col("v").alias("effect"))
+        res = I.chi2_gof(df, a, _gof_levels(spec), measured).select(F.col("chi2").alias("statistic"), "p", F.col("v").alias("effect"))
     elif t == "chi2_independence":
         res = I.chi2_independence(df, a, b).select(F.col("chi2").alias("statistic"), "p", F.col("v").alias("effect"))
     elif t in ("pearson", "spearman", "kendall"):
         res = correlation(df, a, b, t).select(F.col("value").alias("statistic"), "p", F.lit(None).cast("double").alias("effect"))
     elif t == "welch_t":
-        d = I.cohens_d_value(df, a, b, la, lb)
-        res = I.welch_t(df, a, b, la, lb).select(F.col("t").alias("statistic"), "p",
-                                                 F.lit(d).cast("double").alias("effect"))
+        res = I.welch_from(spark, measured).select(F.col("t").alias("statistic"), "p",
+                                                   F.lit(I.cohens_d_from(measured)).cast("double").alias("effect"))
     elif t == "mann_whitney":
         res = I.mann_whitney(df, a, b, la, lb).select(F.col("u").alias("statistic"), "p", F.lit(None).cast("double").alias("effect"))
     elif t == "anova_oneway":
-        e = I.eta_squared_value(df, a, b)
-        res = I.anova_oneway(df, a, b).select(F.col("f").alias("statistic"), "p",
-                                              F.lit(e).cast("double").alias("effect"))
+        parts = I.anova_parts(df, a, b)
+        res = I.anova_from(spark, parts).select(F.col("f").alias("statistic"), "p",
+                                                F.lit(I.eta_squared_from(parts)).cast("double").alias("effect"))
     else:
         res = I.kruskal_wallis(df, a, b, 1).select(F.col("h").alias("statistic"), "p", F.lit(None).cast("double").alias("effect"))
     alpha = float(spec["alpha"])
@@ -277,9 +288,14 @@ def _one_test(df: DataFrame, spec) -> DataFrame:
 
 
 def run_suite(df: DataFrame, specs: DataFrame) -> DataFrame:
-    """One result row per declared test; the collected results form a small local table."""
-    specs_rows = [s.asDict() for s in collect_bounded(specs.orderBy("hypothesis_id"), 10_000, "test_specs")]
-    results = run_all([lambda spec=spec: _one_test(df, spec).collect() for spec in specs_rows])
+    """One result row per declared test; the collected results form a small local table.
+    One aggregate collects the counts and moments that the tests need; only tests that rank
+    or group the rows scan the table themselves."""
+    declared = [s.asDict() for s in collect_bounded(specs.orderBy("hypothesis_id"), 10_000, "test_specs")]
+    shared = {f"{i}:{name}": c for i, spec in enumerate(declared) for name, c in _shared_aggs(spec, df.columns).items()}
+    values = I.measure(df, shared) if shared else {}
+    measured = [{name.partition(":")[2]: v for name, v in values.items() if name.startswith(f"{i}:")} for i in range(len(declared))]
+    results = run_all([lambda spec=spec, m=m: _one_test(df, spec, m).collect() for spec, m in zip(declared, measured)])
     rows = [row for part in results for row in part]
     return df.sparkSession.createDataFrame(rows, RESULT_SCHEMA)
 
