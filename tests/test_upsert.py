@@ -54,9 +54,26 @@ def test_earlier_snapshot_that_arrives_later_replaces_the_row(spark, tmp_root):
     store = DedupStore(spark, os.path.join(tmp_root, "store3"), jobs.STORE_COLUMNS)
     assert store.apply(0, jobs.flatten_batch(_record(spark, 5, ["u1", "u2", "u3"]), known))
     before = {r.url: r.discussion_id for r in store.table().collect()}
-    folders = store.bucket_folders()
+    folders = store.folders()
     assert store.apply(1, jobs.flatten_batch(_record(spark, 9, ["u1"]), later))
     after = {r.url: (r.snapshot_id, r.discussion_id) for r in store.table().collect()}
     assert after == {"u1": (9, before["u1"]), "u2": (5, before["u2"]), "u3": (5, before["u3"])}
-    assert len(set(folders) & set(store.bucket_folders())) == len(folders) - 1, "only the touched bucket is written"
+    assert store.folders()[:-1] == folders, "what is stored isn't rewritten"
     assert {r.snapshot_id for r in store.applied_snapshots().collect()} == {5, 9}
+
+
+def test_many_small_batches_are_merged_now_and_then(spark, tmp_root):
+    """Made-up records: twenty snapshots deliver one thread of their own and one that all have."""
+    path = os.path.join(tmp_root, "store4")
+    labels = spark.createDataFrame([(i, "day1") for i in range(20)], "snapshot_id bigint, label string")
+    ids = {}
+    for i in reversed(range(20)):
+        store = DedupStore(spark, path, jobs.STORE_COLUMNS)
+        assert store.apply(i, jobs.flatten_batch(_record(spark, i, [f"u{i}", "all"]), labels))
+        rows = {r.url: (r.snapshot_id, r.discussion_id) for r in store.table().collect()}
+        assert len(rows) == 21 - i and rows["all"][0] == i
+        ids = {u: ids.get(u, number) for u, (_, number) in rows.items()}
+        assert {u: number for u, (_, number) in rows.items()} == ids and len(set(ids.values())) == len(ids)
+    assert len(store.folders()) < 8 and store.applied_batches() == set(range(20))
+    stored = sum(spark.read.parquet(f).count() for f in store.folders())
+    assert stored < 40, "merged additions hold the shared thread once"
