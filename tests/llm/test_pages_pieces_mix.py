@@ -2,6 +2,7 @@
 
 import os
 import re
+import time
 
 import pytest
 
@@ -36,6 +37,28 @@ def test_names_never_rule_out_the_article():
     assert [b["text"] for b in page_text.text_blocks('<body class="no-sidebar"><p>Text</p><div class="search">Find</div>', None)] == ["Text"]
 
 
+@pytest.mark.parametrize("page", [
+    '<body><form id="aspnetForm"><div>Menu</div><article><p>{}</p></article></form>',
+    '<body><form id="aspnetForm"><div class="menu">Menu</div><p>{}</p><form class="search">Find</form></form>',
+    '<body><h1 class="site-header">Site</h1><div class="widget Blog"><div class="post"><p>{}</p><div class="share">Share</div></div></div>',
+    '<body><div class="post social-policy"><p>{}</p></div>',
+    '<body><p>{}</p><div class="comments">' + "<p>Me too, and I have much to say about it.</p>" * 20 + "</div>",
+])
+def test_forms_and_names_never_take_most_of_the_text(page):
+    article = "The council met on Monday and talked about the new bridge for hours. " * 4
+    assert [b["text"] for b in page_text.text_blocks(page.format(article), None)] == [article.strip()]
+
+
+def test_long_lists_are_aligned_quickly():
+    pages = ["<body><table>" + "".join(f"<tr><td>{i}<td><p>{i * k}</p></tr>" for i in range(10_000)) + f"</table><p>End {k}" for k in (2, 3)]
+    started = time.process_time()
+    wrapper = page_text.induce_wrapper(pages)
+    induced = time.process_time()
+    blocks = page_text.text_blocks(pages[0], wrapper)
+    assert len(blocks) == 20_001 and len({b["slot"] for b in blocks}) == 20_001 and blocks[-1]["text"] == "End 2"
+    assert induced - started < 5 and time.process_time() - induced < 3, "near-linear time, with room for slow machines"
+
+
 def test_copies_of_one_article_keep_their_text(spark):
     rows = [(i, f"https://copy.test/{i}", "<body><p>Only text</p></body>") for i in range(9)]
     got = page_text.main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()

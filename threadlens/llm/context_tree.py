@@ -28,7 +28,7 @@ from threadlens.session import stored
 #: Longest context in bytes.
 DEPTH = 5
 #: Most bytes in context whose log-probabilities every worker holds.
-COMMON_GRAMS = 1_000_000
+COMMON_GRAMS = 400_000
 #: Contexts that share so many last bytes are mixed in one task.
 _SHARED = 3
 #: Frequent words whose counts every worker holds, and the most bytes in one of them.
@@ -105,8 +105,8 @@ def _mix(keys: np.ndarray, zeros: np.ndarray, ones: np.ndarray, extended: np.nda
     return mixture, left, (keys, zeros, ones, extended)
 
 
-def _whole_contexts(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """gram and n of rows in order of their last bytes, never parted where these are equal."""
+def _whole_contexts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Rows in order of the last bytes of ``gram``, never parted where these are equal."""
     waiting, rows = [], 0
     for batch in batches:
         if not len(batch):
@@ -114,28 +114,26 @@ def _whole_contexts(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarra
         ends = batch["gram"].to_numpy() >> 8 & (1 << 8 * _SHARED) - 1
         last = int(np.searchsorted(ends, ends[-1]))
         if last and rows + last > _MIXED:
-            whole = pd.concat([*waiting, batch.iloc[:last]])
-            yield whole["gram"].to_numpy(), whole["n"].to_numpy()
+            yield pd.concat([*waiting, batch.iloc[:last]])
             waiting, rows, batch = [], 0, batch.iloc[last:]
         waiting.append(batch)
         rows += len(batch)
     if waiting:
-        whole = pd.concat(waiting)
-        yield whole["gram"].to_numpy(), whole["n"].to_numpy()
+        yield pd.concat(waiting)
 
 
 def context_logs(counted: DataFrame) -> DataFrame:
-    """gram, log: log10 of each byte's probability after its context, for the distinct rows of
-    ``counted`` (gram as from :func:`grams`, n in the training text, or 0); stored. All rows
+    """gram, times, log: log10 of each byte's probability after its context, for the distinct rows
+    of ``counted`` (gram as from :func:`grams`, n in the training text, or 0, times); stored. All rows
     take part in the mixture. The driver gets the decisions after the last two bytes, of
     which there are at most 255 for each of 65,536 contexts."""
     ends = F.shiftright("gram", 8).bitwiseAND(F.lit((1 << 8 * _SHARED) - 1))
-    dealt = (counted.select("gram", "n", ends.alias("ends")).repartition("ends").sortWithinPartitions("ends")
-             .select("gram", "n"))
+    dealt = (counted.select("gram", "n", "times", ends.alias("ends")).repartition("ends").sortWithinPartitions("ends")
+             .select("gram", "n", "times"))
 
     def shorter(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for found, n in _whole_contexts(batches):
-            for keys, zeros, ones, _, _ in _decisions(found, n):
+        for rows in _whole_contexts(batches):
+            for keys, zeros, ones, _, _ in _decisions(rows["gram"].to_numpy(), rows["n"].to_numpy()):
                 above = _mix(keys, zeros, ones, np.zeros(len(keys)), DEPTH, _SHARED)[2]
                 yield pd.DataFrame(dict(zip(("key", "zeros", "ones", "extended"), above)))
 
@@ -148,15 +146,15 @@ def context_logs(counted: DataFrame) -> DataFrame:
 
     def logs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tops, mixtures = shared.value
-        for found, n in _whole_contexts(batches):
-            out = np.zeros(len(found))
-            for keys, zeros, ones, at, one in _decisions(found, n):
+        for rows in _whole_contexts(batches):
+            found, out = rows["gram"].to_numpy(), np.zeros(len(rows))
+            for keys, zeros, ones, at, one in _decisions(found, rows["n"].to_numpy()):
                 place = np.searchsorted(tops, keys >> 8 * (DEPTH - _SHARED + 1))
                 likely = mixtures[0][place] + mixtures[1][place] * _mix(keys, zeros, ones, np.zeros(len(keys)), DEPTH, _SHARED)[0]
                 out += np.log10(np.where(one == 1, likely[at], 1 - likely[at]))
-            yield pd.DataFrame({"gram": found, "log": out})
+            yield pd.DataFrame({"gram": found, "times": rows["times"].to_numpy(), "log": out})
 
-    return stored(dealt.mapInPandas(logs, "gram bigint, log double"), "context-logs")
+    return stored(dealt.mapInPandas(logs, "gram bigint, times bigint, log double"), "context-logs")
 
 
 class CommonLogs:
@@ -270,7 +268,7 @@ def score_texts(docs: DataFrame, held_out: Column, common_grams: int = COMMON_GR
     common = dict(zip(map(bytes, frequent["word"]), frequent["n"].tolist()))
     counted = count_bytes(docs.select("text", held_out.alias("held_out")))
     in_context = context_logs(counted)
-    table = in_context.join(_frequent(counted, "times", common_grams).select("gram"), "gram").toPandas().sort_values("gram")
+    table = _frequent(in_context, "times", common_grams).select("gram", "log").toPandas().sort_values("gram")
     shared = spark.sparkContext.broadcast((CommonLogs(table["gram"].to_numpy(np.int64), table["log"].to_numpy(float)), common))
     del table, frequent
 
@@ -286,6 +284,7 @@ def score_texts(docs: DataFrame, held_out: Column, common_grams: int = COMMON_GR
                 likely = contexts.log_probabilities(found)
                 open_ = np.flatnonzero(np.isnan(likely))
                 likely[open_] = 0
+                others = [np.unique(g, return_counts=True) for g in np.split(found[open_], np.searchsorted(open_, starts[1:]))]
                 rows = []
                 for words in lines:
                     counted = Counter(words)
@@ -294,18 +293,18 @@ def score_texts(docs: DataFrame, held_out: Column, common_grams: int = COMMON_GR
                     rows.append((len(words), len(words) - sum(times), sum([n * logs[w] for w, n in counted.items()]), rare, times))
                 yield pd.DataFrame(rows, columns=["n_tokens", "common", "logs", "rare", "times"]).assign(
                     **{c: part[c].to_numpy() for c in ("row", "doc_id", "held_out")}, n_bytes=n_bytes,
-                    known_score=np.add.reduceat(likely, starts), open=np.split(found[open_], np.searchsorted(open_, starts[1:])))
+                    known_score=np.add.reduceat(likely, starts), open=[g for g, _ in others], open_times=[n for _, n in others])
 
     scored = stored(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", held_out.alias("held_out"), "text")
                     .mapInPandas(score, f"row bigint, doc_id {dict(docs.dtypes)['doc_id']}, held_out boolean, n_tokens bigint, "
                                         "common bigint, logs double, rare array<binary>, times array<bigint>, "
-                                        "known_score double, n_bytes bigint, open array<bigint>"), "scored-texts")
+                                        "known_score double, n_bytes bigint, open array<bigint>, open_times array<bigint>"), "scored-texts")
     rare = scored.select("row", F.inline(F.arrays_zip(F.col("rare").alias("word"), "times"))).join(words, "word", "left")
     rest = rare.groupBy(F.col("row").alias("of")).agg(
         F.sum(F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0)).alias("known"),
         F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("rare_logs"))
-    others = (scored.select("row", F.explode("open").alias("gram")).join(in_context, "gram")
-              .groupBy(F.col("row").alias("open_row")).agg(F.sum("log").alias("open_score")))
+    others = (scored.select("row", F.inline(F.arrays_zip(F.col("open").alias("gram"), "open_times"))).join(in_context.select("gram", "log"), "gram")
+              .groupBy(F.col("row").alias("open_row")).agg(F.sum(F.col("log") * F.col("open_times")).alias("open_score")))
     norm = float(np.log10(totals["n"] + 0.5 * (totals["v"] + 1)))
     return scored.join(rest, F.col("row") == F.col("of"), "left").join(others, F.col("row") == F.col("open_row"), "left").withColumn(
         "score", F.col("known_score") + F.coalesce("open_score", F.lit(0.0))).select(
