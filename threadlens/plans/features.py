@@ -104,6 +104,12 @@ def measured_effects(transformed: DataFrame) -> list[tuple]:
             ("encode", "group_rare", "emotion_group_v2", f"{m['rare']} rows of {m['rare_levels']} levels became rare")]
 
 
+def _pruned(encoded: DataFrame) -> tuple[list[tuple[str, str, float]], list[str]]:
+    """Redundant columns with their partner and correlation, and columns of hardly any variance."""
+    low = FE.low_variance(encoded, _numeric_candidates(encoded) + _boolean_columns(encoded))
+    return FE.prune_correlated(encoded, _numeric_candidates(encoded), PRIORITY), [c for c, _, drop in low if drop]
+
+
 def build_ml_ready(spark: SparkSession, root: str) -> tuple[DataFrame, list[tuple]]:
     """The model-ready table and its audit rows (category, action, target, effect)."""
     cleaned = cleaned_table(spark, root)
@@ -116,10 +122,9 @@ def build_ml_ready(spark: SparkSession, root: str) -> tuple[DataFrame, list[tupl
     log += measured_effects(transformed)
     encoded, hot = FE.one_hot_wide(transformed, ONE_HOT_COLUMNS)
     log.append(("encode", "one_hot", ", ".join(ONE_HOT_COLUMNS), f"{len(hot)} boolean columns"))
-    dropped = FE.prune_correlated(encoded, _numeric_candidates(encoded), PRIORITY)
+    dropped, low = _pruned(encoded)
     for d, k, r in dropped:
         log.append(("select", "drop_correlated", d, f"|r| = {r:.4f} with {k}"))
-    low = [c for c, _, drop in FE.low_variance(encoded, _numeric_candidates(encoded) + _boolean_columns(encoded)) if drop]
     for c in low:
         log.append(("select", "drop_low_variance", c, "share of one value beyond 99%"))
     to_drop = {d for d, _, _ in dropped} | set(low) | set(TEXT_COLUMNS)
@@ -144,6 +149,44 @@ def ml_ready_table(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(ready.schema).parquet(f"{out}/table")
 
 
+def column_fates(spark: SparkSession, root: str) -> list[tuple[str, str, str | None, int | None]]:
+    """For each column before selection, in order: its name in the encoded table, its exact
+    name (encoded levels as they are), why it is dropped, and the rows where an encoded
+    level is true."""
+    transformed = transformed_table(spark, root)
+    encoded, hot = FE.one_hot_wide(transformed, ONE_HOT_COLUMNS)
+    exact = dict(zip(hot, [f"{c}_{level}" for c, levels in FE.levels_of(transformed, ONE_HOT_COLUMNS).items() for level in levels]))
+    true_rows = collect_scalars(encoded.agg(F.lit(0).alias("_"), *[F.count_if(c).alias(f"n{i}") for i, c in enumerate(hot)]))
+    counts = {c: true_rows[f"n{i}"] for i, c in enumerate(hot)}
+    redundant, low = _pruned(encoded)
+    fates = dict.fromkeys(TEXT_COLUMNS, "text") | dict.fromkeys(low, "low_variance") | {d: "redundant" for d, _, _ in redundant}
+    return ([(c, exact.get(c, c), fates.get(c), counts.get(c)) for c in encoded.columns]
+            + [(f"theme_pc{i}", f"theme_pc{i}", None, None) for i in (1, 2, 3)])
+
+
+def write_exact_names(ready: DataFrame, names: list[str], path: str) -> None:
+    """Write the table under names that may differ only in case."""
+    spark = ready.sparkSession
+    before = spark.conf.get("spark.sql.caseSensitive")
+    spark.conf.set("spark.sql.caseSensitive", "true")
+    try:
+        write_parquet(ready.toDF(*names), path)
+    finally:
+        spark.conf.set("spark.sql.caseSensitive", before)
+
+
+def ml_ready_table_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Each column that the model-ready table could have, with its place or why it is
+    dropped; writes the table with exactly the kept columns."""
+    fates = column_fates(spark, root)
+    ready, _ = build_ml_ready(spark, root)
+    kept = [name for _, name, dropped, _ in fates if dropped is None]
+    write_exact_names(ready.select(*[c for c, _, dropped, _ in fates if dropped is None]), kept, new_work_dir(spark, "ml-ready-exact"))
+    places = {name: i for i, name in enumerate(kept, 1)}
+    return spark.createDataFrame([(name, places.get(name), dropped, n) for _, name, dropped, n in fates],
+                                 "column string, position int, dropped_for string, true_rows bigint")
+
+
 def audit_frame(spark: SparkSession, log: list[tuple]) -> DataFrame:
     rows = [(i + 1, *entry) for i, entry in enumerate(log)]
     df = spark.createDataFrame(rows, "step int, category string, action string, target string, effect string")
