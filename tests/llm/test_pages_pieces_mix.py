@@ -1,10 +1,13 @@
 """Page text, vocabulary pieces, source mixing and surrogates on rows made up for these tests."""
 
+import math
 import os
 import re
 import time
 
+import numpy as np
 import pytest
+import xxhash
 
 from threadlens.llm import mixing, page_text, pieces, surrogates
 
@@ -141,6 +144,28 @@ def test_mix_meets_targets(spark):
         assert abs(taken[s] - target[s]) <= max(40, 0.02 * target[s])
 
 
+def test_copies_follow_the_running_sum(spark):
+    """Every document's copies from plain running sums over its whole source."""
+    rng = np.random.default_rng(9)
+    rows = [(i, s, " ".join("w" * int(n))) for i, (s, n) in enumerate(zip(rng.choice(["a", "b", "c"], 400, p=[0.2, 0.1, 0.7]), rng.integers(0, 30, 400)))]
+    got = {r.doc_id: r for r in mixing.mix_sources(spark.createDataFrame(rows, "doc_id bigint, source string, text string")).collect()}
+
+    def hashed(value, seed=42):
+        return xxhash.xxh64_intdigest(value, seed=seed)
+
+    def signed(value):
+        return value - (1 << 64) if value >> 63 else value
+
+    for source in "abc":
+        docs = sorted(((len(t.split()), signed(hashed(i.to_bytes(8, "little"))), i) for i, s, t in rows if s == source))
+        target, size = got[docs[0][2]].target, sum(n for n, _, _ in docs)
+        each = min(target / size, 3)
+        offset = signed(hashed((42).to_bytes(4, "little"), hashed(source.encode()))) % (1 << 30) / (1 << 30)
+        for place, (n, _, i) in enumerate(docs, 1):
+            copies = math.floor(place * each + offset) - math.floor((place - 1) * each + offset)
+            assert (got[i].copies, got[i].taken, got[i].source_size) == (copies, copies * n, size)
+
+
 def test_mix_repeats_rows(spark):
     frame = spark.createDataFrame([(i, "a" if i < 90 else "b", "x y", 1) for i in range(100)], "doc_id int, source string, text string, taken_copies int")
     copies = {r.doc_id: r.copies for r in mixing.mix_sources(frame).collect()}

@@ -100,8 +100,9 @@ class Chain:
 def fit_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str] = CATEGORIES,
               train_rows: int = TRAIN_ROWS) -> Chain:
     """Fit the chain on ``docs`` (doc_id, text) that ``labels`` (doc_id and a 0/1 column for
-    each category) covers in full; on ``train_rows`` of them if there are more."""
-    chosen = (labels.select("doc_id", *categories).dropna().dropDuplicates(["doc_id"])
+    each category) covers in full; on ``train_rows`` of them if there are more. Where several
+    labels of a document disagree, 1 counts."""
+    chosen = (labels.select("doc_id", *categories).dropna().groupBy("doc_id").agg(*[F.max(c).alias(c) for c in categories])
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(train_rows))
     sample = stored(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "toxicity-sample")
     kinds = [F.col(c).cast("int").alias(c) for c in categories]
