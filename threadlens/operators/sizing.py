@@ -27,8 +27,9 @@ def measured_bytes(df: DataFrame) -> int:
 
 
 def broadcast_measured(df: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Mark a stored table for broadcast if its measured size is within ``limit``."""
-    return F.broadcast(df) if measured_bytes(df) <= limit else df
+    """Mark a stored table for broadcast if its measured size is within ``limit``. Tables whose
+    files are far too large, compressed as they are, aren't read for that."""
+    return F.broadcast(df) if estimated_bytes(df) <= 16 * limit and measured_bytes(df) <= limit else df
 
 
 def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list:

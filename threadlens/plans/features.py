@@ -142,13 +142,26 @@ def build_ml_ready(spark: SparkSession, root: str) -> tuple[DataFrame, list[tupl
 def ml_ready_table(spark: SparkSession, root: str) -> DataFrame:
     """Whole third job: writes the model-ready table and its audit log and returns the
     stored table."""
-    ready, log = build_ml_ready(spark, root)
+    ready, audit = selected_features(spark, root)
     out = new_work_dir(spark, "ml-ready")
     write_parquet(ready, f"{out}/table")
-    write_parquet(audit_frame(spark, log), f"{out}/audit")
+    write_parquet(audit, f"{out}/audit")
     return spark.read.schema(ready.schema).parquet(f"{out}/table")
 
 
+def selected_features(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """The model-ready table and its audit log, both built once per session."""
+    built: list[DataFrame] = []
+
+    def build() -> DataFrame:
+        ready, log = build_ml_ready(spark, root)
+        built.append(ready)
+        return audit_frame(spark, log)
+
+    audit = materialized(spark, root, "feature-audit", build)
+    return materialized(spark, root, "ml-ready", lambda: built[0] if built else build_ml_ready(spark, root)[0]), audit
+
+
 def column_fates(spark: SparkSession, root: str) -> list[tuple[str, str, str | None, int | None]]:
     """For each column before selection, in order: its name in the encoded table, its exact
     name (encoded levels as they are), why it is dropped, and the rows where an encoded
@@ -179,7 +192,7 @@ def ml_ready_table_columns(spark: SparkSession, root: str) -> DataFrame:
     """Each column that the model-ready table could have, with its place or why it is
     dropped; writes the table with exactly the kept columns."""
     fates = column_fates(spark, root)
-    ready, _ = build_ml_ready(spark, root)
+    ready, _ = selected_features(spark, root)
     kept = [name for _, name, dropped, _ in fates if dropped is None]
     write_exact_names(ready.select(*[c for c, _, dropped, _ in fates if dropped is None]), kept, new_work_dir(spark, "ml-ready-exact"))
     places = {name: i for i, name in enumerate(kept, 1)}
@@ -195,8 +208,7 @@ def audit_frame(spark: SparkSession, log: list[tuple]) -> DataFrame:
 
 
 def feature_audit(spark: SparkSession, root: str) -> DataFrame:
-    _, log = build_ml_ready(spark, root)
-    return audit_frame(spark, log).orderBy("step")
+    return selected_features(spark, root)[1].orderBy("step")
 
 
 # ---------------------------------------------------------------- single-step views

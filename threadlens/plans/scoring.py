@@ -81,7 +81,8 @@ def positive_classifier(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce(F.floor("intensity_clean").cast("string"), F.lit("none")).alias("whole_intensity"),
         F.coalesce(F.col("emotion_group_v2").cast("string"), F.lit("none")).alias("emotion_group_v2"),
         *[F.log1p(F.greatest(F.col(c).cast("double"), F.lit(0.0))).alias(c) for c in numbers]), "classifier-input")
-    sums = {r["fold"]: r for r in df.groupBy("fold").agg(F.count("*").alias("n"), F.sum("is_positive").alias("positive")).collect()}
+    sums = {r["fold"]: r for r in df.groupBy("fold").agg(
+        F.count("*").alias("n"), F.sum("is_positive").alias("positive"), *[F.count(c).alias(f"n_{c}") for c in numbers]).collect()}
 
     def score(fold: int) -> DataFrame:
         n = sum(r["n"] for f, r in sums.items() if f != fold)
@@ -90,7 +91,7 @@ def positive_classifier(spark: SparkSession, root: str) -> DataFrame:
         if positive in (0, n):
             return own.select(features.KEY, "fold", "is_positive", F.lit(positive / n if n else 0.5).alias("probability"))
         others = df.where(F.col("fold") != fold)
-        used = [c for c in numbers if collect_scalars(others.agg(F.count(c).alias("n")))["n"]]
+        used = [c for c in numbers if any(r[f"n_{c}"] for f, r in sums.items() if f != fold)]
         stages = [StringIndexer(inputCols=LEVELS, outputCols=[f"{c}_ix" for c in LEVELS], handleInvalid="keep"),
                   OneHotEncoder(inputCols=[f"{c}_ix" for c in LEVELS], outputCols=[f"{c}_hot" for c in LEVELS], dropLast=False),
                   Imputer(inputCols=used, outputCols=[f"{c}_full" for c in used]),
