@@ -1,5 +1,6 @@
 """Correlations, tests, features and crawl analyses against pandas over whole tables."""
 
+import math
 import os
 
 import numpy as np
@@ -222,6 +223,32 @@ def test_theories_by_title(spark, data_dir):
     assert (rows.avg_plausibility.isna() == (rows.scored == 0)).all()
 
 
+def test_moods_between_crawls(spark, data_dir):
+    root = os.path.join(data_dir, "odd")
+    rows = P.with_sentiment(P.ingest(spark, root)).select("url", "label", "sentiment_clean", *P.DELIVERY_ORDER).toPandas()
+    rows = rows[rows.url.notna() & rows.sentiment_clean.isin(crawls.LABELS)].sort_values(list(P.DELIVERY_ORDER))
+    moods = rows.drop_duplicates(["url", "label"]).dropna(subset="label").pivot(index="url", columns="label", values="sentiment_clean")
+    got = {tuple(r)[:4]: (r.threads, r.share) for r in crawls.sentiment_transitions(spark, root).collect()}
+    wanted = {}
+    for a, b in crawls.TURNS:
+        both = moods[[a, b]].dropna()
+        for (x, y), n in both.value_counts().items():
+            wanted[a, b, x, y] = (n, pytest.approx(n / (both[a] == x).sum(), abs=1e-6))
+    assert got == wanted and len(got) > 3
+
+
+def test_comment_concentration(spark, data_dir):
+    root = os.path.join(data_dir, "odd")
+    counts = crawls.thread_growth(spark, root).toPandas().comments_last.dropna().astype(int).to_numpy()
+    x = np.sort(counts[counts >= 0])[::-1]
+    got = crawls.comment_concentration(spark, root).toPandas().set_index("percent")
+    gini = np.abs(x[:, None] - x).sum() / (2 * len(x) ** 2 * x.mean())
+    for percent, row in got.iterrows():
+        k = math.ceil(len(x) * percent / 100)
+        assert (row.threads, row.comments, row.share, row.gini) == pytest.approx((k, x[:k].sum(), x[:k].sum() / x.sum(), gini))
+    assert list(got.index) == list(crawls.BUSIEST)
+
+
 def test_weighted_pairs_are_not_counted_again(spark):
     long = spark.createDataFrame([(None, 1.0, 2.0), (None, 1.0, 2.0), (None, 2.0, 1.0), (None, 3.0, 5.0)], "g string, x double, y double")
     counted = C.cells(long)

@@ -1,5 +1,6 @@
 """Analyses of all crawled records, repeats included: how threads grow, whether snapshots
-deliver what they claim, how far annotators agree, and which theories come up."""
+deliver what they claim, how far annotators agree, which theories come up, how moods turn
+between crawls, and how few threads hold most comments."""
 
 from __future__ import annotations
 
@@ -10,12 +11,18 @@ from threadlens.functions import json_fields as J
 from threadlens.functions import text as X
 from threadlens.functions.numeric import round_even
 from threadlens.operators.dedup import keep_first
+from threadlens.operators.scalars import collect_scalars
+from threadlens.operators.sequence import prefix_sums, value_ranks
 from threadlens.operators.sizing import broadcast_if_small
 from threadlens.plans import prepare as P
-from threadlens.session import ensure_utc
+from threadlens.session import ensure_utc, stored
 from threadlens.sources.tables import read_table
 
 LABELS = ("positive", "mixed", "negative")
+#: Crawls whose moods are compared: each with the next one a thread was labelled in.
+TURNS = (("day1", "day3"), ("day3", "week1"), ("day1", "week1"))
+#: Busiest threads, of a hundred, whose part of the comments is reported.
+BUSIEST = (1, 5, 10, 20, 50)
 
 
 def thread_growth(spark: SparkSession, root: str) -> DataFrame:
@@ -100,3 +107,39 @@ def theory_catalogue(spark: SparkSession, root: str) -> DataFrame:
     return items.where("item.title != ''").groupBy(F.col("item.title").alias("title")).agg(
         F.count("*").alias("mentions"), F.count_distinct("discussion_id").alias("discussions"), F.count("item.score").alias("scored"),
         F.avg("item.score").alias("avg_plausibility"), F.min("label_day").alias("first_day"))
+
+
+def sentiment_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """How the mood of threads turned between crawls: per pair of crawl labels and pair of
+    sentiments, the threads and their share of those that began with the first sentiment.
+    A thread's earliest record under a label counts."""
+    labelled = P.with_sentiment(P.ingest(spark, root)).where("url IS NOT NULL").where(F.col("sentiment_clean").isin(*LABELS))
+    first = keep_first(labelled.select("url", "label", "sentiment_clean", *P.DELIVERY_ORDER), ["url", "label"], P.DELIVERY_ORDER)
+    moods = first.groupBy("url").agg(*[F.max(F.when(F.col("label") == c, F.col("sentiment_clean"))).alias(c) for c in dict.fromkeys(sum(TURNS, ()))])
+    turns = moods.select(F.inline(F.array(*[F.struct(F.lit(a).alias("from_label"), F.lit(b).alias("to_label"), F.col(a).alias("from_sentiment"),
+                                                     F.col(b).alias("to_sentiment")) for a, b in TURNS])))
+    counts = stored(turns.where("from_sentiment IS NOT NULL AND to_sentiment IS NOT NULL")
+                    .groupBy("from_label", "to_label", "from_sentiment", "to_sentiment").agg(F.count("*").alias("threads")), "mood-turns")
+    began = counts.groupBy("from_label", "to_label", "from_sentiment").agg(F.sum("threads").alias("began"))
+    return counts.join(F.broadcast(began), ["from_label", "to_label", "from_sentiment"]).select(
+        "from_label", "to_label", "from_sentiment", "to_sentiment", "threads", round_even(F.col("threads") / F.col("began"), 6).alias("share"))
+
+
+def comment_concentration(spark: SparkSession, root: str) -> DataFrame:
+    """What part of all comments the busiest threads hold, by the last count of each thread,
+    and the Gini coefficient (0 if all have as many, near 1 if one has them all)."""
+    threads = thread_growth(spark, root).where("comments_last >= 0").select(F.col("comments_last").cast("long").alias("v"))
+    counts = stored(threads.groupBy("v").agg(F.count("*").alias("t")), "comment-counts")
+    total = collect_scalars(counts.agg(F.sum("t").alias("n"), F.sum(F.col("v") * F.col("t")).alias("comments")))
+    n, comments = total["n"] or 0, total["comments"] or 0
+    if not comments:
+        return spark.createDataFrame([], "percent int, threads bigint, comments bigint, share double, gini double")
+    ranked = value_ranks(counts, "v", weight="t")
+    spread = collect_scalars(ranked.agg(F.sum((2 * F.col("rank") - n - 1) * F.col("v") * F.col("t")).alias("s")))["s"]
+    busiest = {p: -(-n * p // 100) for p in BUSIEST}
+    running = prefix_sums(counts, [-F.col("v")], {"threads": "t", "held": F.col("v") * F.col("t")})
+    # at the border, only as many of the equally busy threads count as are needed
+    held = collect_scalars(running.agg(*[F.max(F.when((F.col("threads") >= k) & (F.col("threads") - F.col("t") < k),
+                                                      F.col("held") - (F.col("threads") - k) * F.col("v"))).alias(f"p{p}") for p, k in busiest.items()]))
+    return spark.createDataFrame([(p, k, held[f"p{p}"], held[f"p{p}"] / comments, spread / (n * comments)) for p, k in busiest.items()],
+                                 "percent int, threads bigint, comments bigint, share double, gini double")
