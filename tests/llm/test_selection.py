@@ -41,7 +41,7 @@ def test_rank_one_updates_give_the_spectrum_of_the_sum(rows):
 def embeddings_with_odd_rows():
     rng = np.random.default_rng(4)
     rows = [(i, [float(v) for v in rng.normal(size=5) * [3, 2, 1, .5, .2]]) for i in range(300)]
-    rows += [(1000 + i, rows[0][1]) for i in range(400)] + [(None, rows[1][1])]
+    rows += [((1 << 62) + 2 * i + 1, rows[0][1]) for i in range(400)] + [(None, rows[1][1])]
     return rows, [(2000, None), (2001, [1.0, None, 1.0, 1.0, 1.0]), (2002, [float("nan")] * 5),
                   (2003, [float("inf"), 1.0, 1.0, 1.0, 1.0]), (2004, [1.0, 2.0]), (2005, [])]
 
@@ -49,16 +49,18 @@ def embeddings_with_odd_rows():
 def test_whitening_matches_a_dense_decomposition(spark):
     good, odd = embeddings_with_odd_rows()
     df = spark.createDataFrame([(*r, "x", 1) for r in good + odd], "vec_id long, embedding array<double>, x string, part int").repartition(7)
-    out = whiten(df, components=3).toPandas()
+    whitened = whiten(df, components=3)
     x = np.floor(np.array([e for _, e in good]) * 64).astype(np.int64) + 1_000_000
     fit = np.unique(x, axis=0)
     n, sums = len(fit), fit.sum(0)
     away = fit - sums / n
     values, vectors = np.linalg.eigh(away.T @ away / n)
-    assert len(out) == 3 * len(good) and set(out["n"]) == {n}
     ids = np.array([-1 if i is None else i for i, _ in good])
+    out = whitened.withColumn("vec_id", F.coalesce("vec_id", F.lit(-1))).toPandas()
+    assert set(out["vec_id"]) == set(ids.tolist())
+    assert len(out) == 3 * len(good) and set(out["n"]) == {n}
     for c in (1, 2, 3):
-        mine = out[out["component"] == c].assign(vec_id=lambda d: d["vec_id"].fillna(-1)).sort_values("vec_id")
+        mine = out[out["component"] == c].sort_values("vec_id")
         wanted = (x - sums / n) @ vectors[:, -c] / np.sqrt(values[-c])
         got, wanted = mine["whitened"].to_numpy(), wanted[np.argsort(ids)]
         assert np.abs(got * np.sign(got[5] * wanted[5]) - wanted).max() < 1e-9
@@ -91,7 +93,7 @@ def test_resampling_matches_brute_force(spark):
     vocabulary = ["The", "cat", "straße", "don't", "猫", "x1", "ÉTÉ", "a" * 70, "run-of", "end."]
     texts = [" ".join(rng.choice(vocabulary, rng.integers(0, 60))) for _ in range(300)]
     rows = [(i, t, "s", 0) for i, t in enumerate(texts)] + [(7, texts[7], None, 1)] * 200 + [
-        (None, texts[8] + " cat" * 30, "s", 2), (900, None, None, None), (901, "", "s", 3), (902, "cat\0Cat " * 5000, "s", 4)]
+        (None, texts[8] + " cat" * 30, "s", 2), (900, None, None, None), ((1 << 62) + 1, "", "s", 3), (902, "cat\0Cat " * 5000, "s", 4)]
     target = [("The cat runs. The cat ends.",), (None,), ("猫 猫 straße",)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, rank string, row int").repartition(6)
     got = Counter(map(tuple, resample(docs, spark.createDataFrame(target, "text string"), percent=20).collect()))

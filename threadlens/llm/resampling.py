@@ -120,8 +120,9 @@ def _with_weights(docs: DataFrame, gains: np.ndarray) -> DataFrame:
                                     "n_features": np.bincount(of, minlength=len(piece)),
                                     "weight": np.bincount(of, gains[buckets], len(piece)).astype(np.int64)})
 
-    schema = f"doc_id {dict(docs.dtypes)['doc_id']}, n_words bigint, n_features bigint, weight bigint"
-    return docs.select("doc_id", F.col("text").cast("binary")).mapInPandas(weigh, schema)
+    # as text, large ids keep all digits beside nulls
+    return docs.select(F.col("doc_id").cast("string"), F.col("text").cast("binary")).mapInPandas(
+        weigh, "doc_id string, n_words bigint, n_features bigint, weight bigint").withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))
 
 
 def rank_first(rows: DataFrame, key: Column, most: int) -> DataFrame:

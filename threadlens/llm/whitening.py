@@ -178,10 +178,11 @@ def whiten(embeddings: DataFrame, components: int = COMPONENTS) -> DataFrame:
     finite = F.forall("embedding", lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c.cast("double")) < float("inf")))
     usable = stored(embeddings.where(F.col("embedding").isNotNull() & finite).select("vec_id", steps.alias("x")), "stepped-vectors")
     lengths = usable.where("size(x) > 0").groupBy(F.size("x").alias("dims")).count().orderBy(F.desc("count"), F.desc("dims")).first()
-    schema = (f"vec_id {dict(embeddings.dtypes)['vec_id']}, component int, n bigint, deviation bigint, whitened double, "
-              "explained double, identity_error double")
+    kind = embeddings.schema["vec_id"].dataType
+    schema = "vec_id string, component int, n bigint, deviation bigint, whitened double, explained double, identity_error double"
+    nothing = spark.createDataFrame([], schema).withColumn("vec_id", F.col("vec_id").cast(kind))
     if lengths is None:
-        return spark.createDataFrame([], schema)
+        return nothing
     dims = lengths["dims"]
     rows = usable.where(F.size("x") == dims)
     fit = stored(rows.select("x").distinct(), "distinct-vectors")
@@ -208,7 +209,7 @@ def whiten(embeddings: DataFrame, components: int = COMPONENTS) -> DataFrame:
     values, turn = values[::-1], turn[:, ::-1]
     found = int((values[:components] > values[0] * dims * _EPS * 8).sum()) if values[0] > 0 else 0
     if not found:
-        return spark.createDataFrame([], schema)
+        return nothing
     scaled = basis @ turn[:, :found] / np.sqrt(values[:found])
     error = float(np.abs(within(scaled) - np.eye(found)).max())
     explained = values[:found] / values.sum()
@@ -223,7 +224,9 @@ def whiten(embeddings: DataFrame, components: int = COMPONENTS) -> DataFrame:
                 "deviation": pd.array(_deviations(x, n, sums), "Int64").repeat(found),
                 "whitened": (_centred(x, n, sums) @ scaled).ravel(), "explained": np.tile(explained, len(batch)), "identity_error": error})
 
-    return rows.mapInPandas(project, schema)
+    # as text, large ids keep all digits beside nulls
+    return (rows.select(F.col("vec_id").cast("string"), "x").mapInPandas(project, schema)
+            .withColumn("vec_id", F.col("vec_id").cast(kind)))
 
 
 def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
