@@ -17,6 +17,7 @@ from threadlens.operators.describe import numeric_columns
 from threadlens.operators.scalars import collect_scalars
 from threadlens.operators.sequence import sequential_id
 from threadlens.operators.sizing import collect_bounded
+from threadlens.operators.tables import sort_top_k
 from threadlens.plans.clean import cleaned_table
 from threadlens.plans.store import materialized
 from threadlens.session import new_work_dir, stored
@@ -147,7 +148,8 @@ def corr_report(spark: SparkSession, root: str) -> DataFrame:
     return corr_report_of(cleaned_table(spark, root), REPORT_PAIRS)
 
 
-def high_corr_pairs_of(df: DataFrame, cols: list[str], threshold: float = 0.7, method: str = "pearson") -> DataFrame:
+def high_corr_pairs_of(df: DataFrame, cols: list[str], threshold: float = 0.7, method: str = "pearson", k: int | None = None) -> DataFrame:
+    """Column pairs correlated at least so strongly, strongest first; only the first ``k`` if given."""
     spark = df.sparkSession
     pos = {c: i for i, c in enumerate(cols)}
     if method == "pearson":
@@ -161,8 +163,8 @@ def high_corr_pairs_of(df: DataFrame, cols: list[str], threshold: float = 0.7, m
         mat = (mat.join(F.broadcast(order.withColumnRenamed("c", "col_x").withColumnRenamed("i", "ix")), "col_x")
                .join(F.broadcast(order.withColumnRenamed("c", "col_y").withColumnRenamed("i", "iy")), "col_y")
                .where(F.col("ix") < F.col("iy")).select("col_x", "col_y", "r"))
-    return (mat.where(F.abs("r") >= threshold).select("col_x", "col_y", "r", F.abs("r").alias("abs_r"))
-            .orderBy(F.col("abs_r").desc(), "col_x", "col_y"))
+    strong = mat.where(F.abs("r") >= threshold).select("col_x", "col_y", "r", F.abs("r").alias("abs_r"))
+    return sort_top_k(strong, [F.col("abs_r").desc(), F.col("col_x"), F.col("col_y")], k)
 
 
 def high_corr_pairs(spark: SparkSession, root: str) -> DataFrame:

@@ -14,6 +14,7 @@ from threadlens.operators.dedup import keep_first
 from threadlens.operators.scalars import collect_scalars
 from threadlens.operators.sequence import prefix_sums, value_ranks
 from threadlens.operators.sizing import broadcast_if_small
+from threadlens.operators.tables import complete_cases, filter_levels
 from threadlens.plans import prepare as P
 from threadlens.session import ensure_utc, stored
 from threadlens.sources.tables import read_table
@@ -79,8 +80,7 @@ def annotator_agreement(spark: SparkSession, root: str) -> DataFrame:
     """Per pair of annotator versions that labelled the same threads, the share of equal
     labels and Cohen's kappa. A version's first label of a thread counts. The pairs made per
     thread are those of the annotator versions, not of its records."""
-    labelled = (P.with_sentiment(P.ingest(spark, root)).where(F.col("sentiment_clean").isin(*LABELS))
-                .where("url IS NOT NULL AND model IS NOT NULL"))
+    labelled = complete_cases(filter_levels(P.with_sentiment(P.ingest(spark, root)), "sentiment_clean", LABELS), ["url", "model"])
     first = keep_first(labelled.select("url", "model", "sentiment_clean", *P.DELIVERY_ORDER), ["url", "model"], P.DELIVERY_ORDER)
     versions = first.groupBy("url").agg(F.array_sort(F.collect_list(F.struct("model", "sentiment_clean"))).alias("v"))
     pairs = (versions.where(F.size("v") > 1).select(F.posexplode("v").alias("i", "a"), "v")
@@ -113,7 +113,7 @@ def sentiment_transitions(spark: SparkSession, root: str) -> DataFrame:
     """How the mood of threads turned between crawls: per pair of crawl labels and pair of
     sentiments, the threads and their share of those that began with the first sentiment.
     A thread's earliest record under a label counts."""
-    labelled = P.with_sentiment(P.ingest(spark, root)).where("url IS NOT NULL").where(F.col("sentiment_clean").isin(*LABELS))
+    labelled = complete_cases(filter_levels(P.with_sentiment(P.ingest(spark, root)), "sentiment_clean", LABELS), ["url"])
     first = keep_first(labelled.select("url", "label", "sentiment_clean", *P.DELIVERY_ORDER), ["url", "label"], P.DELIVERY_ORDER)
     moods = first.groupBy("url").agg(*[F.max(F.when(F.col("label") == c, F.col("sentiment_clean"))).alias(c) for c in dict.fromkeys(sum(TURNS, ()))])
     turns = moods.select(F.inline(F.array(*[F.struct(F.lit(a).alias("from_label"), F.lit(b).alias("to_label"), F.col(a).alias("from_sentiment"),

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from threadlens.operators import features as FE
 from threadlens.operators.describe import numeric_columns, skewness_of
 from threadlens.operators.scalars import collect_scalars
+from threadlens.operators.tables import drop_columns, union_tagged
 from threadlens.plans.clean import cleaned_table, weekend_flag, winsorize
 from threadlens.plans.explore import THEME_FLAGS
 from threadlens.plans.store import materialized
@@ -134,8 +135,7 @@ def build_ml_ready(spark: SparkSession, root: str) -> tuple[DataFrame, list[tupl
     kept = sum(vals[:3]) / total if total > 0 else 0.0
     scores = FE.pca_scores(THEME_FLAGS, means, vecs, 3)
     log.append(("reduce", "pca", ", ".join(THEME_FLAGS), f"3 components keep {kept:.3f} of variance"))
-    ready = encoded.select(*[c for c in encoded.columns if c not in to_drop],
-                           *[s.alias(f"theme_pc{i}") for i, s in enumerate(scores, 1)])
+    ready = drop_columns(encoded.select("*", *[s.alias(f"theme_pc{i}") for i, s in enumerate(scores, 1)]), to_drop)
     return ready, log
 
 
@@ -219,13 +219,9 @@ def log_transform(spark: SparkSession, root: str) -> DataFrame:
     for c in LOG_COLUMNS:
         logged = with_logs(df, [c])
         before, after = skewness_of(df, c), skewness_of(logged, f"log_{c}")
-        parts.append(logged.select(KEY, F.lit(c).alias("column"), F.col(f"log_{c}").alias("log_value"),
-                                   F.lit(before).cast("double").alias("skew_before"),
-                                   F.lit(after).cast("double").alias("skew_after")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        parts.append((c, logged.select(KEY, F.col(f"log_{c}").alias("log_value"), F.lit(before).cast("double").alias("skew_before"),
+                                       F.lit(after).cast("double").alias("skew_after"))))
+    return union_tagged(parts, tag="column").select(KEY, "column", "log_value", "skew_before", "skew_after")
 
 
 def standard_scale(spark: SparkSession, root: str) -> DataFrame:

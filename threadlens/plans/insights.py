@@ -20,6 +20,7 @@ from threadlens.functions.distributions import t_two_sided
 from threadlens.functions.numeric import round_even
 from threadlens.operators import inference as I
 from threadlens.operators.sizing import broadcast_measured, collect_bounded
+from threadlens.operators.tables import complete_cases, drop_columns, filter_levels
 from threadlens.plans import prepare as P
 from threadlens.plans.clean import cleaned_table
 from threadlens.session import new_work_dir, stored
@@ -60,7 +61,7 @@ def distinctive_words(spark: SparkSession, root: str) -> DataFrame:
     def words(text: str) -> F.Column:
         return F.coalesce(F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}]+"), F.lit(0)), F.array().cast("array<string>"))
 
-    rows = (P.with_sentiment(P.deduped_table(spark, root)).where(F.col("sentiment_clean").isin("positive", "negative"))
+    rows = (filter_levels(P.with_sentiment(P.deduped_table(spark, root)), "sentiment_clean", ["positive", "negative"])
             .select((F.col("sentiment_clean") == "positive").alias("positive"), "title", "summary"))
     sizes = I.measure(rows, {"p": F.count_if("positive"), "n": F.count_if(~F.col("positive"))})
     counts = (rows.select("positive", F.explode(F.array_union(words("title"), words("summary"))).alias("word"))
@@ -210,8 +211,8 @@ def adjusted_sentiment_effect(spark: SparkSession, root: str) -> DataFrame:
     rows = cleaned_table(spark, root).select("discussion_id", "published_hour", "sentiment_encoded", "sentiment_clean",
                                              F.col("intensity_imputed").cast("double").alias("intensity")).join(
         kept.select("discussion_id", "record.*"), "discussion_id")
-    usable = rows.where("comment_count >= 0 AND model IS NOT NULL AND published_hour IS NOT NULL AND sentiment_encoded IS NOT NULL"
-                        " AND abs(intensity) < double('infinity')")
+    usable = (complete_cases(rows, ["model", "published_hour", "sentiment_encoded"])
+              .where("comment_count >= 0 AND abs(intensity) < double('infinity')"))
     signs = [(F.col("sentiment_clean") == s).cast("double").alias(s) for s in ("positive", "negative")]
     table = stored(usable.select("board", "model", F.col("published_hour").cast("int").alias("published_hour"), *signs, "intensity",
                                  F.log1p(F.col("comment_count").cast("double")).alias("comments")), "effect-rows")
@@ -242,7 +243,7 @@ def segments_of(df: DataFrame, profile_path: str, segments: int = SEGMENTS, seed
     ordered = sorted(means.collect(), key=lambda r: (-r["size"], r["prediction"]))
     named = stored(means.join(F.broadcast(df.sparkSession.createDataFrame(
         [(r["prediction"], i) for i, r in enumerate(ordered, 1)], "prediction int, segment int")), "prediction"), "segment-means")
-    write_parquet(named.drop("prediction", "centre"), profile_path)
+    write_parquet(drop_columns(named, ["prediction", "centre"]), profile_path)
     away = F.aggregate(F.zip_with("x", "centre", lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda t, d: t + d)
     return found.join(F.broadcast(named.select("prediction", "segment", "centre")), "prediction").select(
         "discussion_id", "segment", F.sqrt(away).alias("distance"))
