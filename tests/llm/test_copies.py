@@ -4,6 +4,7 @@ from hashlib import sha256
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from threadlens.llm import exact_dedup, simhash
 from threadlens.llm.components import components
@@ -36,7 +37,8 @@ def test_exact_copies(spark, texts, bucket_keys):
 
 def test_buckets_split_until_they_fit(spark):
     entries = spark.range(1000).selectExpr("xxhash64(id) AS key")
-    index = exact_dedup.build_index(entries.union(entries.limit(10)), 100)
+    index, directory = exact_dedup.build_index(entries.union(entries.limit(10)), 100)
+    assert index.where(directory(F.col("key")) != F.col("bucket")).isEmpty()
     sizes = [r["count"] for r in index.groupBy("bucket").count().collect()]
     assert max(sizes) <= 100 and sum(sizes) == 1000 and index.where("chain = 2").count() == 10
 

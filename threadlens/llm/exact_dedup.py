@@ -3,12 +3,16 @@
 Each text gets a 64-bit key. The index's directory lists ranges of keys, one bucket each;
 a bucket with too many keys is split in half, as extendible hashing splits by one more
 bit. Each bucket is one index file, in key order, with the length of every key's chain.
-Only texts whose chain holds more than one entry are read again, to compare their bytes.
+Every text looks its key up in the bucket that the directory names. Those in a chain of
+several are compared by their bytes within the bucket, so different texts of one key part.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,19 +26,21 @@ BUCKET_KEYS = 1_000_000
 _LOWEST = -(1 << 63)
 
 
-def build_index(entries: DataFrame, bucket_keys: int = BUCKET_KEYS) -> DataFrame:
+def build_index(entries: DataFrame, bucket_keys: int = BUCKET_KEYS) -> tuple[DataFrame, Callable[[Column], Column]]:
     """bucket, key, chain (entries of the key) from rows with a ``key``; stored, one file
-    per bucket. The driver holds the directory only: two numbers per bucket."""
+    per bucket. Also the directory: what gives the bucket of a key. The driver holds only
+    that, two numbers per bucket."""
     chains = stored(entries.groupBy("key").agg(F.count("*").alias("chain")), "key-chains")
     widths = {_LOWEST: 1 << 64}
     while True:
-        bucket = range_of(F.col("key"), sorted(widths)[1:], T.LongType())
+        starts = sorted(widths)
+        directory = partial(range_of, splits=starts[1:], kind=T.LongType())
+        bucket = directory(F.col("key"))
         full = (chains.groupBy(bucket.alias("bucket")).count()
                 .where(F.col("count") > bucket_keys).select("bucket").collect())
         if not full:
             return stored(chains.select(bucket.alias("bucket"), "key", "chain")
-                          .repartitionById(len(widths), "bucket").sortWithinPartitions("key"), "key-index")
-        starts = sorted(widths)
+                          .repartitionById(len(widths), "bucket").sortWithinPartitions("key"), "key-index"), directory
         for start in (starts[row["bucket"]] for row in full):
             widths[start] //= 2
             widths[start + widths[start]] = widths[start]
@@ -52,11 +58,11 @@ def exact_copies(docs: DataFrame, bucket_keys: int = BUCKET_KEYS) -> DataFrame:
     normal = docs.select("doc_id", lower_ascii(F.col("text")).alias("normal"))
     entries = stored(normal.select("doc_id", F.xxhash64("normal").alias("key"),
                                    F.sha2("normal", 256).alias("text_sha256")), "text-keys")
-    repeated = stored(build_index(entries, bucket_keys).where("chain > 1").select("key"), "repeated-keys")
-    members = stored(entries.join(broadcast_measured(repeated), "key", "left_semi").select("doc_id").distinct(),
-                     "chain-members")
-    texts = normal.join(broadcast_measured(members), normal["doc_id"].eqNullSafe(members["doc_id"]), "left_semi")
-    groups = stored(texts.groupBy("normal").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+    index, directory = build_index(entries, bucket_keys)
+    chained = stored(index.where("chain > 1").select("bucket", "key"), "chained-keys")
+    texts = normal.select("doc_id", "normal", F.xxhash64("normal").alias("key")).withColumn("bucket", directory(F.col("key")))
+    texts = texts.join(broadcast_measured(chained), ["bucket", "key"], "left_semi")
+    groups = stored(texts.groupBy("bucket", "key", "normal").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
                     .where("group_size > 1")
                     .select(F.sha2("normal", 256).alias("text_sha256"), "keep_id", "group_size"), "copy-groups")
     keep = F.coalesce("keep_id", "doc_id")
