@@ -27,22 +27,3 @@ def clip(c: Column | str, lo: Column | float, hi: Column | float) -> Column:
 def nan_to_null(c: Column | str) -> Column:
     x = col_of(c)
     return F.when(F.isnan(x), F.lit(None).cast("double")).otherwise(x)
-
-
-def safe_div(a: Column, b: Column) -> Column:
-    """Division that yields null instead of failing on a zero divisor."""
-    return F.try_divide(a, b)
-
-
-def skewness_g1(n: Column, m2: Column, m3: Column) -> Column:
-    """Bias-corrected sample skewness from central moments with divisor n."""
-    g1 = F.try_divide(m3, F.pow(m2, 1.5))
-    adj = F.try_divide(F.sqrt(n * (n - 1)), n - 2)
-    return F.when((n >= 3) & (m2 > 0), g1 * adj)
-
-
-def kurtosis_g2(n: Column, m2: Column, m4: Column) -> Column:
-    """Bias-corrected excess kurtosis from central moments with divisor n."""
-    ratio = F.try_divide(m4, m2 * m2)
-    g2 = F.try_divide((n - 1) * ((n + 1) * ratio - 3 * (n - 1)), (n - 2) * (n - 3))
-    return F.when((n >= 4) & (m2 > 0), g2)
