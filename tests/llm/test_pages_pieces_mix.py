@@ -62,6 +62,13 @@ def test_long_lists_are_aligned_quickly():
     assert induced - started < 5 and time.process_time() - induced < 3, "near-linear time, with room for slow machines"
 
 
+@pytest.mark.parametrize("length", [5, 70, 700])
+def test_lists_of_any_length_align_by_one_rule(length):
+    rows = "".join(f"<p>{i}</p>" for i in range(length))
+    wrapper = page_text.induce_wrapper([f"<body>{'<section>new</section>' * 20}{rows}"])
+    assert [b["slot"] for b in page_text.text_blocks(f"<body>{rows}", wrapper)] == list(range(22, 22 + length))
+
+
 def test_copies_of_one_article_keep_their_text(spark):
     rows = [(i, f"https://copy.test/{i}", "<body><p>Only text</p></body>") for i in range(9)]
     got = page_text.main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()

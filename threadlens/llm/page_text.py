@@ -13,11 +13,13 @@ alone decides.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 from functools import lru_cache
 from html.parser import HTMLParser
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,9 +36,8 @@ LEAST_PAGES = 5
 WRAPPER_PAGES = 5
 #: So many characters outside forms and elements that their names rule out are an article.
 ARTICLE_CHARS = 250
-#: Lists of siblings are aligned in full up to so many pairs; in longer ones each element
-#: matches the next equal one among so many.
-_PAIRED, _NEAR = 2500, 8
+#: Least number of table rows held at once while two lists of siblings are aligned.
+_KEPT_ROWS = 64
 #: Elements nested deeper are placed at this depth.
 DEEPEST = 200
 
@@ -61,10 +62,11 @@ _ENDS = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt
 class Element:
     """A block element that may hold article text. ``named``: it is a form, or its class or id
     says that it doesn't, which holds unless an article or most of the text turns up in it."""
-    __slots__ = ("tag", "above", "children", "aside", "named", "article", "slot")
+    __slots__ = ("tag", "above", "children", "aside", "named", "article", "slot", "form")
 
     def __init__(self, tag: str, above: Element | None = None, aside: bool = False, named: bool = False, article: bool = False):
         self.tag, self.above, self.children, self.aside, self.named, self.article, self.slot = tag, above, [], aside, named, article, -1
+        self.form = -1
 
 
 class Page(HTMLParser):
@@ -166,70 +168,84 @@ class Page(HTMLParser):
             self.run.append(data)
 
 
+def _number_forms(roots: list[Element]) -> None:
+    """Give elements the same ``form`` if their trees of tags are equal."""
+    forms: dict[tuple, int] = {}
+    found = list(roots)
+    for element in found:
+        found += element.children
+    for element in reversed(found):
+        element.form = forms.setdefault((element.tag, *[e.form for e in element.children]), len(forms))
+
+
 def _matched(a: Element, b: Element, known: dict) -> int:
     """The most nodes that two trees share in order, their roots being of one kind."""
     if a.tag != b.tag:
         return 0
     if not a.children or not b.children:
         return 1
-    if (id(a), id(b)) not in known:
-        if len(a.children) * len(b.children) > _PAIRED:
-            known[id(a), id(b)] = 1 + sum(_matched(*pair, known) for pair in _in_step(a.children, b.children))
-        else:
-            known[id(a), id(b)] = 1 + _table(a.children, b.children, known)[-1][-1]
-    return known[id(a), id(b)]
-
-
-def _in_step(left: list, right: list) -> list[tuple[Element, Element]]:
-    """Pairs of equal elements of two long lists, in order."""
-    pairs, at = [], 0
+    if (a.form, b.form) not in known:
+        row = None
+        for row in _rows(a.children, b.children, known):
+            pass
+        known[a.form, b.form] = 1 + int(row[-1])
+    return known[a.form, b.form]
+
+
+def _rows(left: list, right: list, known: dict, row: np.ndarray | None = None) -> Iterator[np.ndarray]:
+    """For each element of ``left``, the most nodes that the elements up to it share with the
+    first 0, 1, 2... of ``right``. ``row``: the same for the elements before ``left``."""
+    kinds = {b.form: b for b in right}
+    places = {form: i for i, form in enumerate(kinds)}
+    at = np.array([places[b.form] for b in right])
+    gains: dict[int, np.ndarray] = {}
+    row = np.zeros(len(right) + 1, dtype=np.int64) if row is None else row
     for a in left:
-        found = next((j for j in range(at, min(at + _NEAR, len(right))) if right[j].tag == a.tag), None)
-        if found is not None:
-            pairs.append((a, right[found]))
-            at = found + 1
-    return pairs
-
-
-def _table(left: list, right: list, known: dict) -> list[list[int]]:
-    rows = [[0] * (len(right) + 1)]
-    for a in left:
-        above, row = rows[-1], [0]
-        for j, b in enumerate(right):
-            row.append(max(row[j], above[j + 1], above[j] + _matched(a, b, known)))
-        rows.append(row)
-    return rows
+        if a.form not in gains:
+            gains[a.form] = np.array([_matched(a, b, known) for b in kinds.values()])
+        best = np.maximum(row[1:], row[:-1] + gains[a.form][at])
+        row = np.concatenate(([0], np.maximum.accumulate(best)))
+        yield row
+
+
+def _pairs(left: list, right: list, known: dict) -> Iterator[tuple[Element, Element]]:
+    """The pairs, in order from the last, by which two lists share the most nodes. Only every
+    ``step``-th row is kept, and those between are found again, so long lists fit in memory."""
+    step = max(_KEPT_ROWS, math.isqrt(len(left)))
+    starts = range(0, len(left), step)
+    kept = [np.zeros(len(right) + 1, dtype=np.int64)]
+    kept += [row for i, row in enumerate(_rows(left[:starts[-1]], right, known), 1) if i % step == 0]
+    i, j = len(left), len(right)
+    for start in reversed(starts):
+        before = kept.pop()[:j + 1]
+        rows = [before, *_rows(left[start:i], right[:j], known, before)]
+        while i > start and j:
+            if rows[i - start][j] == rows[i - start - 1][j]:
+                i -= 1
+            elif rows[i - start][j] == rows[i - start][j - 1]:
+                j -= 1
+            else:
+                i, j = i - 1, j - 1
+                yield left[i], right[j]
+        if not j:
+            return
 
 
 def align(page: Element, wrapper: Element) -> None:
     """Give each element of ``page`` the slot of the element of ``wrapper`` it matches."""
+    _number_forms([page, wrapper])
     known: dict = {}
     todo = [(page, wrapper)]
     while todo:
         a, b = todo.pop()
         a.slot = b.slot
         left, right = a.children, b.children
-        same = 0  # equal elements without children match in order; only the rest needs a table
-        while (same < min(len(left), len(right)) and left[same].tag == right[same].tag
-               and not left[same].children and not right[same].children):
-            left[same].slot = right[same].slot
+        same = 0  # equal trees match in order from the first on; only the rest needs a table
+        while same < min(len(left), len(right)) and left[same].form == right[same].form:
+            todo.append((left[same], right[same]))
             same += 1
-        left, right = left[same:], right[same:]
-        if not left or not right:
-            continue
-        if len(left) * len(right) > _PAIRED:
-            todo += _in_step(left, right)
-            continue
-        rows = _table(left, right, known)
-        i, j = len(left), len(right)
-        while i and j:
-            if rows[i][j] == rows[i - 1][j]:
-                i -= 1
-            elif rows[i][j] == rows[i][j - 1]:
-                j -= 1
-            else:
-                i, j = i - 1, j - 1
-                todo.append((left[i], right[j]))
+        if same < min(len(left), len(right)):
+            todo += _pairs(left[same:], right[same:], known)
 
 
 def _merge(page: Element, wrapper: Element, slots: int) -> int:
