@@ -97,3 +97,18 @@ def test_timestamp_forms(spark):
             assert got[text] is None, text
         else:
             assert got[text] is not None and got[text].startswith(want), (text, got[text])
+
+
+def optimized_plan(spark, df):
+    shown = spark.conf.get("spark.sql.debug.maxToStringFields")
+    spark.conf.set("spark.sql.debug.maxToStringFields", "1000")
+    try:
+        return df._jdf.queryExecution().optimizedPlan().toString().lower()
+    finally:
+        spark.conf.set("spark.sql.debug.maxToStringFields", shown)
+
+
+def test_annotations_are_parsed_once(spark, edge_root):
+    deduped = P.deduped_table(spark, edge_root)
+    derived = P.derive(deduped, P.R.load_rules(spark, edge_root)).select(*P.ENRICHED_COLUMNS)
+    assert optimized_plan(spark, derived).replace("_", "").count("parsejson") == 2, "theories once and themes once"
