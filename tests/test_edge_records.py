@@ -112,3 +112,7 @@ def test_annotations_are_parsed_once(spark, edge_root):
     deduped = P.deduped_table(spark, edge_root)
     derived = P.derive(deduped, P.R.load_rules(spark, edge_root)).select(*P.ENRICHED_COLUMNS)
     assert optimized_plan(spark, derived).replace("_", "").count("parsejson") == 2, "theories once and themes once"
+
+
+def test_times_are_read_without_pattern_rewrites(spark, edge_root):
+    assert "regexp_" not in optimized_plan(spark, P.with_timestamps(P.deduped_table(spark, edge_root)))
